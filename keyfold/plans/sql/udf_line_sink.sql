@@ -1,0 +1,2 @@
+-- Lines delivered by the sink: every odd value, negative odd values included.
+SELECT CAST(v AS VARCHAR) AS line FROM number_rows WHERE v % 2 <> 0
