@@ -48,9 +48,10 @@ def _tagged(
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _collect(i: int, distinct: bool) -> Column:
+def _collect(i: int, distinct: bool, ordered: bool = True) -> Column:
     picked = F.when(F.col(_SIDE) == i, F.col(_VAL))
-    return F.sort_array(F.collect_set(picked) if distinct else F.collect_list(picked))
+    collected = F.collect_set(picked) if distinct else F.collect_list(picked)
+    return F.sort_array(collected) if ordered else collected
 
 
 def _finish(arr: Column, distinct: bool) -> Column:
@@ -64,6 +65,7 @@ def cogroup(
     row_id: str | None = None,
     hot_keys: Sequence | None = None,
     salt_buckets: int = 32,
+    ordered: bool = True,
 ) -> DataFrame:
     """Co-group any number of keyed inputs.
 
@@ -71,14 +73,15 @@ def cogroup(
     (and ``row_id`` when given).  The result has the key column and one array column per
     side: that side's non-null values for the key, ascending (UTF-8 byte order for strings),
     repeats kept, ``[]`` when the side has none.  Null keys form one group.  With ``row_id``,
-    rows of one side sharing a ``row_id`` count once.
+    rows of one side sharing a ``row_id`` count once.  ``ordered=False`` skips the sort
+    when the consumer does not need it.
     """
     names = list(sides)
     distinct = row_id is not None
     tagged = _tagged(sides, key, value, row_id)
 
     def single_phase(df: DataFrame) -> DataFrame:
-        aggs = [_collect(i, distinct).alias(n) for i, n in enumerate(names)]
+        aggs = [_collect(i, distinct, ordered).alias(n) for i, n in enumerate(names)]
         out = df.groupBy(_KEY).agg(*aggs)
         return out.select(
             F.col(_KEY).alias(key), *[_finish(F.col(n), distinct).alias(n) for n in names]
@@ -96,11 +99,14 @@ def cogroup(
         _SALT, F.pmod(F.xxhash64(salt_basis), F.lit(salt_buckets))
     )
     partial = salted.groupBy(_KEY, _SALT).agg(
-        *[_collect(i, distinct).alias(n) for i, n in enumerate(names)]
-    )
-    merged = partial.groupBy(_KEY).agg(
-        *[F.sort_array(F.flatten(F.collect_list(n))).alias(n) for n in names]
+        *[_collect(i, distinct, ordered).alias(n) for i, n in enumerate(names)]
     )
+
+    def merge(n: str) -> Column:
+        flat = F.flatten(F.collect_list(n))
+        return (F.sort_array(flat) if ordered else flat).alias(n)
+
+    merged = partial.groupBy(_KEY).agg(*[merge(n) for n in names])
     hot_part = merged.select(
         F.col(_KEY).alias(key), *[_finish(F.col(n), distinct).alias(n) for n in names]
     )

@@ -13,7 +13,15 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.session import path_exists, remove_scratch, scratch_dir
+from keyfold.session import (
+    path_exists,
+    read_text_file,
+    remove_scratch,
+    scratch_dir,
+    write_text_file,
+)
+
+_BUCKETS_MARKER = "_bucket_count"
 
 
 def write_table(
@@ -88,49 +96,57 @@ def upsert_by_key(
     path: str,
     updates: DataFrame,
     key: str,
-    buckets: int = 64,
+    buckets: int = 32,
     bucket_col: str = "bucket",
 ) -> None:
     """Insert or replace rows of a keyed table stored at ``path``.
 
-    The table is laid out in ``buckets`` folders by a hash of ``key``.  Only the folders that
-    hold an updated key are read and rewritten: each keeps its rows for untouched keys, and
-    its rows for updated keys are replaced by ``updates``.  The new folders are first
-    written to a scratch location and then swapped in by dynamic partition overwrite, so a
-    stop at any point leaves each folder either old or new, and replaying the same update
-    yields the same table.  ``updates`` must hold one row per key.
+    The table is laid out in ``buckets`` folders by a hash of ``key``, one file per folder.
+    Only the folders that hold an updated key are read and rewritten: each keeps its rows
+    for untouched keys, and its rows for updated keys are replaced by ``updates``.  The
+    updates are materialized once, the new folders are written to a scratch location and
+    then swapped in by dynamic partition overwrite, so a stop at any point leaves each
+    folder either old or new, and replaying the same update yields the same table.
+    ``updates`` must hold one row per key.  Size ``buckets`` so that one folder is a
+    comfortable amount of work for one task.
     """
     upd = updates.withColumn(bucket_col, bucket_of(key, buckets))
     if not path_exists(spark, path):
         (
-            upd.write.mode("overwrite")
+            upd.repartition(buckets, bucket_col)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(bucket_col)
             .parquet(path)
         )
+        write_text_file(spark, f"{path}/{_BUCKETS_MARKER}", str(buckets))
         return
+    recorded = read_text_file(spark, f"{path}/{_BUCKETS_MARKER}")
+    if recorded is None or int(recorded.strip()) != buckets:
+        raise ValueError(
+            f"{path} is laid out in {recorded} buckets, not {buckets}; keep the bucket count "
+            "of an existing table"
+        )
     stage = scratch_dir(spark, "upsert")
+    merged_stage = scratch_dir(spark, "upsert-merged")
     try:
-        upd.write.mode("overwrite").partitionBy(bucket_col).parquet(stage)
+        upd.write.mode("overwrite").parquet(stage)
         staged = spark.read.schema(upd.schema).parquet(stage)
         touched = staged.select(bucket_col).distinct()
         current = spark.read.schema(upd.schema).parquet(path)
         current = current.join(F.broadcast(touched), bucket_col, "left_semi")
         kept = current.join(staged.select(key), key, "left_anti")
-        merged = kept.unionByName(staged)
-        merged_stage = scratch_dir(spark, "upsert-merged")
-        try:
-            merged.write.mode("overwrite").partitionBy(bucket_col).parquet(merged_stage)
-            (
-                spark.read.schema(upd.schema).parquet(merged_stage)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(bucket_col)
-                .parquet(path)
-            )
-        finally:
-            remove_scratch(spark, merged_stage)
+        merged = kept.unionByName(staged).repartition(buckets, bucket_col)
+        merged.write.mode("overwrite").partitionBy(bucket_col).parquet(merged_stage)
+        (
+            spark.read.schema(upd.schema).parquet(merged_stage)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(bucket_col)
+            .parquet(path)
+        )
     finally:
+        remove_scratch(spark, merged_stage)
         remove_scratch(spark, stage)
 
 

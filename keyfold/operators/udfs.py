@@ -8,14 +8,14 @@ pandas conversion would turn a list with nulls into floats and round values beyo
 * :func:`list_udf`       a function from one value (e.g. a list) to one value, per row.
 * :func:`emit_udtf`      a function that emits to several named outputs, per row.
 * :func:`index_udf`      a function from one row to an output index, for routing.
-* :func:`cogroup_apply`  a function over one key and all of its values from two inputs.
+* :func:`cogroup_apply`  a function over one key and all of its values from several inputs.
 * :func:`fold_global`    a binary merge folded over a column (in ``operators.combine``).
 * :func:`deliver_lines`  a side-effecting sink per partition (in ``operators.sinks``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -84,30 +84,28 @@ def index_udf(fn: Callable, vectorized: bool = False) -> Callable[..., Column]:
 
 
 def cogroup_apply(
-    left: DataFrame,
-    right: DataFrame,
+    sides: Mapping[str, DataFrame],
     key: str,
-    fn: Callable[[object, list, list], object],
+    fn: Callable[..., object],
+    value: str = "value",
+    row_id: str | None = None,
     out_col: str = "line",
     out_type: str = "string",
-    value: str = "value",
+    hot_keys: Sequence | None = None,
 ) -> DataFrame:
-    """Call ``fn(key, left_values, right_values)`` once per key found in either input.
+    """Call ``fn(key, values_of_side_1, values_of_side_2, ...)`` once per key.
 
-    Values come in no guaranteed order.  The result has ``key`` and ``out_col``.  Spark
-    co-partitions both inputs by the key (one exchange each) and hands each key's rows to
-    the function as one group, so a key's values must fit in one Python worker.
+    The inputs are co-grouped natively (one exchange, partial aggregation, copies under one
+    ``row_id`` removed), and ``fn`` then runs once per key in an Arrow-batched Python UDF,
+    so Python sees one row per key instead of one pandas frame per key.  Values come in
+    no guaranteed order.  The result has ``key`` and ``out_col``.
     """
-    _ship()
-    schema = f"`{key}` string, `{out_col}` {out_type}"
+    from keyfold.operators.grouping import cogroup
 
-    def per_key(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        k = lpdf[key].iloc[0] if len(lpdf) else rpdf[key].iloc[0]
-        result = fn(k, lpdf[value].tolist(), rpdf[value].tolist())
-        return pd.DataFrame({key: [k], out_col: [result]})
-
-    return (
-        left.select(key, value).groupBy(key)
-        .cogroup(right.select(key, value).groupBy(key))
-        .applyInPandas(per_key, schema)
+    _ship()
+    names = list(sides)
+    grouped = cogroup(
+        sides, key=key, value=value, row_id=row_id, hot_keys=hot_keys, ordered=False
     )
+    call = F.udf(fn, out_type, useArrow=True)
+    return grouped.select(key, call(F.col(key), *[F.col(n) for n in names]).alias(out_col))

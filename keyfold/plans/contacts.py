@@ -305,50 +305,50 @@ def sorted_contact_line(name: str, emails: list, phones: list) -> str:
 
 def udf_contact_report(spark: SparkSession, data_dir: str, fn=sorted_contact_line) -> DataFrame:
     """The contact report built by a user function called once per name with all its values."""
-    sides = []
-    for source in ("email", "phone"):
-        rows = usable(captures(spark, data_dir, source))
-        sides.append(distinct_by(rows, ["row_id"]).select("name", "value"))
-    return cogroup_apply(sides[0], sides[1], "name", fn)
+    frames = {
+        SIDE_COLUMNS[s]: usable(captures(spark, data_dir, s)) for s in ("email", "phone")
+    }
+    hot = hot_names(list(frames.values()))
+    return cogroup_apply(frames, "name", fn, row_id="row_id", hot_keys=hot)
 
 
 INCREMENT_SPLIT = "2026-04-01 00:00:00"
 
 
 def apply_contact_batch(
-    spark: SparkSession, store: str, batch: DataFrame, buckets: int = 64
+    spark: SparkSession, store: str, batch: DataFrame, batch_id: int, buckets: int = 32
 ) -> None:
     """Merge one batch of captures into a stored contact report.
 
-    ``batch`` has ``source, row_id, name, value``.  The store keeps two tables bucketed by
-    name: ``captures/`` (usable captures so far) and ``report/`` (name, line).  Only names
-    the batch touches are recomputed, from their stored captures plus the batch, and only
-    the buckets holding them are rewritten.  The report is updated before the captures, and
-    both updates replace rather than add, so replaying a batch leaves the store unchanged.
+    ``batch`` has ``source, row_id, name, value``.  The store keeps ``batch_captures/`` (usable
+    captures, one ``batch=<id>`` folder per batch) and ``report/`` (name, line, bucketed by
+    name).  Only names the batch touches are recomputed, from their earlier captures plus
+    the batch, and only the report buckets holding them are rewritten.  Copies under one
+    capture id count once, whichever batches they arrive in.  The report is updated before
+    the batch's captures are stored, and both writes replace rather than add, so replaying
+    a batch leaves the store unchanged.
     """
-    rows = usable(batch).select("source", "row_id", "name", "value")
-    touched = rows.select("name").distinct()
-    captures_path = f"{store}/captures"
+    from keyfold.operators.sinks import write_batch
     from keyfold.session import path_exists
 
+    rows = usable(batch).select("source", "row_id", "name", "value")
+    captures_path = f"{store}/batch_captures"
     if path_exists(spark, captures_path):
-        stored = read_stored(spark, captures_path).join(touched, "name", "left_semi")
-        stored_rows = stored.select("name", F.explode("caps").alias("c")).select(
-            "c.source", "c.row_id", "name", "c.value"
+        earlier = (
+            read_stored(spark, captures_path)
+            .where(F.col("batch_id") != batch_id)
+            .drop("batch_id")
+            .join(rows.select("name").distinct(), "name", "left_semi")
         )
-        combined = stored_rows.unionByName(rows)
+        combined = earlier.unionByName(rows)
     else:
         combined = rows
     frames = {
         SIDE_COLUMNS[s]: combined.where(F.col("source") == s) for s in ("email", "phone")
     }
-    lines = report_lines(frames, hot_names(list(frames.values())))
-    upsert_by_key(spark, f"{store}/report", lines, "name", buckets)
-    per_name = combined.groupBy("name").agg(
-        F.collect_set(F.struct("source", "row_id", "value")).alias("caps")
-    )
-    # Captures are stored one row per name, holding that name's distinct captures.
-    upsert_by_key(spark, captures_path, per_name, "name", buckets)
+    hot = hot_names([rows])
+    upsert_by_key(spark, f"{store}/report", report_lines(frames, hot), "name", buckets)
+    write_batch(rows, captures_path, batch_id)
 
 
 def contact_report_incremental(
@@ -361,6 +361,6 @@ def contact_report_incremental(
     out = out_dir or job_output_dir(spark, "contact_report_incremental", data_dir)
     rows = tagged_captures(spark, data_dir)
     cut = F.lit(split_at).cast("timestamp")
-    apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut))
-    apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut))
+    apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), batch_id=1)
+    apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), batch_id=2)
     return read_stored(spark, f"{out}/report").select("name", "line")

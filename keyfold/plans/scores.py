@@ -170,10 +170,15 @@ def udf_decile_partition(
 ) -> DataFrame:
     """Route results by a user function of the percentile; unroutable rows are reported.
 
-    The rows whose index is null or outside 0..9 are written to ``rejected/``.
+    The function runs once per result: the indexed results are written once
+    (``indexed/``), and both the routed rows and the report of rows whose index is null
+    or outside 0..9 (``rejected/``) are read from that table.
     """
     out = out_dir or job_output_dir(spark, "udf_decile_partition", data_dir)
     results = distinct_results(spark, data_dir, RESULT_COLUMNS)
-    routed = route(results, index_udf(fn)(F.col("percentile")), BANDS)
-    write_table(routed.rejected, f"{out}/rejected")
-    return routed.routed
+    indexed = write_table(
+        results.withColumn("index", index_udf(fn)(F.col("percentile"))), f"{out}/indexed"
+    )
+    routed = route(indexed, F.col("index"), BANDS)
+    write_table(routed.rejected.drop("index"), f"{out}/rejected")
+    return routed.routed.drop("index")

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "keyfold.output.dir"
 _SUBFOLDER = "keyfold"
+# Version of the on-disk layout of job outputs; stores written by another layout are
+# never reused, because their folders or streaming state would not fit this code.
+OUTPUT_LAYOUT = "layout-2"
 
 
 def build_session(
@@ -92,7 +95,7 @@ def job_output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     output or streaming checkpoints, while reruns over the same input replace their output.
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/{job}/{digest}"
+    return f"{output_root(spark)}/{OUTPUT_LAYOUT}/{job}/{digest}"
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -165,3 +168,35 @@ def ensure_library_on_executors(spark: SparkSession) -> None:
 
 
 _SHIPPED: dict[str, bool] = {}
+
+
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file on any Hadoop file system, or None if it is absent."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    stream = fs.open(hadoop_path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file on any Hadoop file system, replacing it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hadoop_path, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
