@@ -364,3 +364,24 @@ def contact_report_incremental(
     apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), batch_id=1)
     apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), batch_id=2)
     return read_stored(spark, f"{out}/report").select("name", "line")
+
+
+# The jobs of this module, in the order they are documented.
+JOBS = (
+    contact_report,
+    contact_report_three_way,
+    contact_report_incremental,
+    load_keyed_contacts,
+    contact_quarantine,
+    cogroup_contacts,
+    cogroup_contacts_three_way,
+    group_emails_by_name,
+    group_phones_by_name,
+    quoted_email_lists,
+    one_sided_contacts,
+    contact_hot_keys,
+    contact_key_overlap,
+    approx_distinct_contact_names,
+    approx_hot_names,
+    udf_contact_report,
+)

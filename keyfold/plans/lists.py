@@ -180,3 +180,22 @@ def udtf_split_odd_even(spark: SparkSession, data_dir: str, fn=split_odd_even_py
     lists = number_lists(spark, data_dir).where(F.col("xs").isNotNull())
     splitter = emit_udtf(fn)
     return lists.lateralJoin(splitter(F.col("xs").outer())).select("list_id", "tag", "members")
+
+
+# The jobs of this module, in the order they are documented.
+JOBS = (
+    number_list_lines,
+    word_list_lines,
+    scale_evens_report,
+    odd_even_report,
+    scale_evens,
+    filter_scale_evens,
+    split_odd_even,
+    split_odd_even_tagged,
+    scale_then_split,
+    scaled_list_total,
+    sort_words,
+    quoted_word_lists,
+    udf_scale_evens,
+    udtf_split_odd_even,
+)

@@ -154,3 +154,20 @@ def udf_line_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None
     odd = rows(spark, data_dir).where(is_odd("v")).select(value_text("v").alias("line"))
     deliver_lines(odd, "line", sink)
     return spark.read.schema("line string").text(folder).select(F.col("line"))
+
+
+# The jobs of this module, in the order they are documented.
+JOBS = (
+    is_even_rows,
+    parity_index_rows,
+    even_or_zero_rows,
+    partition_parity,
+    partition_parity_nonneg,
+    parity_indexed_lines,
+    odd_rows_report,
+    sum_per_parity,
+    global_sum_report,
+    bounded_sum,
+    udaf_bounded_sum,
+    udf_line_sink,
+)

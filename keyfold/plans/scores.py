@@ -182,3 +182,19 @@ def udf_decile_partition(
     routed = route(indexed, F.col("index"), BANDS)
     write_table(routed.rejected.drop("index"), f"{out}/rejected")
     return routed.routed.drop("index")
+
+
+# The jobs of this module, in the order they are documented.
+JOBS = (
+    load_student_scores,
+    quarantine_bad_scores,
+    decile_index_scores,
+    partition_decile,
+    select_band,
+    band_manifest,
+    percentile_band_report,
+    fortieth_band_check,
+    group_percentiles_by_student,
+    reconcile_scores_cogroup,
+    udf_decile_partition,
+)

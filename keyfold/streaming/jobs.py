@@ -221,3 +221,14 @@ def stream_scale_evens(
     table = f"{out}/table"
     run(scaled.writeStream.format("parquet").option("path", table), f"{out}/_checkpoint")
     return spark.read.parquet(table).select("list_id", "xs", "scaled")
+
+
+# The jobs of this module, in the order they are documented.
+JOBS = (
+    stream_contact_report,
+    stream_band_routing,
+    stream_band_manifest,
+    stream_global_sum,
+    stream_odd_rows,
+    stream_scale_evens,
+)
