@@ -164,7 +164,7 @@ def load_keyed_contacts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keyed ``(source, row_id, key, value)`` table of usable captures, one row per capture."""
-    out = out_dir or job_output_dir(spark, "contact_ingest", data_dir)
+    out = out_dir or job_output_dir(spark, "load_keyed_contacts", data_dir)
     stored = ingest_contacts(spark, data_dir, out)
     return stored.where(F.col("status") == "keyed").select("source", "row_id", "key", "value")
 
@@ -173,7 +173,7 @@ def contact_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Distinct captures that cannot enter the report, with source and reason."""
-    out = out_dir or job_output_dir(spark, "contact_ingest", data_dir)
+    out = out_dir or job_output_dir(spark, "contact_quarantine", data_dir)
     stored = ingest_contacts(spark, data_dir, out)
     return stored.where(F.col("status") == "quarantined").select(
         "source", "row_id", F.col("key").alias("name"), "value", "reason"
