@@ -55,3 +55,14 @@ def frequent_keys(df: DataFrame, col: str, min_share: float, max_items: int = 10
     """
     rows = frequent_items(df.select(col), col, min_share, max_items).collect()
     return [r[0] for r in rows]
+
+
+def hot_share(spark, floor: float = 0.005) -> float:
+    """Share of all rows above which one key overloads its reducer.
+
+    With ``P`` shuffle partitions an even spread gives each reducer ``1/P`` of the rows, so a
+    single key holding more than that is hot.  ``floor`` keeps the threshold where the
+    frequent-items sketch is accurate, and bounds the hot-key list to ``1/floor`` entries.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(floor, 1.0 / max(partitions, 1))

@@ -22,7 +22,7 @@ from keyfold.functions.text import format_fields, quoted_list
 from keyfold.operators.grouping import cogroup
 from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import read_stored, upsert_by_key, write_lines, write_table
-from keyfold.operators.sketches import approx_distinct, frequent_items, frequent_keys
+from keyfold.operators.sketches import approx_distinct, frequent_items, frequent_keys, hot_share
 from keyfold.operators.udfs import cogroup_apply
 from keyfold.session import job_output_dir
 from keyfold.sources.tables import read_table
@@ -37,9 +37,6 @@ CONTACT_SOURCES: dict[str, tuple[str, str, str]] = {
 # Output array column of each source in co-grouped results.
 SIDE_COLUMNS = {"email": "emails", "phone": "phones", "handle": "handles"}
 
-HOT_NAME_SHARE = 0.01
-
-
 def captures(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """One source's rows as stored: ``row_id, name, value, captured_at``."""
     table, id_col, value_col = CONTACT_SOURCES[source]
@@ -66,10 +63,14 @@ def usable(df: DataFrame) -> DataFrame:
     return df.where(F.col("name").isNotNull() & F.col("value").isNotNull())
 
 
-def hot_names(frames: list[DataFrame], share: float = HOT_NAME_SHARE) -> list:
-    """Names holding at least ``share`` of the rows of ``frames`` together (bounded list)."""
+def hot_names(frames: list[DataFrame], share: float | None = None) -> list:
+    """Names holding at least ``share`` of the rows of ``frames`` together (bounded list).
+
+    The default share is the load of one reducer (:func:`hot_share`).
+    """
     names = reduce(lambda a, b: a.unionByName(b), [f.select("name") for f in frames])
-    return frequent_keys(names, "name", share)
+    threshold = share if share is not None else hot_share(names.sparkSession)
+    return frequent_keys(names, "name", threshold, max_items=int(1 / threshold) + 1)
 
 
 def render_report(grouped: DataFrame, sides: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from keyfold.operators.grouping import cogroup
 from keyfold.operators.routing import Routed, partition_manifest, route
 from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import write_lines, write_table
-from keyfold.operators.sketches import frequent_keys
+from keyfold.operators.sketches import frequent_keys, hot_share
 from keyfold.operators.udfs import index_udf
 from keyfold.session import job_output_dir
 from keyfold.sources.tables import read_table
@@ -138,7 +138,8 @@ def group_percentiles_by_student(spark: SparkSession, data_dir: str) -> DataFram
     rows = read_table(spark, data_dir, "student_scores").select(
         "student_id", "score_id", "percentile"
     )
-    hot = frequent_keys(rows.select("student_id"), "student_id", 0.01)
+    share = hot_share(spark)
+    hot = frequent_keys(rows.select("student_id"), "student_id", share, max_items=int(1 / share) + 1)
     return cogroup(
         {"percentiles": rows},
         key="student_id",
