@@ -120,25 +120,30 @@ def udaf_bounded_sum(
 
 
 class FolderLineTarget:
-    """A line target that keeps one file per partition in a POSIX folder.
+    """A line target that keeps one file per partition in a folder on any file system.
 
-    Each partition's lines go to a temporary file that is then renamed over
+    Each partition's lines go to a hidden temporary file that is then moved over
     ``part-<id>.txt``, so a retried task replaces its file instead of duplicating lines.
+    The folder may be a local path or a URI that ``pyarrow.fs`` understands.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+        self.folder = folder
 
     def __call__(self, partition_id: int, lines) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        final = os.path.join(self.folder, f"part-{partition_id:05d}.txt")
+        from pyarrow import fs as pafs
+
+        uri = self.folder if "://" in self.folder else "file://" + self.folder.removeprefix("file:")
+        filesystem, base = pafs.FileSystem.from_uri(uri)
+        filesystem.create_dir(base, recursive=True)
+        final = f"{base}/part-{partition_id:05d}.txt"
         # A leading dot hides unfinished files from readers of the folder.
-        tmp = os.path.join(self.folder, f".part-{partition_id:05d}.{os.getpid()}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
+        tmp = f"{base}/.part-{partition_id:05d}.{os.getpid()}.tmp"
+        with filesystem.open_output_stream(tmp) as out:
             for line in lines:
-                fh.write(line)
-                fh.write("\n")
-        os.replace(tmp, final)
+                out.write(line.encode("utf-8"))
+                out.write(b"\n")
+        filesystem.move(tmp, final)
 
 
 def udf_line_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None, target=None) -> DataFrame:

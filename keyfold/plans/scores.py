@@ -153,8 +153,12 @@ def reconcile_scores_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ``score_id``, the recorded and the expected percentiles, every row counted."""
     recorded = read_table(spark, data_dir, "student_scores").select("score_id", "percentile")
     expected = read_table(spark, data_dir, "score_expectations").select("score_id", "percentile")
+    share = hot_share(spark)
+    ids = recorded.select("score_id").unionByName(expected.select("score_id"))
+    hot = frequent_keys(ids, "score_id", share, max_items=int(1 / share) + 1)
     return cogroup(
-        {"recorded": recorded, "expected": expected}, key="score_id", value="percentile"
+        {"recorded": recorded, "expected": expected}, key="score_id", value="percentile",
+        hot_keys=hot,
     )
 
 

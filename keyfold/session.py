@@ -15,9 +15,29 @@ from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "keyfold.output.dir"
 _SUBFOLDER = "keyfold"
-# Version of the on-disk layout of job outputs; stores written by another layout are
-# never reused, because their folders or streaming state would not fit this code.
-OUTPUT_LAYOUT = "layout-2"
+
+
+
+def _code_version() -> str:
+    """Digest of this package's source: stores written by other code are never reused."""
+    import os
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for root, dirs, files in sorted(os.walk(package_dir)):
+        dirs.sort()
+        for f in sorted(files):
+            if f.endswith((".py", ".sql")):
+                full = os.path.join(root, f)
+                h.update(os.path.relpath(full, package_dir).encode("utf-8"))
+                with open(full, "rb") as fh:
+                    h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
+# Job outputs live in a folder named after the code that wrote them, because a stored
+# table or streaming checkpoint written by other code might not fit this code's layout.
+OUTPUT_LAYOUT = f"code-{_code_version()}"
 
 
 def build_session(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from keyfold.plans import contacts, lists, numbers, scores
@@ -68,3 +70,32 @@ def test_parity_rejects_are_counted(spark, sf_small, out_dir):
     routed = numbers.partition_parity(spark, sf_small, out_dir).count()
     rejected = spark.read.parquet(f"{out_dir}/rejected").first().rejected
     assert routed + rejected == spark.read.parquet(f"{sf_small}/number_rows.parquet").count()
+
+
+def test_replayed_batch_replaces_its_own_files(spark, tmp_path):
+    from keyfold.operators import write_batch
+
+    path = str(tmp_path / "t")
+    df = spark.range(10).selectExpr("id", "cast(id % 3 as bigint) as band")
+    write_batch(df, path, 0, partition_by=["band"])
+    write_batch(df, path, 1, partition_by=["band"])
+    write_batch(df, path, 1, partition_by=["band"])
+    back = spark.read.parquet(path)
+    assert back.count() == 20
+    assert sorted(r.batch_id for r in back.select("batch_id").distinct().collect()) == [0, 1]
+
+
+def test_upsert_replaces_keys_and_replay_is_stable(spark, tmp_path):
+    from keyfold.operators import upsert_by_key
+
+    path = str(tmp_path / "store")
+    first = spark.createDataFrame([(f"k{i}", "old") for i in range(40)], "name string, line string")
+    upsert_by_key(spark, path, first, "name", buckets=4)
+    update = spark.createDataFrame([("k1", "new"), ("k39", "new"), ("k99", "new")], "name string, line string")
+    upsert_by_key(spark, path, update, "name", buckets=4)
+    upsert_by_key(spark, path, update, "name", buckets=4)
+    got = {r.name: r.line for r in spark.read.parquet(path).collect()}
+    assert len(got) == 41
+    assert got["k1"] == got["k39"] == got["k99"] == "new" and got["k2"] == "old"
+    with pytest.raises(ValueError):
+        upsert_by_key(spark, path, update, "name", buckets=8)
