@@ -91,12 +91,31 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def store_buckets(spark: SparkSession, path: str, requested: int | None = None) -> int:
+    """Bucket count of the keyed table at ``path``: as recorded, or chosen for a new table.
+
+    A table's count never changes, since a key's bucket must stay where it is; asking for
+    a different count than the recorded one is an error.
+    """
+    if path_exists(spark, path):
+        recorded = read_text_file(spark, f"{path}/{_BUCKETS_MARKER}")
+        if recorded is None:
+            raise ValueError(f"{path} exists but records no bucket count")
+        count = int(recorded.strip())
+        if requested is not None and requested != count:
+            raise ValueError(f"{path} is laid out in {count} buckets, not {requested}")
+        return count
+    if requested is not None:
+        return requested
+    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def upsert_by_key(
     spark: SparkSession,
     path: str,
     updates: DataFrame,
     key: str,
-    buckets: int = 32,
+    buckets: int | None = None,
     bucket_col: str = "bucket",
 ) -> None:
     """Insert or replace rows of a keyed table stored at ``path``.
@@ -107,9 +126,11 @@ def upsert_by_key(
     updates are materialized once, the new folders are written to a scratch location and
     then swapped in by dynamic partition overwrite, so a stop at any point leaves each
     folder either old or new, and replaying the same update yields the same table.
-    ``updates`` must hold one row per key.  Size ``buckets`` so that one folder is a
-    comfortable amount of work for one task.
+    ``updates`` must hold one row per key.  A new table gets ``buckets`` folders (by
+    default one per shuffle partition, so a folder is one task's share); an existing table
+    keeps the count it was created with.
     """
+    buckets = store_buckets(spark, path, buckets)
     upd = updates.withColumn(bucket_col, bucket_of(key, buckets))
     if not path_exists(spark, path):
         (
@@ -121,12 +142,6 @@ def upsert_by_key(
         )
         write_text_file(spark, f"{path}/{_BUCKETS_MARKER}", str(buckets))
         return
-    recorded = read_text_file(spark, f"{path}/{_BUCKETS_MARKER}")
-    if recorded is None or int(recorded.strip()) != buckets:
-        raise ValueError(
-            f"{path} is laid out in {recorded} buckets, not {buckets}; keep the bucket count "
-            "of an existing table"
-        )
     stage = scratch_dir(spark, "upsert")
     merged_stage = scratch_dir(spark, "upsert-merged")
     try:

@@ -24,7 +24,7 @@ from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import read_stored, upsert_by_key, write_lines, write_table
 from keyfold.operators.sketches import approx_distinct, frequent_items, frequent_keys, hot_share
 from keyfold.operators.udfs import cogroup_apply
-from keyfold.session import job_output_dir
+from keyfold.session import job_output_dir, path_exists
 from keyfold.sources.tables import read_table
 
 # Capture sources: source tag -> (table, capture id column, value column).
@@ -317,39 +317,45 @@ INCREMENT_SPLIT = "2026-04-01 00:00:00"
 
 
 def apply_contact_batch(
-    spark: SparkSession, store: str, batch: DataFrame, batch_id: int, buckets: int = 32
+    spark: SparkSession, store: str, batch: DataFrame, batch_id: int, buckets: int | None = None
 ) -> None:
     """Merge one batch of captures into a stored contact report.
 
-    ``batch`` has ``source, row_id, name, value``.  The store keeps ``batch_captures/`` (usable
-    captures, one ``batch=<id>`` folder per batch) and ``report/`` (name, line, bucketed by
-    name).  Only names the batch touches are recomputed, from their earlier captures plus
-    the batch, and only the report buckets holding them are rewritten.  Copies under one
-    capture id count once, whichever batches they arrive in.  The report is updated before
-    the batch's captures are stored, and both writes replace rather than add, so replaying
-    a batch leaves the store unchanged.
+    ``batch`` has ``source, row_id, name, value``.  The store keeps ``report/`` (name,
+    line) and ``batch_captures/`` (usable captures), both laid out by a hash bucket of the
+    name; captures are further split into one ``batch_id`` folder per batch.  Only names
+    the batch touches are recomputed, from their earlier captures (read from the touched
+    buckets only) plus the batch, and only the report buckets holding them are rewritten.
+    Copies under one capture id count once, whichever batches they arrive in.  The report
+    is updated before the batch's captures are stored, and both writes replace rather than
+    add, so replaying a batch leaves the store unchanged.
     """
-    from keyfold.operators.sinks import write_batch
-    from keyfold.session import path_exists
+    from keyfold.operators.sinks import bucket_of, store_buckets, write_batch
 
-    rows = usable(batch).select("source", "row_id", "name", "value")
+    report_path = f"{store}/report"
     captures_path = f"{store}/batch_captures"
+    buckets = store_buckets(spark, report_path, buckets)
+    rows = usable(batch).select(
+        "source", "row_id", "name", "value", bucket_of("name", buckets).alias("bucket")
+    )
     if path_exists(spark, captures_path):
+        touched_buckets = rows.select("bucket").distinct()
         earlier = (
             read_stored(spark, captures_path)
             .where(F.col("batch_id") != batch_id)
-            .drop("batch_id")
+            .join(F.broadcast(touched_buckets), "bucket", "left_semi")
             .join(rows.select("name").distinct(), "name", "left_semi")
+            .select("source", "row_id", "name", "value")
         )
-        combined = earlier.unionByName(rows)
+        combined = earlier.unionByName(rows.drop("bucket"))
     else:
-        combined = rows
+        combined = rows.drop("bucket")
     frames = {
         SIDE_COLUMNS[s]: combined.where(F.col("source") == s) for s in ("email", "phone")
     }
     hot = hot_names([rows])
-    upsert_by_key(spark, f"{store}/report", report_lines(frames, hot), "name", buckets)
-    write_batch(rows, captures_path, batch_id)
+    upsert_by_key(spark, report_path, report_lines(frames, hot), "name", buckets)
+    write_batch(rows, captures_path, batch_id, partition_by=["bucket"])
 
 
 def contact_report_incremental(
