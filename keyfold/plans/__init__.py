@@ -12,16 +12,16 @@ import os
 _SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
-def reference_sql(job: str) -> str:
+def result_sql(job: str) -> str:
     """The SQL statement of ``job``'s expected result."""
     with open(os.path.join(_SQL_DIR, f"{job}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
-def reference_sql_all() -> dict[str, str]:
+def result_sql_all() -> dict[str, str]:
     """Every job that has a SQL statement, mapped to it."""
     return {
-        f[: -len(".sql")]: reference_sql(f[: -len(".sql")])
+        f[: -len(".sql")]: result_sql(f[: -len(".sql")])
         for f in sorted(os.listdir(_SQL_DIR))
         if f.endswith(".sql")
     }

@@ -24,6 +24,7 @@ from keyfold.operators.udfs import emit_udtf, list_udf
 from keyfold.session import job_output_dir
 from keyfold.sources.tables import read_table
 
+# Even members are multiplied by this factor.
 FACTOR = 10
 
 

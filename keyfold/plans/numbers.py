@@ -21,6 +21,7 @@ from keyfold.operators.sinks import deliver_lines, write_lines, write_table
 from keyfold.session import job_output_dir
 from keyfold.sources.tables import read_table
 
+# Default cap of the bounded sum.
 DEFAULT_BOUND = 1_000_000_000
 
 

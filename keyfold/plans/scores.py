@@ -22,6 +22,7 @@ from keyfold.operators.udfs import index_udf
 from keyfold.session import job_output_dir
 from keyfold.sources.tables import read_table
 
+# Ten fixed-width percentile bands, 0..9, each ten percentiles wide.
 BANDS = 10
 BAND_WIDTH = 10
 RESULT_COLUMNS = ["score_id", "student_id", "percentile"]

@@ -21,6 +21,7 @@ from keyfold.operators.sinks import read_stored, upsert_by_key, write_batch, wri
 from keyfold.session import job_output_dir, path_exists
 from keyfold.sources.tables import stream_table
 
+# Number of percentile bands (outputs 0..9).
 BANDS = 10
 
 

@@ -10,9 +10,9 @@ import pytest
 
 from compare import diff, duck_rows, same_multiset, spark_rows
 from keyfold.jobs import job, job_names
-from keyfold.plans import reference_sql_all
+from keyfold.plans import result_sql_all
 
-STATEMENTS = reference_sql_all()
+STATEMENTS = result_sql_all()
 
 
 def test_every_exact_job_has_a_statement():
