@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.text import format_fields, quoted_list
 from keyfold.operators.grouping import cogroup
 from keyfold.operators.rows import distinct_by
-from keyfold.operators.sinks import read_stored, upsert_by_key, write_lines, write_table
+from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_lines, write_table
 from keyfold.operators.sketches import approx_distinct, frequent_items, frequent_keys, hot_share
 from keyfold.operators.udfs import cogroup_apply
 from keyfold.session import job_output_dir, path_exists
@@ -315,6 +315,18 @@ def udf_contact_report(spark: SparkSession, data_dir: str, fn=sorted_contact_lin
 
 INCREMENT_SPLIT = "2026-04-01 00:00:00"
 
+# Input bytes per bucket of a stored report; a bucket is rewritten by one task.
+BYTES_PER_BUCKET = 512 * 1024 * 1024
+
+
+def report_buckets(spark: SparkSession, data_dir: str, sources=("email", "phone")) -> int:
+    """Bucket count for a stored report: about one bucket per 512 MB of capture input."""
+    from keyfold.session import path_size_bytes
+    from keyfold.sources.tables import table_path
+
+    size = sum(path_size_bytes(spark, table_path(data_dir, CONTACT_SOURCES[s][0])) for s in sources)
+    return int(min(4096, max(8, -(-size // BYTES_PER_BUCKET))))
+
 
 def apply_contact_batch(
     spark: SparkSession, store: str, batch: DataFrame, batch_id: int, buckets: int | None = None
@@ -368,8 +380,14 @@ def contact_report_incremental(
     out = out_dir or job_output_dir(spark, "contact_report_incremental", data_dir)
     rows = tagged_captures(spark, data_dir)
     cut = F.lit(split_at).cast("timestamp")
-    apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), batch_id=1)
-    apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), batch_id=2)
+    report_path = f"{out}/report"
+    buckets = (
+        store_buckets(spark, report_path)
+        if path_exists(spark, report_path)
+        else report_buckets(spark, data_dir)
+    )
+    apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), 1, buckets)
+    apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), 2, buckets)
     return read_stored(spark, f"{out}/report").select("name", "line")
 
 

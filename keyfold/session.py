@@ -220,3 +220,13 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def path_size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes stored under ``path`` (a file or a folder), 0 when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return 0
+    return int(fs.getContentSummary(hadoop_path).getLength())

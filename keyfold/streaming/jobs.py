@@ -17,7 +17,8 @@ from keyfold.functions.parity import decile_index, parity_index
 from keyfold.functions.text import band_line, format_fields, quoted_list, value_text
 from keyfold.operators.combine import to_bigint_checked
 from keyfold.operators.routing import route
-from keyfold.operators.sinks import read_stored, upsert_by_key, write_batch, write_table
+from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_batch, write_table
+from keyfold.plans.contacts import report_buckets
 from keyfold.session import job_output_dir, path_exists
 from keyfold.sources.tables import stream_table
 
@@ -67,6 +68,11 @@ def stream_contact_report(
         F.collect_set(F.when(F.col("source") == "phone", pair)).alias("phones"),
     )
     report_path = f"{out}/report"
+    buckets = (
+        store_buckets(spark, report_path)
+        if path_exists(spark, report_path)
+        else report_buckets(spark, data_dir)
+    )
 
     def values(c: str):
         return F.transform(F.sort_array(F.col(c)), lambda x: x["v"])
@@ -75,7 +81,7 @@ def stream_contact_report(
         lines = batch.select(
             "name", format_fields(F.col("name"), quoted_list(values("emails")), quoted_list(values("phones"))).alias("line")
         )
-        upsert_by_key(spark, report_path, lines, "name")
+        upsert_by_key(spark, report_path, lines, "name", buckets)
 
     run(state.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/_checkpoint")
     return read_stored(spark, report_path).select("name", "line")
