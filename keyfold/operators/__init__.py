@@ -26,7 +26,13 @@ from keyfold.operators.sinks import (
     write_lines,
     write_table,
 )
-from keyfold.operators.sketches import approx_distinct, frequent_items, frequent_keys, hot_share
+from keyfold.operators.sketches import (
+    approx_distinct,
+    frequent_items,
+    frequent_keys,
+    hot_keys,
+    hot_share,
+)
 from keyfold.operators.udfs import cogroup_apply, emit_udtf, index_udf, list_udf
 
 __all__ = [
@@ -34,6 +40,6 @@ __all__ = [
     "multiset_diff", "cogroup", "group_values", "Routed", "multi_output",
     "partition_manifest", "route", "route_strict", "distinct_by", "key_value", "map_rows",
     "deliver_lines", "read_stored", "upsert_by_key", "write_batch", "write_lines",
-    "write_table", "approx_distinct", "frequent_items", "frequent_keys", "hot_share", "cogroup_apply",
+    "write_table", "approx_distinct", "frequent_items", "frequent_keys", "hot_keys", "hot_share", "cogroup_apply",
     "emit_udtf", "index_udf", "list_udf",
 ]

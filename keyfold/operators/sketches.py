@@ -57,12 +57,32 @@ def frequent_keys(df: DataFrame, col: str, min_share: float, max_items: int = 10
     return [r[0] for r in rows]
 
 
-def hot_share(spark, floor: float = 0.005) -> float:
+# Bytes of input one task handles comfortably; a key below this is never hot.
+TASK_BYTES = 256 * 1024 * 1024
+
+
+def hot_share(spark, input_bytes: int | None = None, floor: float = 0.005) -> float:
     """Share of all rows above which one key overloads its reducer.
 
     With ``P`` shuffle partitions an even spread gives each reducer ``1/P`` of the rows, so a
-    single key holding more than that is hot.  ``floor`` keeps the threshold where the
-    frequent-items sketch is accurate, and bounds the hot-key list to ``1/floor`` entries.
+    single key holding more than that is hot.  A key is also not hot while its rows stay
+    under one task's comfortable input (``TASK_BYTES`` of ``input_bytes``).  ``floor`` keeps
+    the threshold where the frequent-items sketch is accurate and bounds the hot-key list
+    to ``1/floor`` entries.  A result of 1 or more means no key can be hot.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(floor, 1.0 / max(partitions, 1))
+    share = max(floor, 1.0 / max(partitions, 1))
+    if input_bytes is not None:
+        share = max(share, TASK_BYTES / max(input_bytes, 1))
+    return share
+
+
+def hot_keys(df: DataFrame, col: str, input_bytes: int | None = None) -> list:
+    """Keys of ``df[col]`` that would overload one reducer (see :func:`hot_share`).
+
+    Skips the sketch pass entirely when the input is too small for any key to be hot.
+    """
+    share = hot_share(df.sparkSession, input_bytes)
+    if share >= 1.0:
+        return []
+    return frequent_keys(df.select(col), col, share, max_items=int(1 / share) + 1)

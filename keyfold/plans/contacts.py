@@ -22,10 +22,10 @@ from keyfold.functions.text import format_fields, quoted_list
 from keyfold.operators.grouping import cogroup
 from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_lines, write_table
-from keyfold.operators.sketches import approx_distinct, frequent_items, frequent_keys, hot_share
+from keyfold.operators.sketches import approx_distinct, frequent_items, hot_keys
 from keyfold.operators.udfs import cogroup_apply
-from keyfold.session import job_output_dir, path_exists
-from keyfold.sources.tables import read_table
+from keyfold.session import job_output_dir, path_exists, path_size_bytes
+from keyfold.sources.tables import read_table, table_path
 
 # Capture sources: source tag -> (table, capture id column, value column).
 CONTACT_SOURCES: dict[str, tuple[str, str, str]] = {
@@ -63,14 +63,21 @@ def usable(df: DataFrame) -> DataFrame:
     return df.where(F.col("name").isNotNull() & F.col("value").isNotNull())
 
 
-def hot_names(frames: list[DataFrame], share: float | None = None) -> list:
-    """Names holding at least ``share`` of the rows of ``frames`` together (bounded list).
+def capture_bytes(spark: SparkSession, data_dir: str, sources=("email", "phone")) -> int:
+    """Stored size of the capture tables of ``sources``."""
+    return sum(
+        path_size_bytes(spark, table_path(data_dir, CONTACT_SOURCES[s][0])) for s in sources
+    )
+
+
+def hot_names(frames: list[DataFrame], input_bytes: int | None = None) -> list:
+    """Names of ``frames`` that would overload one reducer (a short, bounded list).
 
-    The default share is the load of one reducer (:func:`hot_share`).
+    See :func:`keyfold.operators.sketches.hot_keys`; with ``input_bytes`` the sketch pass
+    is skipped when the input is too small for any name to be hot.
     """
     names = reduce(lambda a, b: a.unionByName(b), [f.select("name") for f in frames])
-    threshold = share if share is not None else hot_share(names.sparkSession)
-    return frequent_keys(names, "name", threshold, max_items=int(1 / threshold) + 1)
+    return hot_keys(names, "name", input_bytes)
 
 
 def render_report(grouped: DataFrame, sides: list[str]) -> DataFrame:
@@ -101,7 +108,7 @@ def _report_job(
     spark: SparkSession, data_dir: str, out: str, sources: tuple[str, ...]
 ) -> DataFrame:
     frames = {SIDE_COLUMNS[s]: captures(spark, data_dir, s) for s in sources}
-    hot = hot_names([usable(f) for f in frames.values()])
+    hot = hot_names([usable(f) for f in frames.values()], capture_bytes(spark, data_dir, sources))
     report = write_table(report_lines(frames, hot), f"{out}/report")
     write_lines(report, "line", f"{out}/lines")
     return report
@@ -183,7 +190,7 @@ def contact_quarantine(
 
 def _cogroup_as_stored(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> DataFrame:
     frames = {SIDE_COLUMNS[s]: captures(spark, data_dir, s) for s in sources}
-    hot = hot_names(list(frames.values()))
+    hot = hot_names(list(frames.values()), capture_bytes(spark, data_dir, sources))
     return cogroup(frames, key="name", value="value", hot_keys=hot)
 
 
@@ -211,7 +218,8 @@ def quoted_email_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per non-null name, its sorted e-mails rendered as ``['a', 'b']``, unescaped."""
     emails = captures(spark, data_dir, "email").where(F.col("name").isNotNull())
     grouped = cogroup(
-        {"emails": emails}, key="name", value="value", hot_keys=hot_names([emails])
+        {"emails": emails}, key="name", value="value",
+        hot_keys=hot_names([emails], capture_bytes(spark, data_dir, ("email",))),
     )
     return grouped.select("name", quoted_list("emails").alias("quoted"))
 
@@ -309,7 +317,7 @@ def udf_contact_report(spark: SparkSession, data_dir: str, fn=sorted_contact_lin
     frames = {
         SIDE_COLUMNS[s]: usable(captures(spark, data_dir, s)) for s in ("email", "phone")
     }
-    hot = hot_names(list(frames.values()))
+    hot = hot_names(list(frames.values()), capture_bytes(spark, data_dir))
     return cogroup_apply(frames, "name", fn, row_id="row_id", hot_keys=hot)
 
 
@@ -321,15 +329,17 @@ BYTES_PER_BUCKET = 512 * 1024 * 1024
 
 def report_buckets(spark: SparkSession, data_dir: str, sources=("email", "phone")) -> int:
     """Bucket count for a stored report: about one bucket per 512 MB of capture input."""
-    from keyfold.session import path_size_bytes
-    from keyfold.sources.tables import table_path
-
-    size = sum(path_size_bytes(spark, table_path(data_dir, CONTACT_SOURCES[s][0])) for s in sources)
+    size = capture_bytes(spark, data_dir, sources)
     return int(min(4096, max(8, -(-size // BYTES_PER_BUCKET))))
 
 
 def apply_contact_batch(
-    spark: SparkSession, store: str, batch: DataFrame, batch_id: int, buckets: int | None = None
+    spark: SparkSession,
+    store: str,
+    batch: DataFrame,
+    batch_id: int,
+    buckets: int | None = None,
+    input_bytes: int | None = None,
 ) -> None:
     """Merge one batch of captures into a stored contact report.
 
@@ -365,7 +375,7 @@ def apply_contact_batch(
     frames = {
         SIDE_COLUMNS[s]: combined.where(F.col("source") == s) for s in ("email", "phone")
     }
-    hot = hot_names([rows])
+    hot = hot_names([rows], input_bytes)
     upsert_by_key(spark, report_path, report_lines(frames, hot), "name", buckets)
     write_batch(rows, captures_path, batch_id, partition_by=["bucket"])
 
@@ -386,8 +396,9 @@ def contact_report_incremental(
         if path_exists(spark, report_path)
         else report_buckets(spark, data_dir)
     )
-    apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), 1, buckets)
-    apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), 2, buckets)
+    size = capture_bytes(spark, data_dir)
+    apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), 1, buckets, size)
+    apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), 2, buckets, size)
     return read_stored(spark, f"{out}/report").select("name", "line")
 
 

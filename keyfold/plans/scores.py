@@ -17,10 +17,10 @@ from keyfold.operators.grouping import cogroup
 from keyfold.operators.routing import Routed, partition_manifest, route
 from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import write_lines, write_table
-from keyfold.operators.sketches import frequent_keys, hot_share
+from keyfold.operators.sketches import hot_keys
 from keyfold.operators.udfs import index_udf
-from keyfold.session import job_output_dir
-from keyfold.sources.tables import read_table
+from keyfold.session import job_output_dir, path_size_bytes
+from keyfold.sources.tables import read_table, table_path
 
 # Ten fixed-width percentile bands, 0..9, each ten percentiles wide.
 BANDS = 10
@@ -28,6 +28,10 @@ BAND_WIDTH = 10
 RESULT_COLUMNS = ["score_id", "student_id", "percentile"]
 
 
+def _table_bytes(spark: SparkSession, data_dir: str, *tables: str) -> int:
+    return sum(path_size_bytes(spark, table_path(data_dir, t)) for t in tables)
+
+
 def distinct_results(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """``student_scores`` with one row per ``score_id`` (only ``columns`` are read)."""
     cols = list(columns or ["score_id", "student_id", "percentile", "recorded_at"])
@@ -139,8 +143,7 @@ def group_percentiles_by_student(spark: SparkSession, data_dir: str) -> DataFram
     rows = read_table(spark, data_dir, "student_scores").select(
         "student_id", "score_id", "percentile"
     )
-    share = hot_share(spark)
-    hot = frequent_keys(rows.select("student_id"), "student_id", share, max_items=int(1 / share) + 1)
+    hot = hot_keys(rows, "student_id", _table_bytes(spark, data_dir, "student_scores"))
     return cogroup(
         {"percentiles": rows},
         key="student_id",
@@ -154,9 +157,9 @@ def reconcile_scores_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ``score_id``, the recorded and the expected percentiles, every row counted."""
     recorded = read_table(spark, data_dir, "student_scores").select("score_id", "percentile")
     expected = read_table(spark, data_dir, "score_expectations").select("score_id", "percentile")
-    share = hot_share(spark)
     ids = recorded.select("score_id").unionByName(expected.select("score_id"))
-    hot = frequent_keys(ids, "score_id", share, max_items=int(1 / share) + 1)
+    size = _table_bytes(spark, data_dir, "student_scores", "score_expectations")
+    hot = hot_keys(ids, "score_id", size)
     return cogroup(
         {"recorded": recorded, "expected": expected}, key="score_id", value="percentile",
         hot_keys=hot,

@@ -38,3 +38,19 @@ def test_job_matches_sql(spark, sf_mid, name, out_dir):
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_sql_on_odd_tables(spark, odd_dir, name, out_dir):
     check(spark, odd_dir, name, out_dir)
+
+
+def test_salted_hot_names_match_sql_on_real_tables(spark, sf_mid):
+    from keyfold.operators import cogroup, frequent_keys
+    from keyfold.plans import contacts
+
+    frames = {contacts.SIDE_COLUMNS[s]: contacts.captures(spark, sf_mid, s) for s in ("email", "phone")}
+    names = frames["emails"].select("name").unionByName(frames["phones"].select("name"))
+    hot = frequent_keys(names, "name", 0.005)
+    assert hot
+    _, got = spark_rows(contacts.report_lines(frames, hot))
+    _, expected = duck_rows(sf_mid, STATEMENTS["contact_report"])
+    assert same_multiset(got, expected), diff(got, expected)
+    _, got = spark_rows(cogroup(frames, key="name", value="value", hot_keys=hot, salt_buckets=5))
+    _, expected = duck_rows(sf_mid, STATEMENTS["cogroup_contacts"])
+    assert same_multiset(got, expected), diff(got, expected)
