@@ -13,6 +13,7 @@ found first with a bounded frequent-items sketch and aggregated in salted slices
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -321,7 +322,8 @@ def udf_contact_report(spark: SparkSession, data_dir: str, fn=sorted_contact_lin
     return cogroup_apply(frames, "name", fn, row_id="row_id", hot_keys=hot)
 
 
-INCREMENT_SPLIT = "2026-04-01 00:00:00"
+# Captures before this instant form the first batch of the incremental report.
+INCREMENT_SPLIT = datetime.datetime(2026, 4, 1, tzinfo=datetime.timezone.utc)
 
 # Input bytes per bucket of a stored report; a bucket is rewritten by one task.
 BYTES_PER_BUCKET = 512 * 1024 * 1024
@@ -384,12 +386,12 @@ def contact_report_incremental(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    split_at: str = INCREMENT_SPLIT,
+    split_at: datetime.datetime = INCREMENT_SPLIT,
 ) -> DataFrame:
     """Build the report from captures before ``split_at``, store it, then merge the rest."""
     out = out_dir or job_output_dir(spark, "contact_report_incremental", data_dir)
     rows = tagged_captures(spark, data_dir)
-    cut = F.lit(split_at).cast("timestamp")
+    cut = F.lit(split_at)
     report_path = f"{out}/report"
     buckets = (
         store_buckets(spark, report_path)
