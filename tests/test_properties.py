@@ -6,7 +6,6 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from keyfold.functions import even_members, odd_members, scale_evens
 from keyfold.functions.parity import parity_index
