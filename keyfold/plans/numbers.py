@@ -89,6 +89,21 @@ def odd_rows_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stored
 
 
+def parity_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of parity outputs 0 and 1 (empty ones included) and of rejected rows.
+
+    One pass: every row is counted under its output, or under ``rejected`` when its value
+    is null or negative odd, so the three counts add up to the table's rows.
+    """
+    index = parity_index("v")
+    output = F.when(index == 0, F.lit("0")).when(index == 1, F.lit("1")).otherwise(F.lit("rejected"))
+    counts = rows(spark, data_dir).groupBy(output.alias("output")).agg(F.count(F.lit(1)).alias("rows"))
+    outputs = spark.createDataFrame([("0",), ("1",), ("rejected",)], "output string")
+    return outputs.join(F.broadcast(counts), "output", "left").select(
+        "output", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
 def sum_per_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact total and row count of each parity output; both outputs always present."""
     routed = route_parity(rows(spark, data_dir)).routed
@@ -169,6 +184,7 @@ JOBS = (
     even_or_zero_rows,
     partition_parity,
     partition_parity_nonneg,
+    parity_manifest,
     parity_indexed_lines,
     odd_rows_report,
     sum_per_parity,

@@ -8,6 +8,8 @@ Spark's state store; with the RocksDB provider it is spread over executors and d
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,7 +20,7 @@ from keyfold.functions.text import band_line, format_fields, quoted_list, value_
 from keyfold.operators.combine import to_bigint_checked
 from keyfold.operators.routing import route
 from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_batch, write_table
-from keyfold.plans.contacts import report_buckets
+from keyfold.plans.contacts import CONTACT_SOURCES, SIDE_COLUMNS, report_buckets
 from keyfold.session import job_output_dir, path_exists
 from keyfold.sources.tables import stream_table
 
@@ -34,7 +36,8 @@ def run(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _contact_stream(spark, data_dir, table, id_col, value_col, source, mfpt):
+def _contact_stream(spark, data_dir, source, mfpt):
+    table, id_col, value_col = CONTACT_SOURCES[source]
     rows = stream_table(spark, data_dir, table, mfpt)
     return rows.select(
         F.lit(source).alias("source"),
@@ -44,49 +47,67 @@ def _contact_stream(spark, data_dir, table, id_col, value_col, source, mfpt):
     )
 
 
-def stream_contact_report(
+def _stream_report(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    out: str,
+    sources: tuple[str, ...],
+    max_files_per_trigger: int | None,
 ) -> DataFrame:
-    """The contact report kept current as e-mail and phone captures arrive.
+    """Run the report of ``sources`` as a stream into ``out`` and return the stored lines.
 
-    State per name is the set of its ``(value, capture id)`` pairs per side, so a capture
-    redelivered in a later batch is not counted twice.  Each batch upserts the lines of the
-    names it changed into ``report/``.
+    State per name is the set of its ``(value, capture id)`` pairs per source, so a
+    capture redelivered in a later batch is not counted twice.  Each batch upserts the
+    lines of the names it changed into ``report/``.
     """
-    out = out_dir or job_output_dir(spark, "stream_contact_report", data_dir)
-    mfpt = max_files_per_trigger
-    rows = _contact_stream(spark, data_dir, "contact_emails", "email_row_id", "email", "email", mfpt).unionByName(
-        _contact_stream(spark, data_dir, "contact_phones", "phone_row_id", "phone", "phone", mfpt)
-    )
+    streams = [_contact_stream(spark, data_dir, s, max_files_per_trigger) for s in sources]
+    rows = reduce(lambda a, b: a.unionByName(b), streams)
     rows = rows.where(F.col("name").isNotNull() & F.col("value").isNotNull())
     pair = F.struct(F.col("value").alias("v"), F.col("row_id").alias("id"))
+    sides = [SIDE_COLUMNS[s] for s in sources]
     state = rows.groupBy("name").agg(
-        F.collect_set(F.when(F.col("source") == "email", pair)).alias("emails"),
-        F.collect_set(F.when(F.col("source") == "phone", pair)).alias("phones"),
+        *[F.collect_set(F.when(F.col("source") == s, pair)).alias(SIDE_COLUMNS[s]) for s in sources]
     )
     report_path = f"{out}/report"
     buckets = (
         store_buckets(spark, report_path)
         if path_exists(spark, report_path)
-        else report_buckets(spark, data_dir)
+        else report_buckets(spark, data_dir, sources)
     )
 
     def values(c: str):
         return F.transform(F.sort_array(F.col(c)), lambda x: x["v"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(
-            "name", format_fields(F.col("name"), quoted_list(values("emails")), quoted_list(values("phones"))).alias("line")
-        )
-        upsert_by_key(spark, report_path, lines, "name", buckets)
+        line = format_fields(F.col("name"), *[quoted_list(values(c)) for c in sides])
+        upsert_by_key(spark, report_path, batch.select("name", line.alias("line")), "name", buckets)
 
     run(state.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/_checkpoint")
     return read_stored(spark, report_path).select("name", "line")
 
 
+def stream_contact_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The contact report kept current as e-mail and phone captures arrive."""
+    out = out_dir or job_output_dir(spark, "stream_contact_report", data_dir)
+    return _stream_report(spark, data_dir, out, ("email", "phone"), max_files_per_trigger)
+
+
+def stream_contact_report_three_way(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The three-source report (e-mails, phones, chat handles) kept current as captures arrive."""
+    out = out_dir or job_output_dir(spark, "stream_contact_report_three_way", data_dir)
+    return _stream_report(spark, data_dir, out, ("email", "phone", "handle"), max_files_per_trigger)
+
+
 def _scores_stream(spark, data_dir, mfpt) -> DataFrame:
     rows = stream_table(spark, data_dir, "student_scores", mfpt).select(
         "score_id", "student_id", "percentile"
@@ -233,6 +254,7 @@ def stream_scale_evens(
 # The jobs of this module, in the order they are documented.
 JOBS = (
     stream_contact_report,
+    stream_contact_report_three_way,
     stream_band_routing,
     stream_band_manifest,
     stream_global_sum,

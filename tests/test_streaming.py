@@ -20,6 +20,9 @@ from keyfold.streaming import jobs as streaming
 
 CASES = {
     "stream_contact_report": (("contact_emails", "contact_phones"), contacts.contact_report),
+    "stream_contact_report_three_way": (
+        ("contact_emails", "contact_phones", "contact_handles"), contacts.contact_report_three_way,
+    ),
     "stream_band_routing": (("student_scores",), scores.percentile_band_report),
     "stream_band_manifest": (("student_scores",), scores.band_manifest),
     "stream_global_sum": (("number_rows",), lambda s, d, **k: numbers.global_sum_report(s, d, **k).select("total")),
