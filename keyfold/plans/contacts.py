@@ -265,24 +265,27 @@ def contact_hot_keys(spark: SparkSession, data_dir: str, top: int = 20) -> DataF
 
 
 def contact_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many names are in both tables, only among e-mails, or only among phones."""
+    """How many names are in both tables, only among e-mails, or only among phones.
+
+    One aggregation flags each name's tables; one global aggregation counts the three
+    categories, so all three rows exist even when a count is 0.
+    """
     rows = tagged_captures(spark, data_dir).where(F.col("name").isNotNull())
     flags = rows.groupBy("name").agg(
-        F.max(F.when(F.col("source") == "email", 1).otherwise(0)).alias("e"),
-        F.max(F.when(F.col("source") == "phone", 1).otherwise(0)).alias("p"),
-    )
-    category = (
-        F.when((F.col("e") == 1) & (F.col("p") == 1), F.lit("both"))
-        .when(F.col("e") == 1, F.lit("email_only"))
-        .otherwise(F.lit("phone_only"))
+        F.max(F.col("source") == "email").alias("e"),
+        F.max(F.col("source") == "phone").alias("p"),
     )
-    counts = flags.groupBy(category.alias("category")).agg(F.count(F.lit(1)).alias("names"))
-    categories = spark.createDataFrame(
-        [("both",), ("email_only",), ("phone_only",)], "category string"
-    )
-    return categories.join(F.broadcast(counts), "category", "left").select(
-        "category", F.coalesce(F.col("names"), F.lit(0)).cast("bigint").alias("names")
+    e, p = F.col("e"), F.col("p")
+    counts = flags.agg(
+        F.count_if(e & p).alias("both"),
+        F.count_if(e & ~p).alias("email_only"),
+        F.count_if(~e & p).alias("phone_only"),
     )
+    categories = [
+        F.struct(F.lit(c).alias("category"), F.col(c).cast("bigint").alias("names"))
+        for c in ("both", "email_only", "phone_only")
+    ]
+    return counts.select(F.inline(F.array(*categories)))
 
 
 def approx_distinct_contact_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,12 +96,16 @@ def parity_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     is null or negative odd, so the three counts add up to the table's rows.
     """
     index = parity_index("v")
-    output = F.when(index == 0, F.lit("0")).when(index == 1, F.lit("1")).otherwise(F.lit("rejected"))
-    counts = rows(spark, data_dir).groupBy(output.alias("output")).agg(F.count(F.lit(1)).alias("rows"))
-    outputs = spark.createDataFrame([("0",), ("1",), ("rejected",)], "output string")
-    return outputs.join(F.broadcast(counts), "output", "left").select(
-        "output", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    counts = rows(spark, data_dir).agg(
+        F.count_if(index == 0).alias("0"),
+        F.count_if(index == 1).alias("1"),
+        F.count_if(index.isNull() | (index == -1)).alias("rejected"),
     )
+    outputs = [
+        F.struct(F.lit(o).alias("output"), F.col(f"`{o}`").cast("bigint").alias("rows"))
+        for o in ("0", "1", "rejected")
+    ]
+    return counts.select(F.inline(F.array(*outputs)))
 
 
 def sum_per_parity(spark: SparkSession, data_dir: str) -> DataFrame:
