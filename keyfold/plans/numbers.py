@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.parity import even_or_zero, is_even, is_odd, parity_index, parity_index_nonneg
 from keyfold.functions.text import indexed_line, value_text
 from keyfold.operators.combine import Merge, bounded_sum as bounded_sum_agg, capped_add, exact_sum, fold_global
-from keyfold.operators.routing import Routed, partition_manifest, route
+from keyfold.operators.routing import Routed, route
 from keyfold.operators.sinks import deliver_lines, write_lines, write_table
 from keyfold.session import job_output_dir
 from keyfold.sources.tables import read_table
@@ -109,11 +109,26 @@ def parity_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sum_per_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact total and row count of each parity output; both outputs always present."""
-    routed = route_parity(rows(spark, data_dir)).routed
-    totals = routed.groupBy("part").agg(exact_sum("v").alias("total"))
-    counts = partition_manifest(routed, 2, "part", "rows")
-    return counts.join(F.broadcast(totals), "part", "left").select("part", "total", "rows")
+    """Exact total and row count of each parity output; both outputs always present.
+
+    One pass and one global aggregation: each output's total and count are conditional
+    aggregates, so no per-output shuffle or join is needed.
+    """
+    index = parity_index("v")
+    values = rows(spark, data_dir)
+    aggs = []
+    for part in (0, 1):
+        aggs.append(exact_sum(F.when(index == part, F.col("v"))).alias(f"total{part}"))
+        aggs.append(F.count_if(index == part).cast("bigint").alias(f"rows{part}"))
+    per_output = [
+        F.struct(
+            F.lit(part).cast("int").alias("part"),
+            F.col(f"total{part}").alias("total"),
+            F.col(f"rows{part}").alias("rows"),
+        )
+        for part in (0, 1)
+    ]
+    return values.agg(*aggs).select(F.inline(F.array(*per_output)))
 
 
 def global_sum_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
