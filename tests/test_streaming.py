@@ -70,3 +70,17 @@ def test_band_lines_are_written_per_band(spark, sf_small, tmp_path):
     assert bands <= set(range(10))
     sample = lines.where(F.col("band") == 4).first().value
     assert sample.startswith("4 {4") and sample.endswith("} 4")
+
+
+@pytest.mark.parametrize("name", ["stream_contact_report", "stream_band_routing", "stream_odd_rows"])
+def test_stream_restart_on_odd_tables(spark, odd_dir, tmp_path, name):
+    tables, batch_job = CASES[name]
+    data = str(tmp_path / "arriving")
+    out = str(tmp_path / "stream_out")
+    fn = getattr(streaming, name)
+    arrive(spark, odd_dir, data, tables, parts=4, half=0)
+    fn(spark, data, out_dir=out, max_files_per_trigger=1).collect()
+    arrive(spark, odd_dir, data, tables, parts=4, half=1)
+    final = fn(spark, data, out_dir=out, max_files_per_trigger=1)
+    kwargs = {"out_dir": str(tmp_path / "batch_out")} if "out_dir" in batch_job.__code__.co_varnames else {}
+    assert rows_of(final) == rows_of(batch_job(spark, odd_dir, **kwargs))
