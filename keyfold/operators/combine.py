@@ -64,29 +64,33 @@ class Merge:
     """A user-written binary merge, optionally with a vectorized form for whole batches.
 
     ``merge(a, b)`` must be associative and commutative, so the result cannot depend on
-    how rows are split across tasks.  ``merge_batch(values)`` folds a list of Python ints
-    at once and defaults to folding ``merge`` over them.
+    how rows are split across tasks.  ``merge_batch(values)`` folds one Arrow batch of
+    non-null ``decimal(38,0)`` values at once (in C++ where it can) and defaults to folding
+    ``merge`` over the values as Python ints.
     """
 
     merge: Callable[[int, int], int]
-    merge_batch: Callable[[list[int]], int] | None = None
+    merge_batch: Callable[[object], int] | None = None
 
-    def fold(self, values: list[int]) -> int:
+    def fold(self, values) -> int:
         if self.merge_batch is not None:
             return self.merge_batch(values)
-        return reduce(self.merge, values)
+        return reduce(self.merge, (int(v) for v in values.to_pylist()))
 
 
 def capped_add(bound: int) -> Merge:
-    """The merge ``add, then cap at bound when bound > 0``, with its batch form."""
+    """The merge ``add, then cap at bound when bound > 0``, with its vectorized batch form."""
 
-    def merge(a: int, b: int) -> int:
-        s = a + b
+    def cap(s: int) -> int:
         return bound if bound > 0 and s > bound else s
 
-    def merge_batch(values: list[int]) -> int:
-        s = sum(values)
-        return bound if bound > 0 and s > bound else s
+    def merge(a: int, b: int) -> int:
+        return cap(a + b)
+
+    def merge_batch(values) -> int:
+        import pyarrow.compute as pc
+
+        return cap(int(pc.sum(values).as_py()))
 
     return Merge(merge, merge_batch)
 
@@ -107,10 +111,12 @@ def fold_global(df: DataFrame, column: str, merge: Merge, out: str) -> DataFrame
     acc_schema = pa.schema([pa.field("acc", pa.decimal128(38, 0))])
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.compute as pc
+
         acc = None
         for batch in batches:
-            values = [int(x) for x in batch.column(0).to_pylist() if x is not None]
-            if not values:
+            values = pc.drop_null(batch.column(0))
+            if len(values) == 0:
                 continue
             part = merge.fold(values)
             acc = part if acc is None else merge.merge(acc, part)
