@@ -38,6 +38,22 @@ def distinct_results(spark: SparkSession, data_dir: str, columns=None) -> DataFr
     return distinct_by(read_table(spark, data_dir, "student_scores").select(*cols), ["score_id"])
 
 
+def routable(percentile: str = "percentile"):
+    """Percentiles whose band lies in 0..9 (-9..99), as a range the Parquet scan can use."""
+    return F.col(percentile).between(-(BAND_WIDTH - 1), BANDS * BAND_WIDTH - 1)
+
+
+def results_where(spark: SparkSession, data_dir: str, condition, columns=None) -> DataFrame:
+    """Distinct results meeting ``condition``, filtered before de-duplication.
+
+    Copies of one result share every column, so filtering first keeps the same results
+    while the filter reaches the scan and the shuffle carries only matching rows.
+    """
+    cols = list(columns or RESULT_COLUMNS)
+    rows = read_table(spark, data_dir, "student_scores").select(*cols).where(condition)
+    return distinct_by(rows, ["score_id"])
+
+
 def route_results(results: DataFrame, part_col: str = "part") -> Routed:
     """Route results into the ten percentile bands; the rest are rejected with a reason."""
     return route(results, decile_index("percentile", BAND_WIDTH), BANDS, part_col=part_col)
@@ -56,7 +72,8 @@ def quarantine_bad_scores(
 ) -> DataFrame:
     """Results that fit no band: null percentile (``null``) or band outside 0..9."""
     out = out_dir or job_output_dir(spark, "score_quarantine", data_dir)
-    rejected = route_results(distinct_results(spark, data_dir, RESULT_COLUMNS)).rejected
+    unroutable = F.col("percentile").isNull() | ~routable()
+    rejected = route_results(results_where(spark, data_dir, unroutable)).rejected
     return write_table(rejected.select(*RESULT_COLUMNS, "reason"), f"{out}/quarantine")
 
 
@@ -68,7 +85,7 @@ def decile_index_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed results with their band as ``part``; output ``i`` is ``part == i``."""
-    return route_results(distinct_results(spark, data_dir, RESULT_COLUMNS)).routed
+    return route_results(results_where(spark, data_dir, routable())).routed
 
 
 def select_band(spark: SparkSession, data_dir: str, band: int = 4) -> DataFrame:
@@ -85,7 +102,8 @@ def select_band(spark: SparkSession, data_dir: str, band: int = 4) -> DataFrame:
 
 def band_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rows, bands 0..9, with the number of distinct results routed to each."""
-    routed = route_results(distinct_results(spark, data_dir, ["score_id", "percentile"]), "band").routed
+    results = results_where(spark, data_dir, routable(), ["score_id", "percentile"])
+    routed = route_results(results, "band").routed
     return partition_manifest(routed, BANDS, "band", "results")
 
 

@@ -80,3 +80,10 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 
 def test_multiset_check_is_one_shuffle(spark, sf_small):
     assert exchanges(plan(job("fortieth_band_check")(spark, sf_small))) == 1
+
+
+def test_band_jobs_filter_before_the_shuffle(spark, sf_small, tmp_path):
+    text = plan(job("partition_decile")(spark, sf_small))
+    assert "GreaterThanOrEqual(percentile,-9)" in text and "LessThanOrEqual(percentile,99)" in text
+    text = plan(job("band_manifest")(spark, sf_small))
+    assert "GreaterThanOrEqual(percentile,-9)" in text
