@@ -108,10 +108,13 @@ def stream_contact_report_three_way(
     return _stream_report(spark, data_dir, out, ("email", "phone", "handle"), max_files_per_trigger)
 
 
-def _scores_stream(spark, data_dir, mfpt) -> DataFrame:
+def _scores_stream(spark, data_dir, mfpt, condition=None) -> DataFrame:
+    """Distinct results as a stream; ``condition`` filters before the de-duplication state."""
     rows = stream_table(spark, data_dir, "student_scores", mfpt).select(
         "score_id", "student_id", "percentile"
     )
+    if condition is not None:
+        rows = rows.where(condition)
     return rows.dropDuplicates(["score_id"])
 
 
@@ -160,11 +163,10 @@ def stream_band_manifest(
 ) -> DataFrame:
     """Per-band counts of distinct routed results, kept current as results arrive."""
     out = out_dir or job_output_dir(spark, "stream_band_manifest", data_dir)
-    results = _scores_stream(spark, data_dir, max_files_per_trigger)
     band = decile_index("percentile")
+    results = _scores_stream(spark, data_dir, max_files_per_trigger, band.between(0, BANDS - 1))
     counts = (
-        results.where(band.between(0, BANDS - 1))
-        .groupBy(band.cast("int").alias("band"))
+        results.groupBy(band.cast("int").alias("band"))
         .agg(F.count(F.lit(1)).alias("results"))
     )
     manifest = f"{out}/manifest"
