@@ -63,8 +63,8 @@ def cogroup(
     key: str = "key",
     value: str = "value",
     row_id: str | None = None,
-    hot_keys: Sequence | None = None,
-    salt_buckets: int = 32,
+    hot_keys: Sequence | Mapping | None = None,
+    salt_buckets: int | None = None,
     ordered: bool = True,
 ) -> DataFrame:
     """Co-group any number of keyed inputs.
@@ -75,6 +75,10 @@ def cogroup(
     repeats kept, ``[]`` when the side has none.  Null keys form one group.  With ``row_id``,
     rows of one side sharing a ``row_id`` count once.  ``ordered=False`` skips the sort
     when the consumer does not need it.
+
+    ``hot_keys`` lists keys to aggregate in salted slices, or maps them to their share of
+    the rows; ``salt_buckets`` defaults to about one shuffle partition of rows per slice
+    for the largest share (32 when no shares are given).
     """
     names = list(sides)
     distinct = row_id is not None
@@ -88,6 +92,13 @@ def cogroup(
         )
 
     hot = [k for k in (hot_keys or []) if k is not None]
+    if salt_buckets is None:
+        if isinstance(hot_keys, Mapping) and hot:
+            from keyfold.operators.sketches import salt_slices
+
+            salt_buckets = salt_slices(tagged.sparkSession, max(hot_keys[k] for k in hot))
+        else:
+            salt_buckets = 32
     if not hot or salt_buckets <= 1:
         return single_phase(tagged)
 

@@ -77,12 +77,23 @@ def hot_share(spark, input_bytes: int | None = None, floor: float = 0.005) -> fl
     return share
 
 
-def hot_keys(df: DataFrame, col: str, input_bytes: int | None = None) -> list:
-    """Keys of ``df[col]`` that would overload one reducer (see :func:`hot_share`).
+def hot_keys(df: DataFrame, col: str, input_bytes: int | None = None) -> dict:
+    """Keys of ``df[col]`` that would overload one reducer, with their estimated shares.
 
-    Skips the sketch pass entirely when the input is too small for any key to be hot.
+    See :func:`hot_share`.  The sketch pass is skipped entirely when the input is too small
+    for any key to be hot.  At most ``1/floor`` keys come back, so the result is safe to
+    collect and to use as a literal ``IN`` list.
     """
     share = hot_share(df.sparkSession, input_bytes)
     if share >= 1.0:
-        return []
-    return frequent_keys(df.select(col), col, share, max_items=int(1 / share) + 1)
+        return {}
+    rows = frequent_items(df.select(col), col, share, max_items=int(1 / share) + 1).collect()
+    return {r[0]: float(r[1]) for r in rows}
+
+
+def salt_slices(spark, share: float) -> int:
+    """Slices for a key holding ``share`` of the rows: about one shuffle partition each."""
+    import math
+
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return int(min(max(partitions, 2), max(2, math.ceil(share * partitions))))

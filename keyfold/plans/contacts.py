@@ -71,8 +71,8 @@ def capture_bytes(spark: SparkSession, data_dir: str, sources=("email", "phone")
     )
 
 
-def hot_names(frames: list[DataFrame], input_bytes: int | None = None) -> list:
-    """Names of ``frames`` that would overload one reducer (a short, bounded list).
+def hot_names(frames: list[DataFrame], input_bytes: int | None = None) -> dict:
+    """Names of ``frames`` that would overload one reducer, with their shares (bounded).
 
     See :func:`keyfold.operators.sketches.hot_keys`; with ``input_bytes`` the sketch pass
     is skipped when the input is too small for any name to be hot.
@@ -89,7 +89,7 @@ def render_report(grouped: DataFrame, sides: list[str]) -> DataFrame:
 
 
 def report_lines(
-    frames: dict[str, DataFrame], hot_keys: list | None = None
+    frames: dict[str, DataFrame], hot_keys: dict | list | None = None
 ) -> DataFrame:
     """The report over usable capture rows, copies under one capture id counted once.
 
