@@ -70,8 +70,10 @@ def emit_udtf(
 def index_udf(fn: Callable, vectorized: bool = False) -> Callable[..., Column]:
     """Wrap an output-index function as a UDF returning bigint.
 
-    With ``vectorized=False`` ``fn`` maps one row's values to an int (or None); with
-    ``vectorized=True`` it maps pandas Series to a Series and runs as a pandas UDF.
+    With ``vectorized=False`` ``fn`` maps one row's values to an int (or None) and sees
+    exact Python ints.  With ``vectorized=True`` it maps pandas Series to a Series and runs
+    as a pandas UDF; pandas holds a bigint column with nulls as float64, so use the
+    row-wise form when values may exceed 2**53.
     """
     _ship()
     if vectorized:
