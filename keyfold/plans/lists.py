@@ -29,10 +29,12 @@ FACTOR = 10
 
 
 def number_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``number_lists`` reduced to id and list."""
     return read_table(spark, data_dir, "number_lists").select("list_id", "xs")
 
 
 def word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word_lists`` reduced to id and list."""
     return read_table(spark, data_dir, "word_lists").select("list_id", "words")
 
 

@@ -26,6 +26,7 @@ DEFAULT_BOUND = 1_000_000_000
 
 
 def rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``number_rows`` reduced to the two columns the jobs use."""
     return read_table(spark, data_dir, "number_rows").select("row_id", "v")
 
 
@@ -35,14 +36,17 @@ def route_parity(df: DataFrame) -> Routed:
 
 
 def is_even_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row with a flag telling whether its value is even (null for a null value)."""
     return rows(spark, data_dir).select("row_id", "v", is_even("v").alias("is_even"))
 
 
 def parity_index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's signed remainder on division by two: the parity router's output index."""
     return rows(spark, data_dir).select("row_id", parity_index("v").alias("idx"))
 
 
 def even_or_zero_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's value when even, 0 when odd, null when null."""
     return rows(spark, data_dir).select("row_id", even_or_zero("v").alias("out"))
 
 
