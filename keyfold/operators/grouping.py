@@ -124,6 +124,50 @@ def cogroup(
     return cold.unionByName(hot_part)
 
 
+def cogroup_staged(
+    sides: Mapping[str, DataFrame],
+    stage: str,
+    key: str = "key",
+    value: str = "value",
+    row_id: str | None = None,
+    hot_keys: Sequence | None = None,
+    salt_buckets: int = 32,
+) -> DataFrame:
+    """:func:`cogroup` that reads its inputs once, staging phase one in a table at ``stage``.
+
+    Every row gets a salt (a slice number for hot keys, 0 otherwise) and one aggregation on
+    ``(key, salt)`` does all the grouping, behind a single exchange.  That result is written
+    to ``stage``; cold keys are final there, and only the slices of hot keys are merged
+    afterwards, from the stored table.  ``hot_keys`` may hold literal values or Column
+    expressions (for composite keys).  The result has the same columns as ``cogroup``.
+    """
+    from keyfold.operators.sinks import write_table
+
+    names = list(sides)
+    distinct = row_id is not None
+    tagged = _tagged(sides, key, value, row_id)
+    hot = [k for k in (hot_keys or []) if k is not None]
+    is_hot = F.col(_KEY).isin(hot) if hot else F.lit(False)
+    if distinct:
+        basis = F.col(_VAL)["id"]
+    else:
+        basis = F.xxhash64(F.col(_VAL), F.monotonically_increasing_id())
+    salt = F.when(is_hot, F.pmod(F.xxhash64(basis), F.lit(max(salt_buckets, 1)))).otherwise(F.lit(0))
+    partial = tagged.withColumn(_SALT, salt.cast("bigint")).groupBy(_KEY, _SALT).agg(
+        *[_collect(i, distinct).alias(n) for i, n in enumerate(names)]
+    )
+    stored = write_table(partial, stage)
+    stored_hot = F.col(_KEY).isin(hot) if hot else F.lit(False)
+    cold = stored.where(~stored_hot | F.col(_KEY).isNull()).select(_KEY, *names)
+    merged = stored.where(stored_hot).groupBy(_KEY).agg(
+        *[F.sort_array(F.flatten(F.collect_list(n))).alias(n) for n in names]
+    )
+    both = cold.unionByName(merged) if hot else cold
+    return both.select(
+        F.col(_KEY).alias(key), *[_finish(F.col(n), distinct).alias(n) for n in names]
+    )
+
+
 def group_values(
     df: DataFrame,
     key: str = "key",

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import format_fields, quoted_list
-from keyfold.operators.grouping import cogroup
+from keyfold.operators.grouping import cogroup, cogroup_staged
 from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_lines, write_table
-from keyfold.operators.sketches import approx_distinct, frequent_items, hot_keys
+from keyfold.operators.sketches import approx_distinct, frequent_items, hot_keys, salt_slices
 from keyfold.operators.udfs import cogroup_apply
 from keyfold.session import job_output_dir, path_exists, path_size_bytes
 from keyfold.sources.tables import read_table, table_path
@@ -105,38 +105,88 @@ def report_lines(
     return render_report(grouped, list(frames))
 
 
+def _group_key(source: str):
+    """Grouping key of a capture: its name when usable, else its own capture id.
+
+    Usable rows group by name (``kind`` 0); a row with a null name or value groups by
+    ``(source, row_id)`` (``kind`` 1), which de-duplicates it without ever forming one
+    large group of all unusable rows.  Both kinds share one aggregation.
+    """
+    ok = F.col("name").isNotNull() & F.col("value").isNotNull()
+    return F.when(ok, _name_key(F.col("name"))).otherwise(
+        F.struct(
+            F.lit(1).alias("kind"),
+            F.col("name").alias("name"),
+            F.lit(source).alias("source"),
+            F.col("row_id").alias("row_id"),
+        )
+    )
+
+
+def _name_key(name):
+    return F.struct(
+        F.lit(0).alias("kind"),
+        (name if not isinstance(name, str) else F.lit(name)).alias("name"),
+        F.lit(None).cast("string").alias("source"),
+        F.lit(None).cast("bigint").alias("row_id"),
+    )
+
+
 def _report_job(
-    spark: SparkSession, data_dir: str, out: str, sources: tuple[str, ...]
+    spark: SparkSession, data_dir: str, out: str, sources: tuple[str, ...], quarantine: bool
 ) -> DataFrame:
-    frames = {SIDE_COLUMNS[s]: captures(spark, data_dir, s) for s in sources}
+    """Report (and quarantine) from one scan of the inputs and one aggregation.
+
+    Phase one of the co-group is staged in ``stage/``; the report, its text lines and the
+    quarantine are all derived from it.
+    """
+    frames = {
+        SIDE_COLUMNS[s]: captures(spark, data_dir, s).withColumn("_group", _group_key(s))
+        for s in sources
+    }
     hot = hot_names([usable(f) for f in frames.values()], capture_bytes(spark, data_dir, sources))
-    report = write_table(report_lines(frames, hot), f"{out}/report")
+    grouped = cogroup_staged(
+        frames,
+        f"{out}/stage",
+        key="_group",
+        value="value",
+        row_id="row_id",
+        hot_keys=[_name_key(n) for n in hot],
+        salt_buckets=salt_slices(spark, max(hot.values())) if hot else 1,
+    )
+    sides = list(frames)
+    usable_groups = grouped.where(F.col("_group.kind") == 0).select(
+        F.col("_group.name").alias("name"), *sides
+    )
+    report = write_table(render_report(usable_groups, sides), f"{out}/report")
     write_lines(report, "line", f"{out}/lines")
+    if quarantine:
+        bad = grouped.where(F.col("_group.kind") == 1)
+        write_table(
+            bad.select(
+                F.col("_group.source").alias("source"),
+                F.col("_group.row_id").alias("row_id"),
+                F.col("_group.name").alias("name"),
+                F.coalesce(*[F.try_element_at(F.col(c), F.lit(1)) for c in sides]).alias("value"),
+                F.when(F.col("_group.name").isNull(), F.lit("null_name"))
+                .otherwise(F.lit("null_value"))
+                .alias("reason"),
+            ),
+            f"{out}/quarantine",
+        )
     return report
 
 
-def quarantine_rows(df: DataFrame) -> DataFrame:
-    """Distinct captures with a null name or value, with ``reason``."""
-    bad = df.where(F.col("name").isNull() | F.col("value").isNull())
-    return distinct_by(bad, ["source", "row_id"]).select(
-        "source",
-        "row_id",
-        "name",
-        "value",
-        F.when(F.col("name").isNull(), F.lit("null_name")).otherwise(F.lit("null_value")).alias("reason"),
-    )
-
-
 def contact_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-person contact report over e-mails and phones, written as text lines.
 
     Writes ``lines/`` (one text line per name), ``report/`` (name, line) and
-    ``quarantine/`` (captures with a null name or value) below the output folder, each
-    replacing earlier output.  Returns the stored ``(name, line)`` table.
+    ``quarantine/`` (distinct captures with a null name or value) below the output folder,
+    each replacing earlier output.  The inputs are scanned once: usable and unusable rows
+    share one aggregation.  Returns the stored ``(name, line)`` table.
     """
     out = out_dir or job_output_dir(spark, "contact_report", data_dir)
-    write_table(quarantine_rows(tagged_captures(spark, data_dir)), f"{out}/quarantine")
-    return _report_job(spark, data_dir, out, ("email", "phone"))
+    return _report_job(spark, data_dir, out, ("email", "phone"), quarantine=True)
 
 
 def contact_report_three_way(
@@ -144,7 +194,7 @@ def contact_report_three_way(
 ) -> DataFrame:
     """The contact report with chat handles as a third list, written as text lines."""
     out = out_dir or job_output_dir(spark, "contact_report_three_way", data_dir)
-    return _report_job(spark, data_dir, out, ("email", "phone", "handle"))
+    return _report_job(spark, data_dir, out, ("email", "phone", "handle"), quarantine=False)
 
 
 def ingest_contacts(spark: SparkSession, data_dir: str, out: str) -> DataFrame:

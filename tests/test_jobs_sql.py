@@ -54,3 +54,34 @@ def test_salted_hot_names_match_sql_on_real_tables(spark, sf_mid):
     _, got = spark_rows(cogroup(frames, key="name", value="value", hot_keys=hot, salt_buckets=5))
     _, expected = duck_rows(sf_mid, STATEMENTS["cogroup_contacts"])
     assert same_multiset(got, expected), diff(got, expected)
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_report_quarantine_matches_sql(spark, sf_mid, odd_dir, which, out_dir):
+    from keyfold.plans import contacts
+
+    data = sf_mid if which == "mid" else odd_dir
+    contacts.contact_report(spark, data, out_dir)
+    cols, got = spark_rows(spark.read.parquet(f"{out_dir}/quarantine"))
+    expected_cols, expected = duck_rows(data, STATEMENTS["contact_quarantine"])
+    assert cols == expected_cols
+    assert same_multiset(got, expected), diff(got, expected)
+
+
+def test_report_job_hot_path_matches_sql(spark, sf_mid, out_dir, monkeypatch):
+    from keyfold.operators import frequent_items
+    from keyfold.plans import contacts
+
+    def forced(frames, input_bytes=None):
+        names = frames[0].select("name")
+        for f in frames[1:]:
+            names = names.unionByName(f.select("name"))
+        return {r.item: r.share for r in frequent_items(names, "name", 0.005).collect()}
+
+    monkeypatch.setattr(contacts, "hot_names", forced)
+    _, got = spark_rows(contacts.contact_report(spark, sf_mid, out_dir))
+    _, expected = duck_rows(sf_mid, STATEMENTS["contact_report"])
+    assert same_multiset(got, expected), diff(got, expected)
+    _, got = spark_rows(spark.read.parquet(f"{out_dir}/quarantine"))
+    _, expected = duck_rows(sf_mid, STATEMENTS["contact_quarantine"])
+    assert same_multiset(got, expected), diff(got, expected)
