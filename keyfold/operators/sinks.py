@@ -117,6 +117,7 @@ def upsert_by_key(
     key: str,
     buckets: int | None = None,
     bucket_col: str = "bucket",
+    keys: DataFrame | None = None,
 ) -> None:
     """Insert or replace rows of a keyed table stored at ``path``.
 
@@ -128,7 +129,9 @@ def upsert_by_key(
     folder either old or new, and replaying the same update yields the same table.
     ``updates`` must hold one row per key.  A new table gets ``buckets`` folders (by
     default one per shuffle partition, so a folder is one task's share); an existing table
-    keeps the count it was created with.
+    keeps the count it was created with.  ``keys``, when given, must hold exactly the keys
+    of ``updates`` and be cheap to compute; ``updates`` is then evaluated only once and not
+    staged first.
     """
     buckets = store_buckets(spark, path, buckets)
     upd = updates.withColumn(bucket_col, bucket_of(key, buckets))
@@ -145,12 +148,17 @@ def upsert_by_key(
     stage = scratch_dir(spark, "upsert")
     merged_stage = scratch_dir(spark, "upsert-merged")
     try:
-        upd.write.mode("overwrite").parquet(stage)
-        staged = spark.read.schema(upd.schema).parquet(stage)
-        touched = staged.select(bucket_col).distinct()
+        if keys is None:
+            upd.write.mode("overwrite").parquet(stage)
+            staged = spark.read.schema(upd.schema).parquet(stage)
+            changed = staged.select(key)
+        else:
+            staged = upd
+            changed = keys.select(key).distinct()
+        touched = changed.select(bucket_of(key, buckets).alias(bucket_col)).distinct()
         current = spark.read.schema(upd.schema).parquet(path)
         current = current.join(F.broadcast(touched), bucket_col, "left_semi")
-        kept = current.join(staged.select(key), key, "left_anti")
+        kept = current.join(changed, key, "left_anti")
         merged = kept.unionByName(staged).repartition(buckets, bucket_col)
         merged.write.mode("overwrite").partitionBy(bucket_col).parquet(merged_stage)
         (
@@ -162,7 +170,8 @@ def upsert_by_key(
         )
     finally:
         remove_scratch(spark, merged_stage)
-        remove_scratch(spark, stage)
+        if path_exists(spark, stage):
+            remove_scratch(spark, stage)
 
 
 def deliver_lines(

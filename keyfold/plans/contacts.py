@@ -431,7 +431,10 @@ def apply_contact_batch(
         SIDE_COLUMNS[s]: combined.where(F.col("source") == s) for s in ("email", "phone")
     }
     hot = hot_names([rows], input_bytes)
-    upsert_by_key(spark, report_path, report_lines(frames, hot), "name", buckets)
+    touched_names = rows.select("name")
+    upsert_by_key(
+        spark, report_path, report_lines(frames, hot), "name", buckets, keys=touched_names
+    )
     write_batch(rows, captures_path, batch_id, partition_by=["bucket"])
 
 

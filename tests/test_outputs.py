@@ -99,3 +99,19 @@ def test_upsert_replaces_keys_and_replay_is_stable(spark, tmp_path):
     assert got["k1"] == got["k39"] == got["k99"] == "new" and got["k2"] == "old"
     with pytest.raises(ValueError):
         upsert_by_key(spark, path, update, "name", buckets=8)
+
+
+def test_upsert_with_known_keys_matches_staged_upsert(spark, tmp_path):
+    from keyfold.operators import upsert_by_key
+
+    base = spark.createDataFrame([(f"k{i}", "old") for i in range(30)], "name string, line string")
+    update = spark.createDataFrame([("k3", "new"), ("k77", "new")], "name string, line string")
+    results = []
+    for with_keys in (False, True):
+        path = str(tmp_path / f"store{with_keys}")
+        upsert_by_key(spark, path, base, "name", buckets=3)
+        keys = update.select("name") if with_keys else None
+        upsert_by_key(spark, path, update, "name", buckets=3, keys=keys)
+        results.append(sorted(tuple(r) for r in spark.read.parquet(path).select("name", "line").collect()))
+    assert results[0] == results[1]
+    assert ("k3", "new") in results[1] and ("k3", "old") not in results[1] and len(results[1]) == 31
