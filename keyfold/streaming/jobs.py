@@ -80,7 +80,13 @@ def _stream_report(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         line = format_fields(F.col("name"), *[quoted_list(values(c)) for c in sides])
-        upsert_by_key(spark, report_path, batch.select("name", line.alias("line")), "name", buckets)
+        lines = batch.select("name", line.alias("line")).persist()
+        try:
+            upsert_by_key(
+                spark, report_path, lines, "name", buckets, keys=lines.select("name")
+            )
+        finally:
+            lines.unpersist()
 
     run(state.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/_checkpoint")
     return read_stored(spark, report_path).select("name", "line")
