@@ -124,8 +124,8 @@ def upsert_by_key(
     The table is laid out in ``buckets`` folders by a hash of ``key``, one file per folder.
     Only the folders that hold an updated key are read and rewritten: each keeps its rows
     for untouched keys, and its rows for updated keys are replaced by ``updates``.  The
-    updates are materialized once, the new folders are written to a scratch location and
-    then swapped in by dynamic partition overwrite, so a stop at any point leaves each
+    new folders are written to a scratch location and then swapped in by dynamic
+    partition overwrite, so a stop at any point leaves each
     folder either old or new, and replaying the same update yields the same table.
     ``updates`` must hold one row per key.  A new table gets ``buckets`` folders (by
     default one per shuffle partition, so a folder is one task's share); an existing table
@@ -136,6 +136,9 @@ def upsert_by_key(
     buckets = store_buckets(spark, path, buckets)
     upd = updates.withColumn(bucket_col, bucket_of(key, buckets))
     if not path_exists(spark, path):
+        # The count is recorded first: a stop before the data lands leaves an empty table
+        # that the next run fills, and the dynamic overwrite below keeps the record.
+        write_text_file(spark, f"{path}/{_BUCKETS_MARKER}", str(buckets))
         (
             upd.repartition(buckets, bucket_col)
             .write.mode("overwrite")
@@ -143,7 +146,6 @@ def upsert_by_key(
             .partitionBy(bucket_col)
             .parquet(path)
         )
-        write_text_file(spark, f"{path}/{_BUCKETS_MARKER}", str(buckets))
         return
     stage = scratch_dir(spark, "upsert")
     merged_stage = scratch_dir(spark, "upsert-merged")

@@ -115,3 +115,14 @@ def test_upsert_with_known_keys_matches_staged_upsert(spark, tmp_path):
         results.append(sorted(tuple(r) for r in spark.read.parquet(path).select("name", "line").collect()))
     assert results[0] == results[1]
     assert ("k3", "new") in results[1] and ("k3", "old") not in results[1] and len(results[1]) == 31
+
+
+def test_upsert_recovers_from_a_store_with_only_its_bucket_record(spark, tmp_path):
+    from keyfold.operators import upsert_by_key
+    from keyfold.session import write_text_file
+
+    path = str(tmp_path / "store")
+    write_text_file(spark, f"{path}/_bucket_count", "3")
+    rows = spark.createDataFrame([("a", "1"), ("b", "2")], "name string, line string")
+    upsert_by_key(spark, path, rows, "name", buckets=3)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("name", "line").collect()) == [("a", "1"), ("b", "2")]
