@@ -106,3 +106,14 @@ def test_sums(spark, tiny, tmp_path):
     for bound, expected in [(4, 4), (6, 6), (100, 6), (0, 6), (-1, 6)]:
         assert numbers.bounded_sum(spark, tiny, bound).first().capped == expected
         assert numbers.udaf_bounded_sum(spark, tiny, bound=bound).first().capped == expected
+
+
+def test_hot_key_ranking_breaks_ties_by_bytes(spark, tmp_path):
+    # Made-up names for the test: three tie at two rows, ordered by UTF-8 bytes.
+    root = str(tmp_path / "ties")
+    emails = [(i, n, f"{i}@x.test", T0) for i, n in enumerate(["b", "B", "é", "b", "B", "é", "a"])]
+    phones = [(100, "a", "1", T0), (101, None, "2", T0)]
+    spark.createDataFrame(emails, SCHEMAS["contact_emails"]).write.parquet(table_path(root, "contact_emails"))
+    spark.createDataFrame(phones, SCHEMAS["contact_phones"]).write.parquet(table_path(root, "contact_phones"))
+    got = [(r.rank, r.name, r.n_emails, r.n_phones, r.n_total) for r in contacts.contact_hot_keys(spark, root).orderBy("rank").collect()]
+    assert got == [(1, "B", 2, 0, 2), (2, "a", 1, 1, 2), (3, "b", 2, 0, 2), (4, "é", 2, 0, 2)]

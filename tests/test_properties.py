@@ -63,3 +63,26 @@ def test_cogroup_keeps_every_value_and_never_pairs(spark, left, right):
         assert got == Counter((k, v) for k, v in data if v is not None)
         for r in rows:
             assert r[side] == sorted(r[side], key=lambda s: s.encode("utf-8"))
+
+
+PAIR = st.tuples(st.integers(0, 5), st.one_of(st.none(), st.integers(38, 52)))
+
+
+@SETTINGS
+@given(st.lists(PAIR, max_size=30), st.lists(PAIR, max_size=30))
+def test_multiset_diff_equals_counter_arithmetic(spark, actual, expected):
+    from keyfold.operators import multiset_diff
+
+    a = spark.createDataFrame(actual, "id bigint, p bigint")
+    e = spark.createDataFrame(expected, "id bigint, p bigint")
+    got = Counter()
+    for r in multiset_diff(a, e, ["id", "p"]).collect():
+        assert r.copies >= 1
+        got[(r.status, r.id, r.p)] += r.copies
+    ca, ce = Counter(actual), Counter(expected)
+    want = Counter()
+    for pair, n in (ca - ce).items():
+        want[("unexpected",) + pair] = n
+    for pair, n in (ce - ca).items():
+        want[("missing",) + pair] = n
+    assert got == want
