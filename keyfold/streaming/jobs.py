@@ -1,7 +1,8 @@
 """Streaming jobs: contact report, band routing and manifest, sums, odd rows, list scaling.
 
-Each job takes ``(spark, data_dir, out_dir=None, max_files_per_trigger=None)``, runs its
-query until all available input is processed, and returns the stored result.  State that
+Each job takes ``(spark, data_dir, out_dir=None, max_files_per_trigger=None, trigger=None,
+until_idle=True)``, runs its query (by default until all available input is processed; see
+:func:`run` for continuous triggers), and returns the stored result.  State that
 must span batches (seen ids, per-name values, per-band counts, running totals) lives in
 Spark's state store; with the RocksDB provider it is spread over executors and disk.
 """
@@ -28,10 +29,33 @@ from keyfold.sources.tables import stream_table
 BANDS = 10
 
 
-def run(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a query over everything available now, then stop; failures are raised."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger: dict | None = None,
+    until_idle: bool = True,
+) -> None:
+    """Run a streaming query with its checkpoint; failures are raised.
+
+    Without ``trigger`` the query processes everything available now and stops.  With a
+    trigger (keyword arguments of ``DataStreamWriter.trigger``, e.g.
+    ``{"processingTime": "1 minute"}``) it runs continuously: until the input available at
+    start has been processed when ``until_idle``, otherwise until it is stopped.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    else:
+        query = writer.trigger(**trigger).start()
+        try:
+            if until_idle:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
+        finally:
+            if query.isActive:
+                query.stop()
     if query.exception() is not None:
         raise query.exception()
 
@@ -53,6 +77,8 @@ def _stream_report(
     out: str,
     sources: tuple[str, ...],
     max_files_per_trigger: int | None,
+    trigger: dict | None = None,
+    until_idle: bool = True,
 ) -> DataFrame:
     """Run the report of ``sources`` as a stream into ``out`` and return the stored lines.
 
@@ -88,7 +114,12 @@ def _stream_report(
         finally:
             lines.unpersist()
 
-    run(state.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/_checkpoint")
+    run(
+        state.writeStream.outputMode("update").foreachBatch(upsert),
+        f"{out}/_checkpoint",
+        trigger,
+        until_idle,
+    )
     return read_stored(spark, report_path).select("name", "line")
 
 
@@ -97,10 +128,14 @@ def stream_contact_report(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    until_idle: bool = True,
 ) -> DataFrame:
     """The contact report kept current as e-mail and phone captures arrive."""
     out = out_dir or job_output_dir(spark, "stream_contact_report", data_dir)
-    return _stream_report(spark, data_dir, out, ("email", "phone"), max_files_per_trigger)
+    return _stream_report(
+        spark, data_dir, out, ("email", "phone"), max_files_per_trigger, trigger, until_idle
+    )
 
 
 def stream_contact_report_three_way(
@@ -108,10 +143,15 @@ def stream_contact_report_three_way(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    until_idle: bool = True,
 ) -> DataFrame:
     """The three-source report (e-mails, phones, chat handles) kept current as captures arrive."""
     out = out_dir or job_output_dir(spark, "stream_contact_report_three_way", data_dir)
-    return _stream_report(spark, data_dir, out, ("email", "phone", "handle"), max_files_per_trigger)
+    return _stream_report(
+        spark, data_dir, out, ("email", "phone", "handle"), max_files_per_trigger, trigger,
+        until_idle,
+    )
 
 
 def _scores_stream(spark, data_dir, mfpt, condition=None) -> DataFrame:
@@ -129,6 +169,8 @@ def stream_band_routing(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    until_idle: bool = True,
 ) -> DataFrame:
     """Band lines appended per band as results arrive; unroutable results quarantined.
 
@@ -152,7 +194,7 @@ def stream_band_routing(
         finally:
             batch.unpersist()
 
-    run(results.writeStream.foreachBatch(route_batch), f"{out}/_checkpoint")
+    run(results.writeStream.foreachBatch(route_batch), f"{out}/_checkpoint", trigger, until_idle)
     table = f"{out}/table"
     if not path_exists(spark, table):
         return spark.createDataFrame([], "score_id bigint, band bigint, line string")
@@ -166,6 +208,8 @@ def stream_band_manifest(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    until_idle: bool = True,
 ) -> DataFrame:
     """Per-band counts of distinct routed results, kept current as results arrive."""
     out = out_dir or job_output_dir(spark, "stream_band_manifest", data_dir)
@@ -180,7 +224,12 @@ def stream_band_manifest(
     def store(batch: DataFrame, batch_id: int) -> None:
         write_table(_manifest_from_counts(spark, batch), manifest)
 
-    run(counts.writeStream.outputMode("complete").foreachBatch(store), f"{out}/_checkpoint")
+    run(
+        counts.writeStream.outputMode("complete").foreachBatch(store),
+        f"{out}/_checkpoint",
+        trigger,
+        until_idle,
+    )
     if not path_exists(spark, manifest):
         return _manifest_from_counts(spark, spark.createDataFrame([], "band int, results bigint"))
     return read_stored(spark, manifest)
@@ -198,6 +247,8 @@ def stream_global_sum(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    until_idle: bool = True,
 ) -> DataFrame:
     """The exact running total of ``v``; the stored row is the total after all batches."""
     out = out_dir or job_output_dir(spark, "stream_global_sum", data_dir)
@@ -208,7 +259,12 @@ def stream_global_sum(
     def store(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.select(to_bigint_checked(F.col("t")).alias("total")), total)
 
-    run(running.writeStream.outputMode("complete").foreachBatch(store), f"{out}/_checkpoint")
+    run(
+        running.writeStream.outputMode("complete").foreachBatch(store),
+        f"{out}/_checkpoint",
+        trigger,
+        until_idle,
+    )
     if not path_exists(spark, total):
         return spark.createDataFrame([(None,)], "total bigint")
     return read_stored(spark, total)
@@ -219,6 +275,8 @@ def stream_odd_rows(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    until_idle: bool = True,
 ) -> DataFrame:
     """Positive odd values appended as text lines as rows arrive; unroutable rows quarantined."""
     out = out_dir or job_output_dir(spark, "stream_odd_rows", data_dir)
@@ -237,7 +295,7 @@ def stream_odd_rows(
         finally:
             batch.unpersist()
 
-    run(rows.writeStream.foreachBatch(route_batch), f"{out}/_checkpoint")
+    run(rows.writeStream.foreachBatch(route_batch), f"{out}/_checkpoint", trigger, until_idle)
     table = f"{out}/table"
     if not path_exists(spark, table):
         return spark.createDataFrame([], "row_id bigint, line string")
@@ -249,13 +307,20 @@ def stream_scale_evens(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    until_idle: bool = True,
 ) -> DataFrame:
     """Lists with even members scaled by ten, appended through the exactly-once file sink."""
     out = out_dir or job_output_dir(spark, "stream_scale_evens", data_dir)
     lists = stream_table(spark, data_dir, "number_lists", max_files_per_trigger)
     scaled = lists.select("list_id", "xs", scale_evens_expr("xs").alias("scaled"))
     table = f"{out}/table"
-    run(scaled.writeStream.format("parquet").option("path", table), f"{out}/_checkpoint")
+    run(
+        scaled.writeStream.format("parquet").option("path", table),
+        f"{out}/_checkpoint",
+        trigger,
+        until_idle,
+    )
     return spark.read.parquet(table).select("list_id", "xs", "scaled")
 
 

@@ -84,3 +84,12 @@ def test_stream_restart_on_odd_tables(spark, odd_dir, tmp_path, name):
     final = fn(spark, data, out_dir=out, max_files_per_trigger=1)
     kwargs = {"out_dir": str(tmp_path / "batch_out")} if "out_dir" in batch_job.__code__.co_varnames else {}
     assert rows_of(final) == rows_of(batch_job(spark, odd_dir, **kwargs))
+
+
+@pytest.mark.parametrize("name", ["stream_contact_report", "stream_global_sum", "stream_band_manifest"])
+def test_processing_time_trigger_until_idle(spark, sf_small, tmp_path, name):
+    tables, batch_job = CASES[name]
+    fn = getattr(streaming, name)
+    got = fn(spark, sf_small, out_dir=str(tmp_path / "s"), trigger={"processingTime": "1 second"})
+    kwargs = {"out_dir": str(tmp_path / "b")} if "out_dir" in batch_job.__code__.co_varnames else {}
+    assert rows_of(got) == rows_of(batch_job(spark, sf_small, **kwargs))
