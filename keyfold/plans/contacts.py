@@ -378,6 +378,12 @@ def udf_contact_report(spark: SparkSession, data_dir: str, fn=sorted_contact_lin
 # Captures before this instant form the first batch of the incremental report.
 INCREMENT_SPLIT = datetime.datetime(2026, 4, 1, tzinfo=datetime.timezone.utc)
 
+# Layouts of the stored report and of the stored captures of the incremental report.
+REPORT_STORE_SCHEMA = "name string, line string, bucket int"
+CAPTURE_STORE_SCHEMA = (
+    "source string, row_id bigint, name string, value string, bucket int, batch_id int"
+)
+
 # Input bytes per bucket of a stored report; a bucket is rewritten by one task.
 BYTES_PER_BUCKET = 512 * 1024 * 1024
 
@@ -418,7 +424,7 @@ def apply_contact_batch(
     if path_exists(spark, captures_path):
         touched_buckets = rows.select("bucket").distinct()
         earlier = (
-            read_stored(spark, captures_path)
+            read_stored(spark, captures_path, CAPTURE_STORE_SCHEMA)
             .where(F.col("batch_id") != batch_id)
             .join(F.broadcast(touched_buckets), "bucket", "left_semi")
             .join(rows.select("name").distinct(), "name", "left_semi")
@@ -457,7 +463,7 @@ def contact_report_incremental(
     size = capture_bytes(spark, data_dir)
     apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), 1, buckets, size)
     apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), 2, buckets, size)
-    return read_stored(spark, f"{out}/report").select("name", "line")
+    return read_stored(spark, report_path, REPORT_STORE_SCHEMA).select("name", "line")
 
 
 # The jobs of this module, in the order they are documented.

@@ -21,7 +21,12 @@ from keyfold.functions.text import band_line, format_fields, quoted_list, value_
 from keyfold.operators.combine import to_bigint_checked
 from keyfold.operators.routing import route
 from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_batch, write_table
-from keyfold.plans.contacts import CONTACT_SOURCES, SIDE_COLUMNS, report_buckets
+from keyfold.plans.contacts import (
+    CONTACT_SOURCES,
+    REPORT_STORE_SCHEMA,
+    SIDE_COLUMNS,
+    report_buckets,
+)
 from keyfold.session import job_output_dir, path_exists
 from keyfold.sources.tables import stream_table
 
@@ -120,7 +125,7 @@ def _stream_report(
         trigger,
         until_idle,
     )
-    return read_stored(spark, report_path).select("name", "line")
+    return read_stored(spark, report_path, REPORT_STORE_SCHEMA).select("name", "line")
 
 
 def stream_contact_report(
@@ -198,9 +203,8 @@ def stream_band_routing(
     table = f"{out}/table"
     if not path_exists(spark, table):
         return spark.createDataFrame([], "score_id bigint, band bigint, line string")
-    return read_stored(spark, table).select(
-        "score_id", F.col("band").cast("bigint").alias("band"), "line"
-    )
+    stored = read_stored(spark, table, "score_id bigint, line string, band bigint, batch_id int")
+    return stored.select("score_id", "band", "line")
 
 
 def stream_band_manifest(
@@ -232,7 +236,7 @@ def stream_band_manifest(
     )
     if not path_exists(spark, manifest):
         return _manifest_from_counts(spark, spark.createDataFrame([], "band int, results bigint"))
-    return read_stored(spark, manifest)
+    return read_stored(spark, manifest, "band int, results bigint")
 
 
 def _manifest_from_counts(spark: SparkSession, counts: DataFrame) -> DataFrame:
@@ -267,7 +271,7 @@ def stream_global_sum(
     )
     if not path_exists(spark, total):
         return spark.createDataFrame([(None,)], "total bigint")
-    return read_stored(spark, total)
+    return read_stored(spark, total, "total bigint")
 
 
 def stream_odd_rows(
@@ -299,7 +303,7 @@ def stream_odd_rows(
     table = f"{out}/table"
     if not path_exists(spark, table):
         return spark.createDataFrame([], "row_id bigint, line string")
-    return read_stored(spark, table).select("row_id", "line")
+    return read_stored(spark, table, "row_id bigint, line string, batch_id int").select("row_id", "line")
 
 
 def stream_scale_evens(
