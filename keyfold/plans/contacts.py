@@ -25,7 +25,13 @@ from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_lines, write_table
 from keyfold.operators.sketches import approx_distinct, frequent_items, hot_keys, salt_slices
 from keyfold.operators.udfs import cogroup_apply
-from keyfold.session import job_output_dir, path_exists, path_size_bytes
+from keyfold.session import (
+    job_output_dir,
+    path_exists,
+    path_size_bytes,
+    remove_scratch,
+    scratch_dir,
+)
 from keyfold.sources.tables import read_table, table_path
 
 # Capture sources: source tag -> (table, capture id column, value column).
@@ -137,43 +143,47 @@ def _report_job(
 ) -> DataFrame:
     """Report (and quarantine) from one scan of the inputs and one aggregation.
 
-    Phase one of the co-group is staged in ``stage/``; the report, its text lines and the
-    quarantine are all derived from it.
+    Phase one of the co-group is staged in a scratch folder of this run; the report, its
+    text lines and the quarantine are all derived from it before it is removed.
     """
     frames = {
         SIDE_COLUMNS[s]: captures(spark, data_dir, s).withColumn("_group", _group_key(s))
         for s in sources
     }
     hot = hot_names([usable(f) for f in frames.values()], capture_bytes(spark, data_dir, sources))
-    grouped = cogroup_staged(
-        frames,
-        f"{out}/stage",
-        key="_group",
-        value="value",
-        row_id="row_id",
-        hot_keys=[_name_key(n) for n in hot],
-        salt_buckets=salt_slices(spark, max(hot.values())) if hot else 1,
-    )
-    sides = list(frames)
-    usable_groups = grouped.where(F.col("_group.kind") == 0).select(
-        F.col("_group.name").alias("name"), *sides
-    )
-    report = write_table(render_report(usable_groups, sides), f"{out}/report")
-    write_lines(report, "line", f"{out}/lines")
-    if quarantine:
-        bad = grouped.where(F.col("_group.kind") == 1)
-        write_table(
-            bad.select(
-                F.col("_group.source").alias("source"),
-                F.col("_group.row_id").alias("row_id"),
-                F.col("_group.name").alias("name"),
-                F.coalesce(*[F.try_element_at(F.col(c), F.lit(1)) for c in sides]).alias("value"),
-                F.when(F.col("_group.name").isNull(), F.lit("null_name"))
-                .otherwise(F.lit("null_value"))
-                .alias("reason"),
-            ),
-            f"{out}/quarantine",
+    stage = scratch_dir(spark, "report-stage")
+    try:
+        grouped = cogroup_staged(
+            frames,
+            stage,
+            key="_group",
+            value="value",
+            row_id="row_id",
+            hot_keys=[_name_key(n) for n in hot],
+            salt_buckets=salt_slices(spark, max(hot.values())) if hot else 1,
+        )
+        sides = list(frames)
+        usable_groups = grouped.where(F.col("_group.kind") == 0).select(
+            F.col("_group.name").alias("name"), *sides
         )
+        report = write_table(render_report(usable_groups, sides), f"{out}/report")
+        write_lines(report, "line", f"{out}/lines")
+        if quarantine:
+            bad = grouped.where(F.col("_group.kind") == 1)
+            write_table(
+                bad.select(
+                    F.col("_group.source").alias("source"),
+                    F.col("_group.row_id").alias("row_id"),
+                    F.col("_group.name").alias("name"),
+                    F.coalesce(*[F.try_element_at(F.col(c), F.lit(1)) for c in sides]).alias("value"),
+                    F.when(F.col("_group.name").isNull(), F.lit("null_name"))
+                    .otherwise(F.lit("null_value"))
+                    .alias("reason"),
+                ),
+                f"{out}/quarantine",
+            )
+    finally:
+        remove_scratch(spark, stage)
     return report
 
 
