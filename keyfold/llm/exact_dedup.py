@@ -9,6 +9,8 @@ when their texts are equal.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,7 +28,8 @@ def _named(rows: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
     only picks the bucket in which keys are sorted; the name is bucket and rank in it.
     """
     parts = shuffle_partitions(rows.sparkSession)
-    gathered = rows.groupBy(*keys, F.pmod(F.xxhash64(*carry), F.lit(4 * parts)).alias("slice")).agg(
+    slices = 4 * math.isqrt(parts)  # few rows for a frequent key, and no long list in any of them
+    gathered = rows.groupBy(*keys, F.pmod(F.xxhash64(*carry), F.lit(slices)).alias("slice")).agg(
         F.collect_list(F.struct(*carry)).alias("places")
     )
     bucketed = gathered.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(8 * parts)))

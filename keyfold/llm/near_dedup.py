@@ -26,7 +26,7 @@ from keyfold.llm.shingles import mixed, shingle_sets
 #: Orders, hash values in each, and how many of these neighbours share at least.
 TREES, DEPTH, LEAST_DEPTH = 12, 6, 2
 #: How many rows to look ahead in an order, in the first and in the second round.
-NEAR, FAR = 4, 64
+NEAR, FAR = 4, 24
 
 _FACTORS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 _CHUNK = 1 << 14
@@ -119,7 +119,7 @@ def _neighbours(least: float, apart: bool) -> Callable:
 
 def _candidates(classes: DataFrame, percent: int, apart: bool) -> DataFrame:
     share = percent / 100
-    least = share - 4.5 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
+    least = share - 3.5 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
     parts = 2 * shuffle_partitions(classes.sparkSession)
     order = ["tree", "prefix", "id"]
     ordered = _forest(classes).repartitionByRange(parts, *order).sortWithinPartitions(*order)
