@@ -122,8 +122,11 @@ def _anchored(length: int):
     return look
 
 
-def _suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All suffixes in order; ``ends`` holds the end of each position's string, where a suffix stops."""
+def suffix_order(text: np.ndarray, ends: np.ndarray, length: int | None = None) -> np.ndarray:
+    """All suffixes in order; ``ends`` holds the end of each position's string, where a suffix stops.
+
+    With ``length``, only so many first bytes need to be in order.
+    """
     size = len(text)
     places = np.arange(size)
     key = np.zeros(size, np.int64)
@@ -131,7 +134,7 @@ def _suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     for k in range(7):
         key = key << 9 | np.where(places + k < ends, padded[k : k + size] + 1, 0)
     width = 7
-    longest = int((ends - places).max())
+    longest = int((ends - places).max()) if length is None else length
     while True:
         order = np.argsort(key)
         ranked = key[order]
@@ -154,7 +157,7 @@ def common_prefix_groups(strings: list[bytes], length: int) -> tuple[np.ndarray,
     text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8)
     ends = np.repeat(np.cumsum(lengths) - 1, lengths)
     separator = np.arange(len(text)) == ends
-    order = _suffix_order(text, ends)
+    order = suffix_order(text, ends)
     transform = np.where(separator, 0, text.astype(np.uint16) + 1)[order - 1]  # the byte before each suffix
 
     # Row i of the sorted suffixes is row follow[i] extended backward by one byte.
