@@ -28,7 +28,8 @@ from keyfold.llm.repeats import suffix_order
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 _PORTION_BYTES = 1 << 18
-_CACHED_UNITS = 600_000
+_CACHED_UNITS = 400_000
+_TEXTS = 2000
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,8 @@ class PieceCoder:
         newline = "" if any("\n" in piece for piece in self.ids) else "\n"
         self.units = re.compile(rf"{SPACE}+[^{SPACE}{newline}]*|[^{SPACE}{newline}]+" + (r"|\n" if newline else "")).findall
         self.known: dict[str, bytes] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(len(vocabulary.pieces))]
 
     def merged(self, text: str) -> list[str]:
         """Merge a short text pair by pair, best score first, leftmost among equals."""
@@ -81,12 +83,11 @@ class PieceCoder:
 
     def stays(self, before: int, piece: int) -> bool:
         """Whether two neighbouring pieces (-1: the start of a unit) are what merging makes of them."""
-        key = before, piece
-        if key not in self.apart:
-            pieces = self.vocabulary.pieces
-            wanted = [pieces[i] for i in key if i >= 0]
-            self.apart[key] = self.merged("".join(wanted)) == wanted
-        return self.apart[key]
+        pieces = self.vocabulary.pieces
+        if len(pieces) in (before, piece):
+            return True  # a character outside the vocabulary never merges
+        wanted = [pieces[i] for i in (before, piece) if i >= 0]
+        return self.merged("".join(wanted)) == wanted
 
     def learn(self, units: list[str]) -> None:
         """Encode distinct units, in portions of joined text."""
@@ -114,54 +115,57 @@ class PieceCoder:
         places = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         start = order[places]
         end, piece = start + np.repeat(self.lengths, counts), np.repeat(self.searched_ids, counts)
+
+        # Characters outside the vocabulary are edges too, with the next free id.
+        first = np.flatnonzero(((data & 0xC0) != 0x80) & (np.arange(len(data)) != np.repeat(np.cumsum(lengths) - 1, lengths)))
+        after = first + np.where(data[first] < 0xC0, 1, np.where(data[first] < 0xE0, 2, np.where(data[first] < 0xF0, 3, 4)))
+        unknown = ~np.isin(first * 8 + after - first, (start * 8 + end - start)[end - start <= 4])
+        start, end = np.concatenate((start, first[unknown])), np.concatenate((end, after[unknown]))
+        piece = np.concatenate((piece, np.full(unknown.sum(), len(self.vocabulary.pieces))))
         by = np.argsort(end * len(padded) + start)
         return start[by], end[by], piece[by]
 
     def _match(self, texts: list[bytes]) -> None:
-        starts, ends, pieces = (x.tolist() for x in self._edges(texts))
-        edge, edges, offset, stays, apart = 0, len(ends), 0, self.stays, self.apart
-        first_byte = self.vocabulary.first_byte
-        for text in texts:
-            stop = offset + len(text)
-            last: dict[int, tuple[int, int]] = {offset: (-1, -1)}  # end: (its piece, where that starts)
-            at = offset
-            while at < stop:
-                at += 1
-                while edge < edges and ends[edge] < at:
-                    edge += 1
-                single = False
-                while edge < edges and ends[edge] == at:
-                    start, piece = starts[edge], pieces[edge]
-                    edge += 1
-                    before = last.get(start)
-                    if before is None or at in last:
-                        continue
-                    known = apart.get((before[0], piece))
-                    if stays(before[0], piece) if known is None else known:
-                        last[at] = piece, start
-                if at not in last and (at == stop or text[at - offset] & 0xC0 != 0x80):
-                    start = at - 1
-                    while text[start - offset] & 0xC0 == 0x80 and start > offset:
-                        start -= 1
-                    single = text[start - offset : at - offset].decode("utf-8", "surrogatepass") not in self.ids
-                    if single and start in last:
-                        last[at] = -1, start  # a character outside the vocabulary: its bytes
-            ids, at = [], stop
+        free, apart, first_byte = len(self.vocabulary.pieces), self.apart, self.vocabulary.first_byte
+        offsets = np.cumsum([0, *(len(t) + 1 for t in texts)]).tolist()
+        last: list[int | None] = [None] * (offsets[-1] + 1)  # the piece that ends here, if any can
+        origin = [0] * (offsets[-1] + 1)
+        for offset in offsets:
+            last[offset] = -1
+        for start, end, piece in zip(*(x.tolist() for x in self._edges(texts)), strict=True):
+            before = last[start]
+            if before is None or last[end] is not None:
+                continue
+            key = before * (free + 1) + piece
+            stays = apart.get(key)
+            if stays is None:
+                stays = apart[key] = self.stays(before, piece)
+            if stays:
+                last[end], origin[end] = piece, start
+        packed = self.packed
+        for text, offset in zip(texts, offsets, strict=False):
+            ids, at = [], offset + len(text)
             while at > offset:
-                piece, start = last[at]
-                ids += [piece] if piece >= 0 else [first_byte + b for b in reversed(text[start - offset : at - offset])]
+                piece, start = last[at], origin[at]
+                if piece == free:
+                    ids += [packed[first_byte + b] for b in reversed(text[start - offset : at - offset])]
+                else:
+                    ids.append(packed[piece])
                 at = start
-            self.known[text.decode("utf-8", "surrogatepass")] = np.array(ids[::-1], "<i4").tobytes()
-            offset = stop + 1
+            self.known[text.decode("utf-8", "surrogatepass")] = b"".join(reversed(ids))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [self.units(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if len(self.known) > _CACHED_UNITS:
-            self.known.clear()
-            self.apart.clear()
-        self.learn(list({unit for units in split for unit in units if unit not in self.known}))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<i4") for units in split]
+        result = []
+        for at in range(0, len(texts), _TEXTS):
+            split = [self.units(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts[at : at + _TEXTS]]
+            if len(self.known) > _CACHED_UNITS:
+                self.known.clear()
+            if len(self.apart) > 2 * _CACHED_UNITS:
+                self.apart.clear()
+            self.learn(list({unit for units in split for unit in units if unit not in self.known}))
+            result += [np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<i4") for units in split]
+        return result
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; the white space put before every text is taken off again."""

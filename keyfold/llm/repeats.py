@@ -27,6 +27,7 @@ from keyfold.llm.shingles import mixed
 
 LENGTH = 100
 ANCHOR_BYTES = 24
+NO_ID = -(2**63)
 
 _SEGMENT = 1 << 18  # windows looked at together
 _LIMIT = 1 << 20
@@ -227,13 +228,19 @@ def _portions(rows: pd.DataFrame) -> np.ndarray:
     return sizes[np.flatnonzero(first)][np.cumsum(first) - 1] if len(rows) else sizes
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Ids and texts without nulls, so that all joins deal them out alike and Spark does it once."""
+    return docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
+    )
+
+
 def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, repeats``: where repeated windows start, as ``start * 65536 + number of windows``."""
     python_ready(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(
-        F.col("doc_id").isNotNull() & (F.octet_length("text") >= length)
-    )
-    found = texts.mapInPandas(
+    texts = _keyed(docs)
+    long_enough = (F.col("doc_id") != NO_ID) & (F.octet_length("text") >= length)
+    found = texts.filter(long_enough).mapInPandas(
         _anchored(length), "doc_id long, at long, anchor long, content long, settled boolean"
     )
     by_anchor = Window.partitionBy("anchor")
@@ -288,10 +295,6 @@ def _kept(data: bytes, repeats: np.ndarray | None, length: int) -> tuple[bytes,
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), runs
 
 
-def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
-    return docs.join(repeated_stretches(docs, length), "doc_id", "left")
-
-
 def repeat_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """What the removal of repeated bytes does to each document.
 
@@ -311,11 +314,10 @@ def repeat_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows.append((doc_id, len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    done = _with_repeats(texts, length).select(F.col("doc_id").cast("string"), "text", "repeats")
+    done = _keyed(docs).join(repeated_stretches(docs, length), "doc_id", "left").select("doc_id", "text", "repeats")
     return done.mapInPandas(
-        report, "doc_id string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    ).withColumn("doc_id", F.col("doc_id").cast("long"))
+        report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
