@@ -28,7 +28,7 @@ def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] | None = None
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -54,7 +54,7 @@ def write_lines(
     """
     cols = list(partition_by or [])
     out = df.where(F.col(line_col).isNotNull()).select(F.col(line_col).alias("value"), *cols)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if cols:
         writer = writer.partitionBy(*cols)
     writer.text(path)

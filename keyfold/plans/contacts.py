@@ -14,18 +14,20 @@ found first with a bounded frequent-items sketch and aggregated in salted slices
 from __future__ import annotations
 
 import datetime
+import unicodedata
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import format_fields, quoted_list
 from keyfold.operators.grouping import cogroup, cogroup_staged
-from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_lines, write_table
 from keyfold.operators.sketches import approx_distinct, frequent_items, hot_keys, salt_slices
 from keyfold.operators.udfs import cogroup_apply
 from keyfold.session import (
+    ensure_library_on_executors,
     job_output_dir,
     path_exists,
     path_size_bytes,
@@ -214,7 +216,8 @@ def ingest_contacts(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     ``status`` folder per outcome: ``status=keyed`` is the keyed table ready for
     co-grouping, ``status=quarantined`` holds rows with a null name or value and a reason.
     """
-    rows = distinct_by(tagged_captures(spark, data_dir), ["source", "row_id"])
+    # Copies are equal in every column: distinct() aggregates by hash, without a sort.
+    rows = tagged_captures(spark, data_dir).select("source", "row_id", "name", "value").distinct()
     bad = F.col("name").isNull() | F.col("value").isNull()
     shaped = rows.select(
         "source",
@@ -304,6 +307,38 @@ def one_sided_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Characters that Unicode counts as white space.
+_WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def folded_name(name: str) -> str:
+    """A name without outer white space, case and the choice between Unicode forms."""
+    plain = unicodedata.normalize("NFD", name.strip(_WHITE_SPACE)).casefold()
+    return unicodedata.normalize("NFC", plain)
+
+
+def contact_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that are one person's in different spellings, each a report line of its own.
+
+    Spellings are equal when they differ only in case, white space around them or Unicode
+    form.  Returns ``folded_name``, its ``spellings`` in byte order and their number.
+    """
+    ensure_library_on_executors(spark)
+
+    @F.pandas_udf("string")
+    def fold(names: pd.Series) -> pd.Series:
+        return names.map(folded_name)
+
+    spelled = usable(tagged_captures(spark, data_dir)).select("name").distinct()
+    return (
+        spelled.select(fold("name").alias("folded_name"), "name")
+        .groupBy("folded_name")
+        .agg(F.sort_array(F.collect_list("name")).alias("spellings"))
+        .where(F.size("spellings") > 1)
+        .select("folded_name", "spellings", F.size("spellings").cast("bigint").alias("report_lines"))
+    )
+
+
 def contact_hot_keys(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` names holding the most rows across both tables, ranked; ties by name.
 
@@ -401,7 +436,7 @@ BYTES_PER_BUCKET = 512 * 1024 * 1024
 def report_buckets(spark: SparkSession, data_dir: str, sources=("email", "phone")) -> int:
     """Bucket count for a stored report: about one bucket per 512 MB of capture input."""
     size = capture_bytes(spark, data_dir, sources)
-    return int(min(4096, max(8, -(-size // BYTES_PER_BUCKET))))
+    return int(max(8, -(-size // BYTES_PER_BUCKET)))
 
 
 def apply_contact_batch(
@@ -489,6 +524,7 @@ JOBS = (
     group_phones_by_name,
     quoted_email_lists,
     one_sided_contacts,
+    contact_name_variants,
     contact_hot_keys,
     contact_key_overlap,
     approx_distinct_contact_names,

@@ -8,6 +8,7 @@ like a null value, fits no output.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from keyfold.functions.text import indexed_line, value_text
 from keyfold.operators.combine import Merge, bounded_sum as bounded_sum_agg, capped_add, exact_sum, fold_global
 from keyfold.operators.routing import Routed, route
 from keyfold.operators.sinks import deliver_lines, write_lines, write_table
-from keyfold.session import job_output_dir
+from keyfold.session import full_uri, job_output_dir
 from keyfold.sources.tables import read_table
 
 # Default cap of the bounded sum.
@@ -173,6 +174,7 @@ class FolderLineTarget:
         from pyarrow import fs as pafs
 
         uri = self.folder if "://" in self.folder else "file://" + self.folder.removeprefix("file:")
+        uri = re.sub("^s3[an]://", "s3://", uri)
         filesystem, base = pafs.FileSystem.from_uri(uri)
         filesystem.create_dir(base, recursive=True)
         final = f"{base}/part-{partition_id:05d}.txt"
@@ -188,16 +190,15 @@ class FolderLineTarget:
 def udf_line_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None, target=None) -> DataFrame:
     """Hand every odd value (negative odds included) as a text line to a user target.
 
-    The target runs once per partition and returns nothing.  The default target writes the
-    lines into a new ``delivered/run-<id>/`` folder per run; the job returns those lines
-    read back as ``line``.
+    The target runs once per partition and returns nothing, and neither does the job: its
+    result is an empty table with a ``line``.  The default target writes the lines into a new
+    ``delivered/run-<id>/`` folder per run.
     """
     out = out_dir or job_output_dir(spark, "udf_line_sink", data_dir)
-    folder = f"{out}/delivered/run-{uuid.uuid4().hex}"
-    sink = target or FolderLineTarget(folder)
+    sink = target or FolderLineTarget(full_uri(spark, f"{out}/delivered/run-{uuid.uuid4().hex}"))
     odd = rows(spark, data_dir).where(is_odd("v")).select(value_text("v").alias("line"))
     deliver_lines(odd, "line", sink)
-    return spark.read.schema("line string").text(folder).select(F.col("line"))
+    return spark.createDataFrame([], "line string")
 
 
 # The jobs of this module, in the order they are documented.

@@ -171,17 +171,22 @@ def group_percentiles_by_student(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def band_report_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student, the band of each result by ``score_id``, and how many fit no band."""
+    rows = read_table(spark, data_dir, "student_scores").select("student_id", "score_id", "percentile").distinct()
+    band = decile_index("percentile")
+    entry = F.when(band.between(0, BANDS - 1), F.struct("score_id", band.cast("bigint").alias("band")))
+    return rows.groupBy("student_id").agg(
+        F.sort_array(F.collect_list(entry)).alias("results"),
+        (F.count(F.lit(1)) - F.count(entry)).alias("quarantined"),
+    )
+
+
 def reconcile_scores_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ``score_id``, the recorded and the expected percentiles, every row counted."""
     recorded = read_table(spark, data_dir, "student_scores").select("score_id", "percentile")
     expected = read_table(spark, data_dir, "score_expectations").select("score_id", "percentile")
-    ids = recorded.select("score_id").unionByName(expected.select("score_id"))
-    size = _table_bytes(spark, data_dir, "student_scores", "score_expectations")
-    hot = hot_keys(ids, "score_id", size)
-    return cogroup(
-        {"recorded": recorded, "expected": expected}, key="score_id", value="percentile",
-        hot_keys=hot,
-    )
+    return cogroup({"recorded": recorded, "expected": expected}, key="score_id", value="percentile")
 
 
 def percentile_band(percentile):
@@ -222,6 +227,7 @@ JOBS = (
     percentile_band_report,
     fortieth_band_check,
     group_percentiles_by_student,
+    band_report_per_student,
     reconcile_scores_cogroup,
     udf_decile_partition,
 )

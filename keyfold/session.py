@@ -17,27 +17,9 @@ OUTPUT_ROOT_CONF = "keyfold.output.dir"
 _SUBFOLDER = "keyfold"
 
 
-
-def _code_version() -> str:
-    """Digest of this package's source: stores written by other code are never reused."""
-    import os
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    h = hashlib.sha1()
-    for root, dirs, files in sorted(os.walk(package_dir)):
-        dirs.sort()
-        for f in sorted(files):
-            if f.endswith((".py", ".sql")):
-                full = os.path.join(root, f)
-                h.update(os.path.relpath(full, package_dir).encode("utf-8"))
-                with open(full, "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()[:12]
-
-
-# Job outputs live in a folder named after the code that wrote them, because a stored
-# table or streaming checkpoint written by other code might not fit this code's layout.
-OUTPUT_LAYOUT = f"code-{_code_version()}"
+# Stored tables and streaming checkpoints live below a folder with this name.  Raise the number
+# when a stored layout changes, so that stores of the old layout are not read.
+OUTPUT_LAYOUT = "layout-1"
 
 
 def build_session(
@@ -110,8 +92,16 @@ def job_output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
     The input folder is part of the name, so runs over different inputs never share
     output or streaming checkpoints, while reruns over the same input replace their output.
+    So are size and time of every table stored as one file: when such a file is replaced,
+    jobs start afresh.  Tables that are folders of part files may grow without that.
     """
-    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    files = [data_dir.rstrip("/")]
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path):
+        found = [s for s in fs.listStatus(hadoop_path) if s.isFile()]
+        files += sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in found)
+    digest = hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/{OUTPUT_LAYOUT}/{job}/{digest}"
 
 
@@ -137,6 +127,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark would use for it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hadoop_path).toString())
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

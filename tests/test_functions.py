@@ -37,9 +37,9 @@ def one(df, expr):
 
 def test_list_printer_and_labels(spark):
     ints = source_array(spark, [1, 2, 3, 4, 5, 6, 7, 8, 9])
-    words = source_array(spark, ["Hello", "World", "from", "many", "lists"], "string")
+    words = source_array(spark, ["one", "printed", "line"], "string")
     assert one(ints, bracket_list("xs")) == ["[1 2 3 4 5 6 7 8 9]"]
-    assert one(words, bracket_list("xs")) == ["[Hello World from many lists]"]
+    assert one(words, bracket_list("xs")) == ["[one printed line]"]
     assert one(ints, labeled("Original List", bracket_list("xs"))) == ["Original List [1 2 3 4 5 6 7 8 9]"]
     assert one(ints, labeled("Transform List", bracket_list(scale_evens("xs")))) == [
         "Transform List [1 20 3 40 5 60 7 80 9]"

@@ -17,25 +17,17 @@ from keyfold.sources.tables import SCHEMAS, table_path
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 # Made-up contacts for the test.
-EMAILS = [
-    ("Ady", "ady@example.com"), ("Carlos", "carlos@example.com"), ("Julia", "julia@example.com"),
-    ("Carlos", "carlos@email.com"), ("Gustavo", "gustavo@email.com"),
-]
-PHONES = [
-    ("Ady", "+55-9-4444-7777"), ("Jack", "+55-9-8888-7777"), ("Ady", "+55-9-1111-7777"),
-    ("Carlos", "+55-9-33333-7777"), ("Gustavo", "+55-9-5666-7777"),
-]
+EMAILS = [("Oda", "oda@a.test"), ("Wim", "w.bos@a.test"), ("Oda", "oda.k@b.test"), ("Rhea", "rhea@b.test")]
+PHONES = [("Rhea", "020 222"), ("Zoe", "020 333"), ("Rhea", "020 111"), ("Wim", "020 444")]
 REPORT = {
-    "Ady": "Ady; ['ady@example.com']; ['+55-9-1111-7777', '+55-9-4444-7777']",
-    "Carlos": "Carlos; ['carlos@email.com', 'carlos@example.com']; ['+55-9-33333-7777']",
-    "Gustavo": "Gustavo; ['gustavo@email.com']; ['+55-9-5666-7777']",
-    "Jack": "Jack; []; ['+55-9-8888-7777']",
-    "Julia": "Julia; ['julia@example.com']; []",
+    "Oda": "Oda; ['oda.k@b.test', 'oda@a.test']; []",
+    "Rhea": "Rhea; ['rhea@b.test']; ['020 111', '020 222']",
+    "Wim": "Wim; ['w.bos@a.test']; ['020 444']",
+    "Zoe": "Zoe; []; ['020 333']",
 }
-PERCENTILES = [42, 57, 23, 89, 99, 5, 8, 10, 11, 15, 18]
+PERCENTILES = [3, 9, 12, 30, 41, 47, 66, 71, 98]
 BAND_LINES = [
-    "0 {5} 0", "0 {8} 0", "1 {10} 1", "1 {11} 1", "1 {15} 1", "1 {18} 1",
-    "2 {23} 2", "4 {42} 4", "5 {57} 5", "8 {89} 8", "9 {99} 9",
+    "0 {3} 0", "0 {9} 0", "1 {12} 1", "3 {30} 3", "4 {41} 4", "4 {47} 4", "6 {66} 6", "7 {71} 7", "9 {98} 9",
 ]
 
 
@@ -47,13 +39,13 @@ def tiny(spark, tmp_path_factory):
         spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(table_path(root, name))
 
     # Each e-mail is delivered twice under one capture id; one extra row has a null value.
-    put("contact_emails", [(i % 5, n, e, T0) for i, (n, e) in enumerate(EMAILS * 2)] + [(99, "Ady", None, T0)])
+    put("contact_emails", [(i % len(EMAILS), n, e, T0) for i, (n, e) in enumerate(EMAILS * 2)] + [(99, "Oda", None, T0)])
     put("contact_phones", [(100 + i, n, p, T0) for i, (n, p) in enumerate(PHONES)])
-    put("contact_handles", [(200, "Jack", "@jack", T0)])
+    put("contact_handles", [(200, "Zoe", "@zoe", T0)])
     put("student_scores", [(i, 1000 + i % 3, p, T0) for i, p in enumerate(PERCENTILES)] + [(50, 7, None, T0), (51, 7, 100, T0)])
-    put("score_expectations", [(0, 42)])
+    put("score_expectations", [(4, 41), (5, 47)])
     put("number_lists", [(1, list(range(1, 10)), T0)])
-    put("word_lists", [(1, ["Hello", "World"], T0)])
+    put("word_lists", [(1, ["plain", "words"], T0)])
     put("number_rows", [(i, v, T0) for i, v in enumerate([1, 2, 3])])
     return root
 
@@ -74,16 +66,16 @@ def test_udf_and_incremental_reports(spark, tiny, tmp_path):
 
 def test_three_way_report(spark, tiny, tmp_path):
     got = {r.name: r.line for r in contacts.contact_report_three_way(spark, tiny, str(tmp_path)).collect()}
-    assert got["Jack"] == "Jack; []; ['+55-9-8888-7777']; ['@jack']"
-    assert got["Ady"] == REPORT["Ady"] + "; []"
+    assert got["Zoe"] == "Zoe; []; ['020 333']; ['@zoe']"
+    assert got["Oda"] == REPORT["Oda"] + "; []"
 
 
 def test_band_report_and_manifest(spark, tiny, tmp_path):
     routed = scores.percentile_band_report(spark, tiny, str(tmp_path))
     assert sorted(r.line for r in routed.collect()) == sorted(BAND_LINES)
     manifest = [r.results for r in scores.band_manifest(spark, tiny).orderBy("band").collect()]
-    assert manifest == [2, 4, 1, 0, 1, 1, 0, 0, 1, 1]
-    assert [r.percentile for r in scores.select_band(spark, tiny).collect()] == [42]
+    assert manifest == [2, 1, 0, 1, 2, 0, 1, 1, 0, 1]
+    assert sorted(r.percentile for r in scores.select_band(spark, tiny).collect()) == [41, 47]
     bad = Counter((r.percentile, r.reason) for r in scores.quarantine_bad_scores(spark, tiny, str(tmp_path / "q")).collect())
     assert bad == Counter([(100, "out_of_range"), (None, "null")])
     assert scores.fortieth_band_check(spark, tiny).count() == 0
@@ -98,7 +90,7 @@ def test_list_reports(spark, tiny, tmp_path):
     got = {r.kind: r.line for r in lists.odd_even_report(spark, tiny, str(tmp_path / "b")).collect()}
     assert got["Odd List"] == "Odd List [1 3 5 7 9]" and got["Even List"] == "Even List [2 4 6 8]"
     assert lists.filter_scale_evens(spark, tiny).first().evens == [20, 40, 60, 80]
-    assert lists.word_list_lines(spark, tiny, str(tmp_path / "c")).first().line == "[Hello World]"
+    assert lists.word_list_lines(spark, tiny, str(tmp_path / "c")).first().line == "[plain words]"
 
 
 def test_sums(spark, tiny, tmp_path):
@@ -117,3 +109,45 @@ def test_hot_key_ranking_breaks_ties_by_bytes(spark, tmp_path):
     spark.createDataFrame(phones, SCHEMAS["contact_phones"]).write.parquet(table_path(root, "contact_phones"))
     got = [(r.rank, r.name, r.n_emails, r.n_phones, r.n_total) for r in contacts.contact_hot_keys(spark, root).orderBy("rank").collect()]
     assert got == [(1, "B", 2, 0, 2), (2, "a", 1, 1, 2), (3, "b", 2, 0, 2), (4, "é", 2, 0, 2)]
+
+
+def test_name_variants_and_student_bands(spark, tmp_path):
+    # Made-up names for the test; "e\u0301" is the decomposed form of the last letter of "René".
+    root = str(tmp_path / "variants")
+    emails = [(i, n, "x@y.test", T0) for i, n in enumerate(["René", "RENE\u0301\t", "Ida", "Ida", " Ul f", None, "ULF"])]
+    phones = [(1, "\u2003rené", "1", T0), (2, "ida", None, T0), (3, "STRASSE", "2", T0), (4, "straße", "2", T0)]
+    results = [(2, 7, 42, T0), (2, 7, 42, T0), (1, 7, -9, T0), (3, 7, 100, T0), (4, 7, None, T0), (5, 8, -10, T0)]
+    for name, rows in (("contact_emails", emails), ("contact_phones", phones), ("student_scores", results)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(root, name))
+    got = {r.folded_name: (r.spellings, r.report_lines) for r in contacts.contact_name_variants(spark, root).collect()}
+    assert got == {
+        "rené": (["RENE\u0301\t", "René", "\u2003rené"], 3),
+        "strasse": (["STRASSE", "straße"], 2),
+    }
+    got = {r.student_id: ([tuple(x) for x in r.results], r.quarantined) for r in scores.band_report_per_student(spark, root).collect()}
+    assert got == {7: ([(1, 0), (2, 4)], 2), 8: ([], 1)}
+
+
+def test_replaced_and_drifted_tables(spark, tmp_path):
+    from keyfold.session import job_output_dir
+    from keyfold.sources.tables import read_table
+
+    (tmp_path / "number_rows.parquet").write_bytes(b"one")
+    before = job_output_dir(spark, "job", str(tmp_path))
+    assert before == job_output_dir(spark, "job", str(tmp_path))
+    (tmp_path / "number_rows.parquet").write_bytes(b"longer")
+    assert before != job_output_dir(spark, "job", str(tmp_path))
+    spark.range(3).withColumnRenamed("id", "row").write.parquet(str(tmp_path / "renamed/number_rows.parquet"))
+    with pytest.raises(ValueError, match="row_id"):
+        read_table(spark, str(tmp_path / "renamed"), "number_rows")
+
+
+def test_lines_reach_a_target_of_the_user(spark, tiny, tmp_path):
+    folder = str(tmp_path)
+
+    def target(partition, lines):
+        with open(f"{folder}/{partition}", "w") as out:
+            out.writelines(f"{line}\n" for line in lines)
+
+    assert numbers.udf_line_sink(spark, tiny, target=target).collect() == []
+    assert sorted("".join(p.read_text() for p in tmp_path.iterdir()).split()) == ["1", "3"]
