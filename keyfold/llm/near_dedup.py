@@ -5,7 +5,9 @@ signatures by its own hash values, and the candidates of a document are the rows
 long as they share a prefix.  How deep a shared prefix is thus adapts to the region: where many
 signatures are alike, the closest rows share long ones, elsewhere short ones are enough.
 
-Candidates are confirmed on their full shingle sets, in two rounds.  First each document is held
+Nearby rows are compared by the parity sketches of their sets: the bits in which two sketches
+differ are never more than the shingles in which the sets do, so no similar pair is lost there.
+What is left is confirmed on full shingle sets, in two rounds.  First each document is held
 against its closest neighbour, which joins most groups.  Then every row looks much further along
 each order, but only at documents that are still in another component.
 """
@@ -26,7 +28,8 @@ from keyfold.llm.shingles import mixed, shingle_sets
 #: Orders, hash values in each, and how many of these neighbours share at least.
 TREES, DEPTH, LEAST_DEPTH = 12, 6, 2
 #: How many rows to look ahead in an order, in the first and in the second round.
-NEAR, FAR = 4, 24
+NEAR, FAR = 4, 96
+SKETCH_BITS = 512
 
 _FACTORS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 _CHUNK = 1 << 14
@@ -39,8 +42,14 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(">u4")
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` cells, whether it holds an odd number of shingles."""
+    cells = np.bincount((mixed(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((cells & 1).astype(np.uint8))
+
+
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, same`` (equal for equal sets, null without words) and the signature."""
+    """``doc_id, n_shingles, same`` (equal for equal sets, null without words), signature and sketch."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -48,15 +57,14 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
             for shingles in shingle_sets(batch["text"], words):
                 if len(shingles):
                     sums = np.array([len(shingles), shingles.sum(), mixed(shingles + np.uint64(1)).sum()], np.uint64)
-                    rows.append((len(shingles), sums.tobytes(), _signature(shingles).tobytes()))
+                    rows.append((len(shingles), sums.tobytes(), _signature(shingles).tobytes(), _sketch(shingles).tobytes()))
                 else:
-                    rows.append((0, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "same", "signature"])
+                    rows.append((0, None, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "same", "signature", "sketch"])
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), out], axis=1)
 
-    return docs.mapInPandas(measure, "doc_id string, n_shingles long, same binary, signature binary").withColumn(
-        "doc_id", F.col("doc_id").cast("long")
-    )
+    layout = "doc_id string, n_shingles long, same binary, signature binary, sketch binary"
+    return docs.mapInPandas(measure, layout).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _forest(signatures: DataFrame) -> DataFrame:
@@ -71,17 +79,20 @@ def _forest(signatures: DataFrame) -> DataFrame:
             traits = [row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]]
             for tree in range(TREES):
                 prefix = [row.tobytes() for row in np.ascontiguousarray(values[:, tree])]
-                yield batch[["id", "component"]].assign(tree=tree, prefix=prefix, traits=traits)
+                yield batch[["id", "component", "n_shingles", "sketch"]].assign(tree=tree, prefix=prefix, traits=traits)
 
-    return signatures.mapInPandas(plant, "id long, component long, tree int, prefix binary, traits binary")
+    layout = "id long, component long, n_shingles long, sketch binary, tree int, prefix binary, traits binary"
+    return signatures.mapInPandas(plant, layout)
 
 
-def _neighbours(least: float, apart: bool) -> Callable:
-    """Find pairs of nearby rows in the sorted orders whose estimated similarity is ``least`` or more.
+def _neighbours(percent: int, apart: bool) -> Callable:
+    """Find pairs of nearby rows in the sorted orders that can be ``percent`` % similar.
 
     With ``apart``, all pairs from different components; else only the pairs of closest rows, and
     for documents with any such neighbour a pair with themselves.
     """
+    share = percent / 100
+    least = share - 4.5 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = None
@@ -95,35 +106,36 @@ def _neighbours(least: float, apart: bool) -> Callable:
             prefix = np.frombuffer(b"".join(rows["prefix"]), ">u4").reshape(len(rows), DEPTH)[:, :LEAST_DEPTH].astype(np.uint64)
             region = (prefix[:, 0] << np.uint64(32) | prefix[:, 1]) ^ mixed(tree.astype(np.uint64))
             traits = np.frombuffer(b"".join(rows["traits"]), np.uint8).reshape(len(rows), -1)
+            sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+            sizes = rows["n_shingles"].to_numpy()
+            met = np.zeros(len(rows), bool)
             for step in range(1, min(FAR + 1, len(rows))):
                 start = max(step, known)
                 near = region[start:] == region[start - step : len(rows) - step]
                 if apart:
                     near &= groups[start:] != groups[start - step : len(rows) - step]
                 later = start + np.flatnonzero(near)
+                unlike = np.bitwise_count(sketch[later] ^ sketch[later - step]).sum(axis=1, dtype=np.int64)
+                later = later[unlike * (100 + percent) <= (sizes[later] + sizes[later - step]) * (100 - percent)]
                 differ = traits[later] ^ traits[later - step]
                 equal = ((differ & 15) == 0).sum(axis=1) + ((differ >> 4) == 0).sum(axis=1)
                 alike = equal / (TREES * DEPTH)
-                close = alike >= least
-                if not close.any():
-                    continue
-                a, b, alike = ids[later[close]], ids[later[close] - step], alike[close]
+                later, alike = later[alike >= least], alike[alike >= least]
                 if apart or step <= NEAR:
+                    a, b = ids[later], ids[later - step]
                     yield pd.DataFrame({"u": np.maximum(a, b), "v": np.minimum(a, b), "alike": alike})
                 else:
-                    alone = np.unique(np.concatenate([a, b]))
-                    yield pd.DataFrame({"u": alone, "v": alone, "alike": 1.0})
+                    met[later] = met[later - step] = True
+            yield pd.DataFrame({"u": ids[met], "v": ids[met], "alike": 1.0})
 
     return look
 
 
 def _candidates(classes: DataFrame, percent: int, apart: bool) -> DataFrame:
-    share = percent / 100
-    least = share - 3.5 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
     parts = 2 * shuffle_partitions(classes.sparkSession)
     order = ["tree", "prefix", "id"]
     ordered = _forest(classes).repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    return ordered.mapInPandas(_neighbours(least, apart), "u long, v long, alike double").distinct()
+    return ordered.mapInPandas(_neighbours(percent, apart), "u long, v long, alike double").distinct()
 
 
 def _shingle_table(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -166,15 +178,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     measured = stored(_signatures(docs.select(F.col("doc_id").cast("string"), "text"), words))
     usable = measured.filter("same IS NOT NULL AND doc_id IS NOT NULL")
     classes = stored(
-        usable.groupBy("same").agg(F.min(F.struct(F.col("doc_id").alias("id"), "signature")).alias("first")).select("same", "first.*")
+        usable.groupBy("same").agg(F.min(F.struct(F.col("doc_id").alias("id"), "n_shingles", "signature", "sketch")).alias("first")).select("same", "first.*")
     )
-    alone = classes.select("id", F.col("id").alias("component"), "signature")
+    alone = classes.withColumn("component", F.col("id"))
     near = stored(_candidates(alone, percent, apart=False))
     sets = stored(_shingle_table(docs, near.select(F.explode(F.array("u", "v")).alias("id")).distinct(), words))
     closest = near.filter("u <> v").groupBy("u").agg(F.max_by("v", F.struct("alike", -F.col("v"))).alias("v"))
     first = components(_confirmed(closest, sets, percent))
 
-    joined = classes.join(first, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "signature")
+    joined = classes.join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
     others = _candidates(joined, percent, apart=True).join(closest, ["u", "v"], "left_anti")
     tree_links = first.select(F.col("id").alias("u"), F.col("component").alias("v"))
     linked = components(tree_links.unionByName(_confirmed(others, sets, percent)))
