@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.text import format_fields, quoted_list
 from keyfold.operators.grouping import cogroup, cogroup_staged
+from keyfold.operators.ranking import running_total
 from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_lines, write_table
 from keyfold.operators.sketches import approx_distinct, frequent_items, hot_keys, salt_slices
 from keyfold.operators.udfs import cogroup_apply
@@ -244,12 +245,61 @@ def load_keyed_contacts(
 def contact_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Distinct captures that cannot enter the report, with source and reason."""
+    """Distinct captures that cannot enter the report, with source and reason.
+
+    Only these rows leave the scan; they are written to a table of their own.
+    """
     out = out_dir or job_output_dir(spark, "contact_quarantine", data_dir)
-    stored = ingest_contacts(spark, data_dir, out)
-    return stored.where(F.col("status") == "quarantined").select(
-        "source", "row_id", F.col("key").alias("name"), "value", "reason"
+    rows = tagged_captures(spark, data_dir).select("source", "row_id", "name", "value")
+    bad = rows.where(F.col("name").isNull() | F.col("value").isNull()).distinct()
+    reason = F.when(F.col("name").isNull(), F.lit("null_name")).otherwise(F.lit("null_value"))
+    return write_table(bad.withColumn("reason", reason), f"{out}/quarantine")
+
+
+def contact_report_slices(
+    spark: SparkSession, data_dir: str, size: int = 1000, out_dir: str | None = None
+) -> DataFrame:
+    """The contact report as sorted slices of ``size`` values per name and side.
+
+    For names with too many values for one row: read in order, a name's slices hold the list
+    that the contact report has for it.  No task needs all values of a name.
+    """
+    out = out_dir or job_output_dir(spark, "contact_report_slices", data_dir)
+    rows = usable(tagged_captures(spark, data_dir)).select(
+        "name", F.col("source").alias("side"), "value", "row_id", F.lit(1).alias("one")
+    )
+    placed = running_total(rows.distinct(), ["value", "row_id"], "one", "place", within=["name", "side"])
+    slices = placed.groupBy("name", "side", F.floor(F.col("place") / size).alias("slice")).agg(
+        F.sort_array(F.collect_list("value")).alias("contacts")
+    )
+    return write_table(slices, f"{out}/slices")
+
+
+def address_book(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each person's newest e-mail, phone and chat handle, whichever way the name was spelled.
+
+    Spellings are equal as in :func:`contact_name_variants`.  Values without any visible
+    character don't count.  Of values captured at the same time, the largest row id wins.
+    """
+    out = out_dir or job_output_dir(spark, "address_book", data_dir)
+    ensure_library_on_executors(spark)
+
+    @F.pandas_udf("string")
+    def fold(names: pd.Series) -> pd.Series:
+        return names.map(folded_name)
+
+    rows = usable(tagged_captures(spark, data_dir, tuple(CONTACT_SOURCES)))
+    rows = rows.where(F.btrim("value", F.lit(_WHITE_SPACE)) != "")
+    newest = [
+        F.max(F.when(F.col("source") == s, F.struct("captured_at", "row_id", "value"))).alias(s)
+        for s in CONTACT_SOURCES
+    ]
+    spelled = rows.groupBy("name").agg(*newest)  # so that each spelling is folded once
+    people = spelled.withColumn("folded_name", fold("name")).groupBy("folded_name").agg(
+        *[F.max(s).alias(s) for s in CONTACT_SOURCES]
     )
+    columns = [c for s in CONTACT_SOURCES for c in (F.col(f"{s}.value").alias(s), F.col(f"{s}.captured_at").alias(f"{s}_at"))]
+    return write_table(people.select("folded_name", *columns), f"{out}/people")
 
 
 def _cogroup_as_stored(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> DataFrame:
@@ -525,6 +575,8 @@ JOBS = (
     quoted_email_lists,
     one_sided_contacts,
     contact_name_variants,
+    contact_report_slices,
+    address_book,
     contact_hot_keys,
     contact_key_overlap,
     approx_distinct_contact_names,

@@ -14,6 +14,7 @@ from keyfold.functions.parity import band_predicate, decile_index
 from keyfold.functions.text import band_line
 from keyfold.operators.compare import multiset_diff
 from keyfold.operators.grouping import cogroup
+from keyfold.operators.ranking import running_total
 from keyfold.operators.routing import Routed, partition_manifest, route
 from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import write_lines, write_table
@@ -182,6 +183,32 @@ def band_report_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def student_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's mean percentile and its decile among all students.
+
+    Only results that the percentile bands accept count.  Means are ranked by their value to 18
+    decimals, so equal fractions are equal.  Students are counted per mean before the ranking.
+    """
+    results = results_where(spark, data_dir, routable())
+    total, number = F.sum("percentile").cast("decimal(20,0)"), F.count("percentile").cast("decimal(20,0)")
+    students = results.groupBy("student_id").agg(
+        (F.sum("percentile") / F.count("percentile")).alias("mean_percentile"), (total / number).alias("mean")
+    )
+    means = students.groupBy("mean").agg(F.count(F.lit(1)).alias("students"))
+    ranked = running_total(means, ["mean"], "students", "students_below")
+    everyone = ranked.agg(F.sum("students").alias("everyone"))
+    return (
+        students.join(ranked, "mean")
+        .join(F.broadcast(everyone))
+        .select(
+            "student_id",
+            "mean_percentile",
+            "students_below",
+            F.expr("10 * students_below div everyone").alias("decile"),
+        )
+    )
+
+
 def reconcile_scores_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ``score_id``, the recorded and the expected percentiles, every row counted."""
     recorded = read_table(spark, data_dir, "student_scores").select("score_id", "percentile")
@@ -228,6 +255,7 @@ JOBS = (
     fortieth_band_check,
     group_percentiles_by_student,
     band_report_per_student,
+    student_standing,
     reconcile_scores_cogroup,
     udf_decile_partition,
 )

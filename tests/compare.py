@@ -19,7 +19,7 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        return tuple(norm(x) for x in v.values())  # a struct: its fields in order
     if isinstance(v, decimal.Decimal):
         return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, float):

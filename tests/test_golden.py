@@ -128,6 +128,36 @@ def test_name_variants_and_student_bands(spark, tmp_path):
     assert got == {7: ([(1, 0), (2, 4)], 2), 8: ([], 1)}
 
 
+def test_address_book_and_slices(spark, tmp_path):
+    # Made-up contacts for the test.
+    root, later = str(tmp_path / "book"), T0 + dt.timedelta(days=1)
+    emails = [(1, "Ana", "old@x.test", T0), (2, " ANA", "new@x.test", later), (3, "ana\t", " \u2003", later + (later - T0)), (4, "Ana", "a@x.test", T0)]
+    phones = [(1, "ana", "1", T0), (2, "ANA", "2", T0), (2, "ANA", "2", T0), (3, None, "3", T0), (4, "Bo", None, T0)]
+    handles = [(1, "Cy", "@cy", T0)]
+    for name, rows in (("contact_emails", emails), ("contact_phones", phones), ("contact_handles", handles)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(root, name))
+    got = {r.folded_name: (r.email, r.phone, r.handle, r.handle_at is None) for r in contacts.address_book(spark, root, f"{root}/out").collect()}
+    assert got == {"ana": ("new@x.test", "2", None, True), "cy": (None, None, "@cy", False)}
+
+    # One name holds most values, so that it spans many ranges of the sorted rows.
+    many = [(i, "Eve" if i % 5 else "Flo", f"{i * 7 % 1000:03}", T0) for i in range(1000)]
+    spark.createDataFrame(many + many[:50], SCHEMAS["contact_phones"]).write.mode("overwrite").parquet(table_path(root, "contact_phones"))
+    slices = contacts.contact_report_slices(spark, root, 30, f"{root}/slices").where("side = 'phone'").orderBy("name", "slice").collect()
+    for who in ("Eve", "Flo"):
+        own = [r for r in slices if r.name == who]
+        assert [r.slice for r in own] == list(range(len(own)))
+        assert {len(r.contacts) for r in own[:-1]} == {30}
+        assert [v for r in own for v in r.contacts] == sorted(v for _, n, v, _ in many if n == who)
+
+
+def test_student_standing(spark, tmp_path):
+    root = str(tmp_path / "standing")
+    results = [(1, 1, 10), (2, 2, 50), (3, 3, 49), (4, 3, 51), (4, 3, 51), (5, 4, 90), (6, 4, 100), (7, 5, None)]
+    spark.createDataFrame([(*r, T0) for r in results], SCHEMAS["student_scores"]).write.parquet(table_path(root, "student_scores"))
+    got = sorted(tuple(r) for r in scores.student_standing(spark, root).collect())
+    assert got == [(1, 10.0, 0, 0), (2, 50.0, 1, 2), (3, 50.0, 1, 2), (4, 90.0, 3, 7)]
+
+
 def test_replaced_and_drifted_tables(spark, tmp_path):
     from keyfold.session import job_output_dir
     from keyfold.sources.tables import read_table
