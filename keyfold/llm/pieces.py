@@ -12,6 +12,7 @@ piece before it in place.  That makes the path unique, and equal to what merging
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -68,26 +69,57 @@ class PieceCoder:
         self.units = re.compile(rf"{SPACE}+[^{SPACE}{newline}]*|[^{SPACE}{newline}]+" + (r"|\n" if newline else "")).findall
         self.known: dict[str, bytes] = {}
         self.apart: dict[int, bool] = {}
+        self.costs = {piece: -vocabulary.scores[i] for piece, i in self.ids.items()}
+        self.histories: dict[int, tuple[list[float], list[str], list[str]] | None] = {}
         self.packed = [i.to_bytes(4, "little") for i in range(len(vocabulary.pieces))]
 
-    def merged(self, text: str) -> list[str]:
-        """Merge a short text pair by pair, best score first, leftmost among equals."""
-        parts, scores, ids = list(text), self.vocabulary.scores, self.ids
-        while len(parts) > 1:
-            pairs = [(-scores[ids[a + b]], k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in ids]
-            if not pairs:
-                break
-            k = min(pairs)[1]
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return parts
+    def history(self, piece: int) -> tuple[list[float], list[str], list[str]] | None:
+        """How merging builds a piece up from its characters: best score first, leftmost among equals.
+
+        Gives the cost of each next merge (infinite at the end), and the first and the last part
+        before it; None if merging does not lead to the piece.
+        """
+        if piece not in self.histories:
+            parts, merges, firsts, lasts = list(self.vocabulary.pieces[piece]), [], [], []
+            while True:
+                firsts.append(parts[0])
+                lasts.append(parts[-1])
+                costs = [self.costs.get(a + b, math.inf) for a, b in zip(parts, parts[1:], strict=False)]
+                merges.append(min(costs, default=math.inf))
+                if merges[-1] == math.inf:
+                    break
+                k = costs.index(merges[-1])
+                parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            self.histories[piece] = (merges, firsts, lasts) if len(parts) == 1 else None
+        return self.histories[piece]
 
     def stays(self, before: int, piece: int) -> bool:
-        """Whether two neighbouring pieces (-1: the start of a unit) are what merging makes of them."""
-        pieces = self.vocabulary.pieces
-        if len(pieces) in (before, piece):
+        """Whether two neighbouring pieces (-1: the start of a unit) are what merging makes of them.
+
+        Both are built up side by side, always by the cheapest merge.  They stay apart if no
+        merge across their boundary ever comes first.
+        """
+        unknown = len(self.vocabulary.pieces)
+        if unknown in (before, piece):
             return True  # a character outside the vocabulary never merges
-        wanted = [pieces[i] for i in (before, piece) if i >= 0]
-        return self.merged("".join(wanted)) == wanted
+        right = self.history(piece)
+        if before < 0 or right is None:
+            return right is not None
+        left = self.history(before)
+        if left is None:
+            return False
+        (left_costs, _, ends), (right_costs, starts, _) = left, right
+        i = j = 0
+        while True:
+            across, a, b = self.costs.get(ends[i] + starts[j], math.inf), left_costs[i], right_costs[j]
+            if across < a and across <= b:
+                return False
+            if a <= b:
+                if a == math.inf:
+                    return True
+                i += 1
+            else:
+                j += 1
 
     def learn(self, units: list[str]) -> None:
         """Encode distinct units, in portions of joined text."""
