@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -63,12 +64,13 @@ class PieceCoder:
         self.ids = {piece: i for i, piece in enumerate(vocabulary.pieces) if i >= first}
         self.bytes = [bytes([i - vocabulary.first_byte]) if vocabulary.first_byte <= i < first else p.encode() for i, p in enumerate(vocabulary.pieces)]
         self.searched = np.array([self.bytes[i] for i in self.ids.values()])
+        self.searched_after = np.char.add(self.searched, b"\xff")
         self.searched_ids = np.array(list(self.ids.values()))
         self.lengths = np.array([len(self.bytes[i]) for i in self.ids.values()])
         newline = "" if any("\n" in piece for piece in self.ids) else "\n"
         self.units = re.compile(rf"{SPACE}+[^{SPACE}{newline}]*|[^{SPACE}{newline}]+" + (r"|\n" if newline else "")).findall
         self.known: dict[str, bytes] = {}
-        self.apart: dict[int, bool] = {}
+        self.apart: dict[int, dict[int, bool]] = defaultdict(dict)
         self.costs = {piece: -vocabulary.scores[i] for piece, i in self.ids.items()}
         self.histories: dict[int, tuple[list[float], list[str], list[str]] | None] = {}
         self.packed = [i.to_bytes(4, "little") for i in range(len(vocabulary.pieces))]
@@ -134,7 +136,11 @@ class PieceCoder:
             self._match(portion)
 
     def _edges(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece of every occurrence in the joined texts, sorted by end, then start."""
+        """The edges of the joined texts, one for every occurrence of a piece.
+
+        Gives the end and the piece of each, sorted by position, longest first, and for every
+        position the number of its first edge.
+        """
         lengths = np.array([len(t) + 1 for t in texts])
         data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
         order = suffix_order(data, np.repeat(np.cumsum(lengths) - 1, lengths), int(self.lengths.max()))
@@ -142,49 +148,60 @@ class PieceCoder:
         padded = np.concatenate((data, np.zeros(width, np.uint8)))
         prefixes = np.lib.stride_tricks.sliding_window_view(padded, width)[order].reshape(-1).view(f"S{width}")
         low = np.searchsorted(prefixes, self.searched)
-        high = np.searchsorted(prefixes, np.char.add(self.searched, b"\xff"))
+        high = np.searchsorted(prefixes, self.searched_after)
         counts = high - low
         places = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         start = order[places]
-        end, piece = start + np.repeat(self.lengths, counts), np.repeat(self.searched_ids, counts)
+        length, piece = np.repeat(self.lengths, counts), np.repeat(self.searched_ids, counts)
 
         # Characters outside the vocabulary are edges too, with the next free id.
-        first = np.flatnonzero(((data & 0xC0) != 0x80) & (np.arange(len(data)) != np.repeat(np.cumsum(lengths) - 1, lengths)))
-        after = first + np.where(data[first] < 0xC0, 1, np.where(data[first] < 0xE0, 2, np.where(data[first] < 0xF0, 3, 4)))
-        unknown = ~np.isin(first * 8 + after - first, (start * 8 + end - start)[end - start <= 4])
-        start, end = np.concatenate((start, first[unknown])), np.concatenate((end, after[unknown]))
-        piece = np.concatenate((piece, np.full(unknown.sum(), len(self.vocabulary.pieces))))
-        by = np.argsort(end * len(padded) + start)
-        return start[by], end[by], piece[by]
+        character = np.where(data < 0xC0, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
+        unknown = (data & 0xC0) != 0x80
+        unknown[np.cumsum(lengths) - 1] = False
+        unknown[start[length == character[start]]] = False
+        first = np.flatnonzero(unknown)
+        start, length = np.concatenate((start, first)), np.concatenate((length, character[first]))
+        piece = np.concatenate((piece, np.full(len(first), len(self.vocabulary.pieces))))
+        by = np.argsort(start * width - length)
+        start = start[by]
+        return start + length[by], piece[by], np.searchsorted(start, np.arange(len(data) + 1))
 
     def _match(self, texts: list[bytes]) -> None:
-        free, apart, first_byte = len(self.vocabulary.pieces), self.apart, self.vocabulary.first_byte
-        offsets = np.cumsum([0, *(len(t) + 1 for t in texts)]).tolist()
-        last: list[int | None] = [None] * (offsets[-1] + 1)  # the piece that ends here, if any can
-        origin = [0] * (offsets[-1] + 1)
-        for offset in offsets:
-            last[offset] = -1
-        for start, end, piece in zip(*(x.tolist() for x in self._edges(texts)), strict=True):
-            before = last[start]
-            if before is None or last[end] is not None:
-                continue
-            key = before * (free + 1) + piece
-            stays = apart.get(key)
-            if stays is None:
-                stays = apart[key] = self.stays(before, piece)
-            if stays:
-                last[end], origin[end] = piece, start
-        packed = self.packed
-        for text, offset in zip(texts, offsets, strict=False):
-            ids, at = [], offset + len(text)
-            while at > offset:
-                piece, start = last[at], origin[at]
-                if piece == free:
-                    ids += [packed[first_byte + b] for b in reversed(text[start - offset : at - offset])]
+        """Relax the edges of each text from its start on, longest first.
+
+        Only one sequence of pieces leads to a position, so a position from which no edge goes
+        on is never tried again.
+        """
+        free, apart, first_byte, packed = len(self.vocabulary.pieces), self.apart, self.vocabulary.first_byte, self.packed
+        ends, pieces, firsts = (x.tolist() for x in self._edges(texts))
+        offset = 0
+        for text in texts:
+            at, before, edge, path, dead = offset, -1, firsts[offset], [], set()
+            stop = offset + len(text)
+            while at < stop:
+                last, judged = firsts[at + 1], apart[before]
+                while edge < last:
+                    piece = pieces[edge]
+                    stays = judged.get(piece)
+                    if stays is None:
+                        stays = judged[piece] = self.stays(before, piece)
+                    if stays and ends[edge] not in dead:
+                        path.append(edge)
+                        at, before = ends[edge], piece
+                        edge = firsts[at]
+                        break
+                    edge += 1
                 else:
-                    ids.append(packed[piece])
-                at = start
-            self.known[text.decode("utf-8", "surrogatepass")] = b"".join(reversed(ids))
+                    dead.add(at)
+                    edge = path.pop() + 1
+                    at, before = (ends[path[-1]], pieces[path[-1]]) if path else (offset, -1)
+            ids, at = [], offset
+            for edge in path:
+                piece, end = pieces[edge], ends[edge]
+                ids += [packed[piece]] if piece != free else [packed[first_byte + b] for b in text[at - offset : end - offset]]
+                at = end
+            self.known[text.decode("utf-8", "surrogatepass")] = b"".join(ids)
+            offset = stop + 1
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -193,7 +210,7 @@ class PieceCoder:
             split = [self.units(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts[at : at + _TEXTS]]
             if len(self.known) > _CACHED_UNITS:
                 self.known.clear()
-            if len(self.apart) > 2 * _CACHED_UNITS:
+            if sum(map(len, self.apart.values())) > 2 * _CACHED_UNITS:
                 self.apart.clear()
             self.learn(list({unit for units in split for unit in units if unit not in self.known}))
             result += [np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<i4") for units in split]
