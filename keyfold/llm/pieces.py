@@ -31,7 +31,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 _PORTION_BYTES = 1 << 18
 _CACHED_UNITS = 400_000
-_TEXTS = 2000
+_TEXTS = 500
 
 
 @dataclass(frozen=True)
@@ -233,15 +233,23 @@ def coder(vocabulary: Vocabulary) -> PieceCoder:
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``docs`` with the ids of each whole ``text`` in ``ids``; a null text has none, like an empty one."""
+    """``docs`` with the ids of each whole ``text``, and whether they decode to the text again.
+
+    Adds ``ids`` and ``round_trip``.  A null text has no ids, like an empty one.  The vocabulary
+    reads the character U+2581 as a space, so a text that holds it comes back with spaces there.
+    """
     python_ready(docs.sparkSession)
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(coder(vocabulary).encode(texts.fillna("").tolist()), dtype=object)
+    @F.pandas_udf("ids array<int>, round_trip boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts, own = batch.fillna("").tolist(), coder(vocabulary)
+            ids = own.encode(texts)
+            same = [own.decode(i) == text.replace(SPACE, " ") for i, text in zip(ids, texts, strict=True)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": same})
 
-    return docs.withColumn("ids", ids("text"))
+    columns = [c for c in docs.columns if c not in ("ids", "round_trip")]
+    return docs.select(*columns, encoded("text").alias("_encoded")).select(*columns, "_encoded.*")
 
 
 def decoder(vocabulary: Vocabulary) -> Callable:
@@ -256,12 +264,7 @@ def decoder(vocabulary: Vocabulary) -> Callable:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """The piece ids of all ``documents``, and whether they decode to the same text again.
-
-    Returns ``doc_id, n_ids, ids, round_trip``.  The vocabulary reads the character U+2581 as a
-    space, so a text that holds it comes back with spaces there.
-    """
+    """The piece ids of all ``documents``: ``doc_id, n_ids, ids, round_trip``."""
     vocabulary = read_vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
     docs = encode_documents(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    same = decoder(vocabulary)("ids") == F.translate(F.coalesce("text", F.lit("")), SPACE, " ")
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", same.alias("round_trip"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "round_trip")

@@ -123,10 +123,15 @@ def _anchored(length: int):
     return look
 
 
+def _undecided(ranked: np.ndarray, goes_on: np.ndarray) -> bool:
+    """Whether any neighbours with equal keys have bytes left to compare."""
+    return bool(((ranked[1:] == ranked[:-1]) & goes_on[1:]).any())
+
+
 def suffix_order(text: np.ndarray, ends: np.ndarray, length: int | None = None) -> np.ndarray:
     """All suffixes in order; ``ends`` holds the end of each position's string, where a suffix stops.
 
-    With ``length``, only so many first bytes need to be in order.
+    With ``length``, only so many first bytes need to be in order, and equal suffixes in none.
     """
     size = len(text)
     places = np.arange(size)
@@ -139,6 +144,8 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, length: int | None = None)
     while True:
         order = np.argsort(key)
         ranked = key[order]
+        if length is not None and (width >= length or not _undecided(ranked, (places + width < ends)[order])):
+            return order
         rank = np.empty(size, np.int64)
         rank[order] = np.cumsum(np.concatenate(([1], ranked[1:] != ranked[:-1])))
         if width >= longest:
