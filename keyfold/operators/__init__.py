@@ -9,7 +9,7 @@ from keyfold.operators.combine import (
     fold_global,
 )
 from keyfold.operators.compare import multiset_diff
-from keyfold.operators.grouping import cogroup, cogroup_staged, group_values
+from keyfold.operators.grouping import cogroup, cogroup_staged, group_values, large_keys
 from keyfold.operators.routing import (
     Routed,
     multi_output,
@@ -30,9 +30,6 @@ from keyfold.operators.sketches import (
     approx_distinct,
     frequent_items,
     frequent_keys,
-    hot_keys,
-    hot_share,
-    salt_slices,
 )
 from keyfold.operators.udfs import cogroup_apply, emit_udtf, index_udf, list_udf
 
@@ -41,6 +38,6 @@ __all__ = [
     "multiset_diff", "cogroup", "cogroup_staged", "group_values", "Routed", "multi_output",
     "partition_manifest", "route", "route_strict", "distinct_by", "key_value", "map_rows",
     "deliver_lines", "read_stored", "upsert_by_key", "write_batch", "write_lines",
-    "write_table", "approx_distinct", "frequent_items", "frequent_keys", "hot_keys", "hot_share", "salt_slices", "cogroup_apply",
+    "write_table", "approx_distinct", "frequent_items", "frequent_keys", "large_keys", "cogroup_apply",
     "emit_udtf", "index_udf", "list_udf",
 ]

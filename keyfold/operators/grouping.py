@@ -10,12 +10,10 @@ exchange.  When ``row_id`` is given, values are collected as a set of ``(value,
 pairs, which removes redelivered copies during that same aggregation instead of in a shuffle
 of its own.
 
-Hot keys: the final arrays of a key live in one row, so a key holding a large share of the
-rows is expensive in one task.  Keys passed in ``hot_keys`` are routed through a salted
-two-phase aggregation instead: phase one sorts disjoint slices of the key's values in
-parallel tasks, and phase two only merges the pre-sorted slices.  The hot-key list comes
-from a bounded sketch (:func:`keyfold.operators.sketches.frequent_keys`) and is small by
-construction.
+Hot keys: a key whose rows exceed one task's share is aggregated in two phases.  Phase one
+sorts disjoint slices of its values in parallel tasks, phase two only merges the pre-sorted
+slices.  :func:`large_keys` finds these keys, the null key included, by the size of their
+rows; they stay a distributed table, which is joined to the rows.
 """
 
 from __future__ import annotations
@@ -26,10 +24,61 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.session import shared_dir, task_bytes
+
 _KEY = "_key"
 _SIDE = "_side"
 _VAL = "_val"
 _SALT = "_salt"
+_SLICES = "_slices"
+_HOT = "_hot"
+
+# Memory that a value takes in a grouped array besides its own bytes.
+_VALUE_OVERHEAD = 24
+# A table of large keys is sent to every executor only up to this size.
+_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def large_keys(df: DataFrame, key: str, value: str) -> DataFrame | None:
+    """Keys whose rows are more than one task should hold: ``key, slices``; None without any.
+
+    One aggregation adds up the bytes of ``value`` per key.  A key above the session's
+    ``keyfold.task.bytes`` gets one slice for each such share, whatever part of all rows it
+    holds.  The result is stored in the shared folder.
+    """
+    shared_dir(df.sparkSession)
+    share = task_bytes(df.sparkSession)
+    width = F.coalesce(F.octet_length(F.col(value).cast("string")), F.lit(0)) + _VALUE_OVERHEAD
+    sizes = df.groupBy(F.col(key).alias("key")).agg(F.sum(width).alias("bytes"))
+    large = sizes.where(F.col("bytes") > share).select("key", F.ceil(F.col("bytes") / share).alias("slices")).checkpoint()
+    width = F.coalesce(F.octet_length(F.col("key").cast("string")), F.lit(0)) + _VALUE_OVERHEAD
+    size = large.agg(F.sum(width)).first()[0]
+    if size is None:
+        return None
+    return F.broadcast(large) if size <= _BROADCAST_BYTES else large
+
+
+def _with_slices(tagged: DataFrame, hot_keys: DataFrame | Sequence, salt_buckets: int, how: str) -> DataFrame:
+    """``tagged`` with the number of slices of each row's key; ``how`` joins hot keys to it."""
+    if isinstance(hot_keys, DataFrame):
+        hot = hot_keys.select(F.col("key").alias(_HOT), F.col("slices").cast("bigint").alias(_SLICES))
+        return tagged.join(hot, F.col(_KEY).eqNullSafe(F.col(_HOT)), how).drop(_HOT)
+    is_hot = F.coalesce(F.col(_KEY).isin(hot_keys), F.lit(False)) if hot_keys else F.lit(False)
+    if how == "left":
+        return tagged.withColumn(_SLICES, F.when(is_hot, F.lit(salt_buckets).cast("bigint")))
+    if how == "left_anti":
+        return tagged.where(F.col(_KEY).isNull() | ~F.col(_KEY).isin(hot_keys))
+    return tagged.where(F.col(_KEY).isin(hot_keys)).withColumn(_SLICES, F.lit(salt_buckets).cast("bigint"))
+
+
+def _named(hot_keys: DataFrame | Sequence | None) -> DataFrame | list:
+    return hot_keys if isinstance(hot_keys, DataFrame) else [k for k in (hot_keys or []) if k is not None]
+
+
+def _slice(distinct: bool) -> Column:
+    """The slice of a row among those of its key."""
+    basis = F.col(_VAL)["id"] if distinct else F.xxhash64(F.col(_VAL), F.monotonically_increasing_id())
+    return F.pmod(F.xxhash64(basis), F.col(_SLICES))
 
 
 def _tagged(
@@ -63,8 +112,8 @@ def cogroup(
     key: str = "key",
     value: str = "value",
     row_id: str | None = None,
-    hot_keys: Sequence | Mapping | None = None,
-    salt_buckets: int | None = None,
+    hot_keys: DataFrame | Sequence | None = None,
+    salt_buckets: int = 32,
     ordered: bool = True,
 ) -> DataFrame:
     """Co-group any number of keyed inputs.
@@ -76,9 +125,8 @@ def cogroup(
     rows of one side sharing a ``row_id`` count once.  ``ordered=False`` skips the sort
     when the consumer does not need it.
 
-    ``hot_keys`` lists keys to aggregate in salted slices, or maps them to their share of
-    the rows; ``salt_buckets`` defaults to about one shuffle partition of rows per slice
-    for the largest share (32 when no shares are given).
+    ``hot_keys`` are aggregated in slices: the table that :func:`large_keys` gives, or a list
+    of keys to deal into ``salt_buckets`` slices each.
     """
     names = list(sides)
     distinct = row_id is not None
@@ -91,24 +139,12 @@ def cogroup(
             F.col(_KEY).alias(key), *[_finish(F.col(n), distinct).alias(n) for n in names]
         )
 
-    hot = [k for k in (hot_keys or []) if k is not None]
-    if salt_buckets is None:
-        if isinstance(hot_keys, Mapping) and hot:
-            from keyfold.operators.sketches import salt_slices
-
-            salt_buckets = salt_slices(tagged.sparkSession, max(hot_keys[k] for k in hot))
-        else:
-            salt_buckets = 32
-    if not hot or salt_buckets <= 1:
+    hot = _named(hot_keys)
+    if isinstance(hot, list) and (not hot or salt_buckets <= 1):
         return single_phase(tagged)
 
-    is_hot = F.col(_KEY).isin(hot)
-    cold = single_phase(tagged.where(F.col(_KEY).isNull() | ~is_hot))
-
-    salt_basis = F.col(_VAL)["id"] if distinct else F.xxhash64(F.col(_VAL), F.monotonically_increasing_id())
-    salted = tagged.where(is_hot).withColumn(
-        _SALT, F.pmod(F.xxhash64(salt_basis), F.lit(salt_buckets))
-    )
+    cold = single_phase(_with_slices(tagged, hot, salt_buckets, "left_anti"))
+    salted = _with_slices(tagged, hot, salt_buckets, "inner").withColumn(_SALT, _slice(distinct))
     partial = salted.groupBy(_KEY, _SALT).agg(
         *[_collect(i, distinct, ordered).alias(n) for i, n in enumerate(names)]
     )
@@ -130,7 +166,7 @@ def cogroup_staged(
     key: str = "key",
     value: str = "value",
     row_id: str | None = None,
-    hot_keys: Sequence | None = None,
+    hot_keys: DataFrame | Sequence | None = None,
     salt_buckets: int = 32,
 ) -> DataFrame:
     """:func:`cogroup` that reads its inputs once, staging phase one in a table at ``stage``.
@@ -138,31 +174,26 @@ def cogroup_staged(
     Every row gets a salt (a slice number for hot keys, 0 otherwise) and one aggregation on
     ``(key, salt)`` does all the grouping, behind a single exchange.  That result is written
     to ``stage``; cold keys are final there, and only the slices of hot keys are merged
-    afterwards, from the stored table.  ``hot_keys`` may hold literal values or Column
-    expressions (for composite keys).  The result has the same columns as ``cogroup``.
+    afterwards, from the stored table.  ``hot_keys`` and the result are as in ``cogroup``.
     """
     from keyfold.operators.sinks import write_table
 
     names = list(sides)
     distinct = row_id is not None
     tagged = _tagged(sides, key, value, row_id)
-    hot = [k for k in (hot_keys or []) if k is not None]
-    is_hot = F.col(_KEY).isin(hot) if hot else F.lit(False)
-    if distinct:
-        basis = F.col(_VAL)["id"]
-    else:
-        basis = F.xxhash64(F.col(_VAL), F.monotonically_increasing_id())
-    salt = F.when(is_hot, F.pmod(F.xxhash64(basis), F.lit(max(salt_buckets, 1)))).otherwise(F.lit(0))
-    partial = tagged.withColumn(_SALT, salt.cast("bigint")).groupBy(_KEY, _SALT).agg(
+    hot = _named(hot_keys)
+    sliced = _with_slices(tagged, hot, salt_buckets, "left").withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1)))
+    salt = F.when(F.col(_SLICES) > 1, _slice(distinct)).otherwise(F.lit(0))
+    partial = sliced.withColumn(_SALT, salt).groupBy(_KEY, _SLICES, _SALT).agg(
         *[_collect(i, distinct).alias(n) for i, n in enumerate(names)]
     )
     stored = write_table(partial, stage)
-    stored_hot = F.col(_KEY).isin(hot) if hot else F.lit(False)
-    cold = stored.where(~stored_hot | F.col(_KEY).isNull()).select(_KEY, *names)
-    merged = stored.where(stored_hot).groupBy(_KEY).agg(
-        *[F.sort_array(F.flatten(F.collect_list(n))).alias(n) for n in names]
-    )
-    both = cold.unionByName(merged) if hot else cold
+    both = stored.where(F.col(_SLICES) == 1).select(_KEY, *names)
+    if isinstance(hot, DataFrame) or hot:
+        merged = stored.where(F.col(_SLICES) > 1).groupBy(_KEY).agg(
+            *[F.sort_array(F.flatten(F.collect_list(n))).alias(n) for n in names]
+        )
+        both = both.unionByName(merged)
     return both.select(
         F.col(_KEY).alias(key), *[_finish(F.col(n), distinct).alias(n) for n in names]
     )
@@ -174,7 +205,7 @@ def group_values(
     value: str = "value",
     out: str = "values",
     row_id: str | None = None,
-    hot_keys: Sequence | None = None,
+    hot_keys: DataFrame | Sequence | None = None,
 ) -> DataFrame:
     """All non-null values of each key of one input, ascending, repeats kept."""
     return cogroup({out: df}, key=key, value=value, row_id=row_id, hot_keys=hot_keys)

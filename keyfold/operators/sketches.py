@@ -23,7 +23,6 @@ def frequent_items(
     df: DataFrame,
     col: str,
     min_share: float,
-    max_items: int = 200,
     tracked: int = 10000,
     item_col: str = "item",
     share_col: str = "share",
@@ -33,10 +32,11 @@ def frequent_items(
     A frequent-items sketch (``approx_top_k``) tracks at most ``tracked`` counters per task;
     its count error is a small fraction of the row count (about ``3.5 / tracked``), so
     shares are accurate to well under 0.001 with the default.  Null items are ignored in
-    the output but counted in the total.  At most ``max_items`` rows come out, which bounds
-    the result whatever the data.
+    the output but counted in the total.  At most ``1 / min_share`` items can qualify, and all
+    of them are asked for.
     """
-    k = int(max_items)
+    k = int(1 / min_share) + 2
+    tracked = max(tracked, 4 * k)
     agg = df.agg(
         F.expr(f"approx_top_k(`{col}`, {k}, {int(tracked)})").alias("_top"),
         F.count(F.lit(1)).alias("_n"),
@@ -47,53 +47,11 @@ def frequent_items(
     return items.where(F.col(item_col).isNotNull() & (F.col(share_col) >= F.lit(min_share)))
 
 
-def frequent_keys(df: DataFrame, col: str, min_share: float, max_items: int = 100) -> list:
+def frequent_keys(df: DataFrame, col: str, min_share: float) -> list:
     """Keys holding at least ``min_share`` of the rows, as a short Python list.
 
-    The list has at most ``max_items`` entries, so it is safe to collect and to use as a
+    The list has at most ``1 / min_share`` entries, so it is safe to collect and to use as a
     literal ``IN`` list in later plans.
     """
-    rows = frequent_items(df.select(col), col, min_share, max_items).collect()
+    rows = frequent_items(df.select(col), col, min_share).collect()
     return [r[0] for r in rows]
-
-
-# Bytes of input one task handles comfortably; a key below this is never hot.
-TASK_BYTES = 256 * 1024 * 1024
-
-
-def hot_share(spark, input_bytes: int | None = None, floor: float = 0.005) -> float:
-    """Share of all rows above which one key overloads its reducer.
-
-    With ``P`` shuffle partitions an even spread gives each reducer ``1/P`` of the rows, so a
-    single key holding more than that is hot.  A key is also not hot while its rows stay
-    under one task's comfortable input (``TASK_BYTES`` of ``input_bytes``).  ``floor`` keeps
-    the threshold where the frequent-items sketch is accurate and bounds the hot-key list
-    to ``1/floor`` entries.  A result of 1 or more means no key can be hot.
-    """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    share = max(floor, 1.0 / max(partitions, 1))
-    if input_bytes is not None:
-        share = max(share, TASK_BYTES / max(input_bytes, 1))
-    return share
-
-
-def hot_keys(df: DataFrame, col: str, input_bytes: int | None = None) -> dict:
-    """Keys of ``df[col]`` that would overload one reducer, with their estimated shares.
-
-    See :func:`hot_share`.  The sketch pass is skipped entirely when the input is too small
-    for any key to be hot.  At most ``1/floor`` keys come back, so the result is safe to
-    collect and to use as a literal ``IN`` list.
-    """
-    share = hot_share(df.sparkSession, input_bytes)
-    if share >= 1.0:
-        return {}
-    rows = frequent_items(df.select(col), col, share, max_items=int(1 / share) + 1).collect()
-    return {r[0]: float(r[1]) for r in rows}
-
-
-def salt_slices(spark, share: float) -> int:
-    """Slices for a key holding ``share`` of the rows: about one shuffle partition each."""
-    import math
-
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return int(min(max(partitions, 2), max(2, math.ceil(share * partitions))))

@@ -93,7 +93,7 @@ def cogroup_apply(
     row_id: str | None = None,
     out_col: str = "line",
     out_type: str = "string",
-    hot_keys: Sequence | Mapping | None = None,
+    hot_keys: DataFrame | Sequence | None = None,
 ) -> DataFrame:
     """Call ``fn(key, values_of_side_1, values_of_side_2, ...)`` once per key.
 

@@ -7,8 +7,8 @@ spaces and Unicode form all make names different.  Values are copied as stored.
 The report plan is one scan per table, a union, and one hash aggregation on the name.
 Redelivered copies (rows sharing a capture id) are removed inside that aggregation by
 collecting each side as a set of ``(value, capture id)`` pairs, which also sorts values by
-UTF-8 bytes with the id as a tie-breaker.  Names holding a large share of all rows are
-found first with a bounded frequent-items sketch and aggregated in salted slices.
+UTF-8 bytes with the id as a tie-breaker.  Names with more rows than one task should hold are
+found first, by one aggregation of sizes, and aggregated in slices.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import format_fields, quoted_list
-from keyfold.operators.grouping import cogroup, cogroup_staged
+from keyfold.operators.grouping import cogroup, cogroup_staged, large_keys
 from keyfold.operators.ranking import running_total
 from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_lines, write_table
-from keyfold.operators.sketches import approx_distinct, frequent_items, hot_keys, salt_slices
+from keyfold.operators.sketches import approx_distinct, frequent_items
 from keyfold.operators.udfs import cogroup_apply
 from keyfold.session import (
     ensure_library_on_executors,
@@ -80,14 +80,10 @@ def capture_bytes(spark: SparkSession, data_dir: str, sources=("email", "phone")
     )
 
 
-def hot_names(frames: list[DataFrame], input_bytes: int | None = None) -> dict:
-    """Names of ``frames`` that would overload one reducer, with their shares (bounded).
-
-    See :func:`keyfold.operators.sketches.hot_keys`; with ``input_bytes`` the sketch pass
-    is skipped when the input is too small for any name to be hot.
-    """
-    names = reduce(lambda a, b: a.unionByName(b), [f.select("name") for f in frames])
-    return hot_keys(names, "name", input_bytes)
+def hot_names(frames: list[DataFrame]) -> DataFrame | None:
+    """Names whose rows in all ``frames`` are too many for one task, with their slices."""
+    rows = reduce(lambda a, b: a.unionByName(b), [f.select("name", "value") for f in frames])
+    return large_keys(rows, "name", "value")
 
 
 def render_report(grouped: DataFrame, sides: list[str]) -> DataFrame:
@@ -98,7 +94,7 @@ def render_report(grouped: DataFrame, sides: list[str]) -> DataFrame:
 
 
 def report_lines(
-    frames: dict[str, DataFrame], hot_keys: dict | list | None = None
+    frames: dict[str, DataFrame], hot_keys: DataFrame | list | None = None
 ) -> DataFrame:
     """The report over usable capture rows, copies under one capture id counted once.
 
@@ -135,7 +131,7 @@ def _group_key(source: str):
 def _name_key(name):
     return F.struct(
         F.lit(0).alias("kind"),
-        (name if not isinstance(name, str) else F.lit(name)).alias("name"),
+        name.alias("name"),
         F.lit(None).cast("string").alias("source"),
         F.lit(None).cast("bigint").alias("row_id"),
     )
@@ -153,7 +149,7 @@ def _report_job(
         SIDE_COLUMNS[s]: captures(spark, data_dir, s).withColumn("_group", _group_key(s))
         for s in sources
     }
-    hot = hot_names([usable(f) for f in frames.values()], capture_bytes(spark, data_dir, sources))
+    hot = hot_names([usable(f) for f in frames.values()])
     stage = scratch_dir(spark, "report-stage")
     try:
         grouped = cogroup_staged(
@@ -162,8 +158,7 @@ def _report_job(
             key="_group",
             value="value",
             row_id="row_id",
-            hot_keys=[_name_key(n) for n in hot],
-            salt_buckets=salt_slices(spark, max(hot.values())) if hot else 1,
+            hot_keys=None if hot is None else hot.select(_name_key(F.col("key")).alias("key"), "slices"),
         )
         sides = list(frames)
         usable_groups = grouped.where(F.col("_group.kind") == 0).select(
@@ -304,7 +299,7 @@ def address_book(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def _cogroup_as_stored(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> DataFrame:
     frames = {SIDE_COLUMNS[s]: captures(spark, data_dir, s) for s in sources}
-    hot = hot_names(list(frames.values()), capture_bytes(spark, data_dir, sources))
+    hot = hot_names(list(frames.values()))
     return cogroup(frames, key="name", value="value", hot_keys=hot)
 
 
@@ -333,7 +328,7 @@ def quoted_email_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     emails = captures(spark, data_dir, "email").where(F.col("name").isNotNull())
     grouped = cogroup(
         {"emails": emails}, key="name", value="value",
-        hot_keys=hot_names([emails], capture_bytes(spark, data_dir, ("email",))),
+        hot_keys=hot_names([emails]),
     )
     return grouped.select("name", quoted_list("emails").alias("quoted"))
 
@@ -466,7 +461,7 @@ def udf_contact_report(spark: SparkSession, data_dir: str, fn=sorted_contact_lin
     frames = {
         SIDE_COLUMNS[s]: usable(captures(spark, data_dir, s)) for s in ("email", "phone")
     }
-    hot = hot_names(list(frames.values()), capture_bytes(spark, data_dir))
+    hot = hot_names(list(frames.values()))
     return cogroup_apply(frames, "name", fn, row_id="row_id", hot_keys=hot)
 
 
@@ -495,7 +490,6 @@ def apply_contact_batch(
     batch: DataFrame,
     batch_id: int,
     buckets: int | None = None,
-    input_bytes: int | None = None,
 ) -> None:
     """Merge one batch of captures into a stored contact report.
 
@@ -531,7 +525,7 @@ def apply_contact_batch(
     frames = {
         SIDE_COLUMNS[s]: combined.where(F.col("source") == s) for s in ("email", "phone")
     }
-    hot = hot_names([rows], input_bytes)
+    hot = hot_names([combined])
     touched_names = rows.select("name")
     upsert_by_key(
         spark, report_path, report_lines(frames, hot), "name", buckets, keys=touched_names
@@ -555,9 +549,8 @@ def contact_report_incremental(
         if path_exists(spark, report_path)
         else report_buckets(spark, data_dir)
     )
-    size = capture_bytes(spark, data_dir)
-    apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), 1, buckets, size)
-    apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), 2, buckets, size)
+    apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), 1, buckets)
+    apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), 2, buckets)
     return read_stored(spark, report_path, REPORT_STORE_SCHEMA).select("name", "line")
 
 

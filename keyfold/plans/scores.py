@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from keyfold.functions.parity import band_predicate, decile_index
 from keyfold.functions.text import band_line
 from keyfold.operators.compare import multiset_diff
-from keyfold.operators.grouping import cogroup
+from keyfold.operators.grouping import cogroup, large_keys
 from keyfold.operators.ranking import running_total
 from keyfold.operators.routing import Routed, partition_manifest, route
 from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import write_lines, write_table
-from keyfold.operators.sketches import hot_keys
 from keyfold.operators.udfs import index_udf
-from keyfold.session import job_output_dir, path_size_bytes
-from keyfold.sources.tables import read_table, table_path
+from keyfold.session import job_output_dir
+from keyfold.sources.tables import read_table
 
 # Ten fixed-width percentile bands, 0..9, each ten percentiles wide.
 BANDS = 10
@@ -29,10 +28,6 @@ BAND_WIDTH = 10
 RESULT_COLUMNS = ["score_id", "student_id", "percentile"]
 
 
-def _table_bytes(spark: SparkSession, data_dir: str, *tables: str) -> int:
-    return sum(path_size_bytes(spark, table_path(data_dir, t)) for t in tables)
-
-
 def distinct_results(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """``student_scores`` with one row per ``score_id`` (only ``columns`` are read)."""
     cols = list(columns or ["score_id", "student_id", "percentile", "recorded_at"])
@@ -162,7 +157,7 @@ def group_percentiles_by_student(spark: SparkSession, data_dir: str) -> DataFram
     rows = read_table(spark, data_dir, "student_scores").select(
         "student_id", "score_id", "percentile"
     )
-    hot = hot_keys(rows, "student_id", _table_bytes(spark, data_dir, "student_scores"))
+    hot = large_keys(rows, "student_id", "percentile")
     return cogroup(
         {"percentiles": rows},
         key="student_id",

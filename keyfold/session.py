@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "keyfold.output.dir"
+# Bytes of one key that a task may hold; larger keys are split.
+TASK_BYTES_CONF, TASK_BYTES = "keyfold.task.bytes", 256 * 1024 * 1024
 _SUBFOLDER = "keyfold"
 
 
@@ -79,6 +81,11 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How much of one key a task may hold: ``keyfold.task.bytes``, by default 256 MB."""
+    return int(spark.conf.get(TASK_BYTES_CONF, str(TASK_BYTES)))
+
+
 def output_root(spark: SparkSession) -> str:
     """Root for job outputs: ``keyfold.output.dir`` if set, else a subfolder of the shared dir."""
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)

@@ -69,17 +69,26 @@ def test_report_quarantine_matches_sql(spark, sf_mid, odd_dir, which, out_dir):
     assert same_multiset(got, expected), diff(got, expected)
 
 
-def test_report_job_hot_path_matches_sql(spark, sf_mid, out_dir, monkeypatch):
-    from keyfold.operators import frequent_items
-    from keyfold.plans import contacts
+@pytest.fixture
+def small_tasks(spark):
+    """So little per task that many keys are split."""
+    spark.conf.set("keyfold.task.bytes", "600")
+    yield
+    spark.conf.unset("keyfold.task.bytes")
+
+
+@pytest.mark.parametrize("name", ["cogroup_contacts", "contact_report_three_way", "contact_report_incremental", "udf_contact_report", "group_percentiles_by_student"])
+def test_split_keys_match_sql(spark, sf_mid, name, out_dir, small_tasks):
+    check(spark, sf_mid, name, out_dir)
+
 
-    def forced(frames, input_bytes=None):
-        names = frames[0].select("name")
-        for f in frames[1:]:
-            names = names.unionByName(f.select("name"))
-        return {r.item: r.share for r in frequent_items(names, "name", 0.005).collect()}
+def test_report_job_with_split_names_matches_sql(spark, sf_mid, out_dir, small_tasks):
+    from keyfold.plans import contacts
 
-    monkeypatch.setattr(contacts, "hot_names", forced)
+    rows = contacts.tagged_captures(spark, sf_mid)
+    large = {r.key for r in contacts.hot_names([rows]).collect()}
+    counts = {r.name: r["count"] for r in rows.groupBy("name").count().collect()}
+    assert None in large and sum(counts[n] < 0.005 * sum(counts.values()) for n in large) > 3
     _, got = spark_rows(contacts.contact_report(spark, sf_mid, out_dir))
     _, expected = duck_rows(sf_mid, STATEMENTS["contact_report"])
     assert same_multiset(got, expected), diff(got, expected)
