@@ -20,8 +20,8 @@ from keyfold.operators.routing import (
 from keyfold.operators.rows import distinct_by, key_value, map_rows
 from keyfold.operators.sinks import (
     deliver_lines,
+    newest_rows,
     read_stored,
-    upsert_by_key,
     write_batch,
     write_lines,
     write_table,
@@ -37,7 +37,7 @@ __all__ = [
     "Merge", "bounded_sum", "capped_add", "combine_global", "exact_sum", "fold_global",
     "multiset_diff", "cogroup", "cogroup_staged", "group_values", "Routed", "multi_output",
     "partition_manifest", "route", "route_strict", "distinct_by", "key_value", "map_rows",
-    "deliver_lines", "read_stored", "upsert_by_key", "write_batch", "write_lines",
+    "deliver_lines", "read_stored", "newest_rows", "write_batch", "write_lines",
     "write_table", "approx_distinct", "frequent_items", "frequent_keys", "large_keys", "cogroup_apply",
     "emit_udtf", "index_udf", "list_udf",
 ]

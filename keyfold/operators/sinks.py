@@ -1,4 +1,4 @@
-"""Writing results: tables, text lines, per-output folders and keyed upserts.
+"""Writing results: tables, text lines, per-output folders and keyed changes.
 
 Every writer replaces earlier output at its destination, so rerunning a stopped job leaves
 exactly one copy.  Writers that feed later reads return the DataFrame read back from what
@@ -13,16 +13,6 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.session import (
-    path_exists,
-    read_text_file,
-    remove_scratch,
-    scratch_dir,
-    write_text_file,
-)
-
-_BUCKETS_MARKER = "_bucket_count"
-
 
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] | None = None
@@ -67,11 +57,13 @@ def write_batch(
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
     batch_col: str = "batch_id",
+    first: bool = False,
 ) -> None:
     """Write one micro-batch into its own partition of ``path``.
 
     Only the partitions this batch produces are replaced (dynamic partition overwrite), so
-    replaying a batch after a restart rewrites the same files instead of adding copies.
+    replaying a batch after a restart rewrites the same files instead of adding copies.  With
+    ``first``, the table starts anew: all batches of an earlier run are replaced.
     """
     cols = list(partition_by or []) + [batch_col]
     out = df.withColumn(batch_col, F.lit(int(batch_id)))
@@ -79,101 +71,23 @@ def write_batch(
         out = out.where(F.col("line").isNotNull()).select(F.col("line").alias("value"), *cols)
     (
         out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if first else "dynamic")
         .partitionBy(*cols)
         .format(fmt)
         .save(path)
     )
 
 
-def bucket_of(key: str, buckets: int):
-    """Stable hash bucket of a key column, used to lay out keyed tables for upserts."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def store_buckets(spark: SparkSession, path: str, requested: int | None = None) -> int:
-    """Bucket count of the keyed table at ``path``: as recorded, or chosen for a new table.
+def newest_rows(spark: SparkSession, path: str, key: str, schema: str, batch_col: str = "batch_id") -> DataFrame:
+    """Each key's row from the last batch that wrote one, of a table kept by :func:`write_batch`.
 
-    A table's count never changes, since a key's bucket must stay where it is; asking for
-    a different count than the recorded one is an error.
-    """
-    if path_exists(spark, path):
-        recorded = read_text_file(spark, f"{path}/{_BUCKETS_MARKER}")
-        if recorded is None:
-            raise ValueError(f"{path} exists but records no bucket count")
-        count = int(recorded.strip())
-        if requested is not None and requested != count:
-            raise ValueError(f"{path} is laid out in {count} buckets, not {requested}")
-        return count
-    if requested is not None:
-        return requested
-    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def upsert_by_key(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    key: str,
-    buckets: int | None = None,
-    bucket_col: str = "bucket",
-    keys: DataFrame | None = None,
-) -> None:
-    """Insert or replace rows of a keyed table stored at ``path``.
-
-    The table is laid out in ``buckets`` folders by a hash of ``key``, one file per folder.
-    Only the folders that hold an updated key are read and rewritten: each keeps its rows
-    for untouched keys, and its rows for updated keys are replaced by ``updates``.  The
-    new folders are written to a scratch location and then swapped in by dynamic
-    partition overwrite, so a stop at any point leaves each
-    folder either old or new, and replaying the same update yields the same table.
-    ``updates`` must hold one row per key.  A new table gets ``buckets`` folders (by
-    default one per shuffle partition, so a folder is one task's share); an existing table
-    keeps the count it was created with.  ``keys``, when given, must hold exactly the keys
-    of ``updates`` and be cheap to compute; ``updates`` is then evaluated only once and not
-    staged first.
+    Batches only add their changed rows, in a folder each, so a stop while one is written
+    touches no earlier row, and repeating that batch completes it.
     """
-    buckets = store_buckets(spark, path, buckets)
-    upd = updates.withColumn(bucket_col, bucket_of(key, buckets))
-    if not path_exists(spark, path):
-        # The count is recorded first: a stop before the data lands leaves an empty table
-        # that the next run fills, and the dynamic overwrite below keeps the record.
-        write_text_file(spark, f"{path}/{_BUCKETS_MARKER}", str(buckets))
-        (
-            upd.repartition(buckets, bucket_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(bucket_col)
-            .parquet(path)
-        )
-        return
-    stage = scratch_dir(spark, "upsert")
-    merged_stage = scratch_dir(spark, "upsert-merged")
-    try:
-        if keys is None:
-            upd.write.mode("overwrite").parquet(stage)
-            staged = spark.read.schema(upd.schema).parquet(stage)
-            changed = staged.select(key)
-        else:
-            staged = upd
-            changed = keys.select(key).distinct()
-        touched = changed.select(bucket_of(key, buckets).alias(bucket_col)).distinct()
-        current = spark.read.schema(upd.schema).parquet(path)
-        current = current.join(F.broadcast(touched), bucket_col, "left_semi")
-        kept = current.join(changed, key, "left_anti")
-        merged = kept.unionByName(staged).repartition(buckets, bucket_col)
-        merged.write.mode("overwrite").partitionBy(bucket_col).parquet(merged_stage)
-        (
-            spark.read.schema(upd.schema).parquet(merged_stage)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(bucket_col)
-            .parquet(path)
-        )
-    finally:
-        remove_scratch(spark, merged_stage)
-        if path_exists(spark, stage):
-            remove_scratch(spark, stage)
+    stored = read_stored(spark, path, f"{schema}, {batch_col} int")
+    values = [c for c in stored.columns if c not in (key, batch_col)]
+    newest = stored.groupBy(key).agg(F.max_by(F.struct(*values), batch_col).alias("_newest"))
+    return newest.select(key, "_newest.*")
 
 
 def deliver_lines(

@@ -24,18 +24,16 @@ from pyspark.sql import functions as F
 from keyfold.functions.text import format_fields, quoted_list
 from keyfold.operators.grouping import cogroup, cogroup_staged, large_keys
 from keyfold.operators.ranking import running_total
-from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_lines, write_table
+from keyfold.operators.sinks import newest_rows, read_stored, write_batch, write_lines, write_table
 from keyfold.operators.sketches import approx_distinct, frequent_items
 from keyfold.operators.udfs import cogroup_apply
 from keyfold.session import (
     ensure_library_on_executors,
     job_output_dir,
-    path_exists,
-    path_size_bytes,
     remove_scratch,
     scratch_dir,
 )
-from keyfold.sources.tables import read_table, table_path
+from keyfold.sources.tables import read_table
 
 # Capture sources: source tag -> (table, capture id column, value column).
 CONTACT_SOURCES: dict[str, tuple[str, str, str]] = {
@@ -73,13 +71,6 @@ def usable(df: DataFrame) -> DataFrame:
     return df.where(F.col("name").isNotNull() & F.col("value").isNotNull())
 
 
-def capture_bytes(spark: SparkSession, data_dir: str, sources=("email", "phone")) -> int:
-    """Stored size of the capture tables of ``sources``."""
-    return sum(
-        path_size_bytes(spark, table_path(data_dir, CONTACT_SOURCES[s][0])) for s in sources
-    )
-
-
 def hot_names(frames: list[DataFrame]) -> DataFrame | None:
     """Names whose rows in all ``frames`` are too many for one task, with their slices."""
     rows = reduce(lambda a, b: a.unionByName(b), [f.select("name", "value") for f in frames])
@@ -469,68 +460,28 @@ def udf_contact_report(spark: SparkSession, data_dir: str, fn=sorted_contact_lin
 INCREMENT_SPLIT = datetime.datetime(2026, 4, 1, tzinfo=datetime.timezone.utc)
 
 # Layouts of the stored report and of the stored captures of the incremental report.
-REPORT_STORE_SCHEMA = "name string, line string, bucket int"
-CAPTURE_STORE_SCHEMA = (
-    "source string, row_id bigint, name string, value string, bucket int, batch_id int"
-)
+REPORT_STORE_SCHEMA = "name string, line string"
+CAPTURE_STORE_SCHEMA = "source string, row_id bigint, name string, value string, batch_id int"
 
-# Input bytes per bucket of a stored report; a bucket is rewritten by one task.
-BYTES_PER_BUCKET = 512 * 1024 * 1024
 
-
-def report_buckets(spark: SparkSession, data_dir: str, sources=("email", "phone")) -> int:
-    """Bucket count for a stored report: about one bucket per 512 MB of capture input."""
-    size = capture_bytes(spark, data_dir, sources)
-    return int(max(8, -(-size // BYTES_PER_BUCKET)))
-
-
-def apply_contact_batch(
-    spark: SparkSession,
-    store: str,
-    batch: DataFrame,
-    batch_id: int,
-    buckets: int | None = None,
-) -> None:
+def apply_contact_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int, first: bool = False) -> None:
     """Merge one batch of captures into a stored contact report.
 
-    ``batch`` has ``source, row_id, name, value``.  The store keeps ``report/`` (name,
-    line) and ``batch_captures/`` (usable captures), both laid out by a hash bucket of the
-    name; captures are further split into one ``batch_id`` folder per batch.  Only names
-    the batch touches are recomputed, from their earlier captures (read from the touched
-    buckets only) plus the batch, and only the report buckets holding them are rewritten.
-    Copies under one capture id count once, whichever batches they arrive in.  The report
-    is updated before the batch's captures are stored, and both writes replace rather than
-    add, so replaying a batch leaves the store unchanged.
+    ``batch`` has ``source, row_id, name, value``.  The store keeps the usable captures in
+    ``batch_captures/`` and the lines of the names that each batch changed in ``report/``, both
+    in one folder per batch.  Only those names are computed, from all their captures up to
+    this batch; nothing stored earlier is written again.  Copies under one capture id count
+    once, whichever batches they arrive in.  Repeating a batch leaves the store unchanged.
+    The ``first`` batch replaces the store.
     """
-    from keyfold.operators.sinks import bucket_of, store_buckets, write_batch
-
-    report_path = f"{store}/report"
     captures_path = f"{store}/batch_captures"
-    buckets = store_buckets(spark, report_path, buckets)
-    rows = usable(batch).select(
-        "source", "row_id", "name", "value", bucket_of("name", buckets).alias("bucket")
-    )
-    if path_exists(spark, captures_path):
-        touched_buckets = rows.select("bucket").distinct()
-        earlier = (
-            read_stored(spark, captures_path, CAPTURE_STORE_SCHEMA)
-            .where(F.col("batch_id") != batch_id)
-            .join(F.broadcast(touched_buckets), "bucket", "left_semi")
-            .join(rows.select("name").distinct(), "name", "left_semi")
-            .select("source", "row_id", "name", "value")
-        )
-        combined = earlier.unionByName(rows.drop("bucket"))
-    else:
-        combined = rows.drop("bucket")
-    frames = {
-        SIDE_COLUMNS[s]: combined.where(F.col("source") == s) for s in ("email", "phone")
-    }
-    hot = hot_names([combined])
-    touched_names = rows.select("name")
-    upsert_by_key(
-        spark, report_path, report_lines(frames, hot), "name", buckets, keys=touched_names
-    )
-    write_batch(rows, captures_path, batch_id, partition_by=["bucket"])
+    write_batch(usable(batch).select("source", "row_id", "name", "value"), captures_path, batch_id, first=first)
+    stored = read_stored(spark, captures_path, CAPTURE_STORE_SCHEMA)
+    rows = stored.where(F.col("batch_id") <= batch_id)
+    if not first:
+        rows = rows.join(stored.where(F.col("batch_id") == batch_id).select("name").distinct(), "name", "left_semi")
+    frames = {SIDE_COLUMNS[s]: rows.where(F.col("source") == s) for s in ("email", "phone")}
+    write_batch(report_lines(frames, hot_names([rows])), f"{store}/report", batch_id, first=first)
 
 
 def contact_report_incremental(
@@ -543,15 +494,9 @@ def contact_report_incremental(
     out = out_dir or job_output_dir(spark, "contact_report_incremental", data_dir)
     rows = tagged_captures(spark, data_dir)
     cut = F.lit(split_at)
-    report_path = f"{out}/report"
-    buckets = (
-        store_buckets(spark, report_path)
-        if path_exists(spark, report_path)
-        else report_buckets(spark, data_dir)
-    )
-    apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), 1, buckets)
-    apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), 2, buckets)
-    return read_stored(spark, report_path, REPORT_STORE_SCHEMA).select("name", "line")
+    apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), 1, first=True)
+    apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), 2)
+    return newest_rows(spark, f"{out}/report", "name", REPORT_STORE_SCHEMA)
 
 
 # The jobs of this module, in the order they are documented.

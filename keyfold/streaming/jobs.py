@@ -20,12 +20,11 @@ from keyfold.functions.parity import decile_index, parity_index
 from keyfold.functions.text import band_line, format_fields, quoted_list, value_text
 from keyfold.operators.combine import to_bigint_checked
 from keyfold.operators.routing import route
-from keyfold.operators.sinks import read_stored, store_buckets, upsert_by_key, write_batch, write_table
+from keyfold.operators.sinks import newest_rows, read_stored, write_batch, write_table
 from keyfold.plans.contacts import (
     CONTACT_SOURCES,
     REPORT_STORE_SCHEMA,
     SIDE_COLUMNS,
-    report_buckets,
 )
 from keyfold.session import job_output_dir, path_exists
 from keyfold.sources.tables import stream_table
@@ -88,8 +87,8 @@ def _stream_report(
     """Run the report of ``sources`` as a stream into ``out`` and return the stored lines.
 
     State per name is the set of its ``(value, capture id)`` pairs per source, so a
-    capture redelivered in a later batch is not counted twice.  Each batch upserts the
-    lines of the names it changed into ``report/``.
+    capture redelivered in a later batch is not counted twice.  Each batch adds the
+    lines of the names it changed to ``report/``, where the newest line of a name counts.
     """
     streams = [_contact_stream(spark, data_dir, s, max_files_per_trigger) for s in sources]
     rows = reduce(lambda a, b: a.unionByName(b), streams)
@@ -100,32 +99,21 @@ def _stream_report(
         *[F.collect_set(F.when(F.col("source") == s, pair)).alias(SIDE_COLUMNS[s]) for s in sources]
     )
     report_path = f"{out}/report"
-    buckets = (
-        store_buckets(spark, report_path)
-        if path_exists(spark, report_path)
-        else report_buckets(spark, data_dir, sources)
-    )
 
     def values(c: str):
         return F.transform(F.sort_array(F.col(c)), lambda x: x["v"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         line = format_fields(F.col("name"), *[quoted_list(values(c)) for c in sides])
-        lines = batch.select("name", line.alias("line")).persist()
-        try:
-            upsert_by_key(
-                spark, report_path, lines, "name", buckets, keys=lines.select("name")
-            )
-        finally:
-            lines.unpersist()
+        write_batch(batch.select("name", line.alias("line")), report_path, batch_id)
 
     run(
-        state.writeStream.outputMode("update").foreachBatch(upsert),
+        state.writeStream.outputMode("update").foreachBatch(store),
         f"{out}/_checkpoint",
         trigger,
         until_idle,
     )
-    return read_stored(spark, report_path, REPORT_STORE_SCHEMA).select("name", "line")
+    return newest_rows(spark, report_path, "name", REPORT_STORE_SCHEMA)
 
 
 def stream_contact_report(

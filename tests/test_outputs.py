@@ -85,44 +85,38 @@ def test_replayed_batch_replaces_its_own_files(spark, tmp_path):
     assert sorted(r.batch_id for r in back.select("batch_id").distinct().collect()) == [0, 1]
 
 
-def test_upsert_replaces_keys_and_replay_is_stable(spark, tmp_path):
-    from keyfold.operators import upsert_by_key
-
-    path = str(tmp_path / "store")
-    first = spark.createDataFrame([(f"k{i}", "old") for i in range(40)], "name string, line string")
-    upsert_by_key(spark, path, first, "name", buckets=4)
-    update = spark.createDataFrame([("k1", "new"), ("k39", "new"), ("k99", "new")], "name string, line string")
-    upsert_by_key(spark, path, update, "name", buckets=4)
-    upsert_by_key(spark, path, update, "name", buckets=4)
-    got = {r.name: r.line for r in spark.read.parquet(path).collect()}
-    assert len(got) == 41
-    assert got["k1"] == got["k39"] == got["k99"] == "new" and got["k2"] == "old"
-    with pytest.raises(ValueError):
-        upsert_by_key(spark, path, update, "name", buckets=8)
-
-
-def test_upsert_with_known_keys_matches_staged_upsert(spark, tmp_path):
-    from keyfold.operators import upsert_by_key
-
-    base = spark.createDataFrame([(f"k{i}", "old") for i in range(30)], "name string, line string")
-    update = spark.createDataFrame([("k3", "new"), ("k77", "new")], "name string, line string")
-    results = []
-    for with_keys in (False, True):
-        path = str(tmp_path / f"store{with_keys}")
-        upsert_by_key(spark, path, base, "name", buckets=3)
-        keys = update.select("name") if with_keys else None
-        upsert_by_key(spark, path, update, "name", buckets=3, keys=keys)
-        results.append(sorted(tuple(r) for r in spark.read.parquet(path).select("name", "line").collect()))
-    assert results[0] == results[1]
-    assert ("k3", "new") in results[1] and ("k3", "old") not in results[1] and len(results[1]) == 31
-
-
-def test_upsert_recovers_from_a_store_with_only_its_bucket_record(spark, tmp_path):
-    from keyfold.operators import upsert_by_key
-    from keyfold.session import write_text_file
-
-    path = str(tmp_path / "store")
-    write_text_file(spark, f"{path}/_bucket_count", "3")
-    rows = spark.createDataFrame([("a", "1"), ("b", "2")], "name string, line string")
-    upsert_by_key(spark, path, rows, "name", buckets=3)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).select("name", "line").collect()) == [("a", "1"), ("b", "2")]
+def test_stopped_batch_loses_no_rows(spark, tmp_path):
+    from keyfold.operators import newest_rows, write_batch
+
+    path, schema = str(tmp_path / "store"), "name string, line string"
+    write_batch(spark.createDataFrame([(f"k{i}", "old") for i in range(40)], schema), path, 0)
+    untouched = {f: f.stat().st_mtime_ns for f in (tmp_path / "store" / "batch_id=0").iterdir()}
+    update = spark.createDataFrame([("k1", "new"), ("k39", "new"), ("k99", "new")], schema)
+    write_batch(update, path, 1)
+    # A stop inside the second write can leave its folder missing; the batch is then repeated.
+    (tmp_path / "store" / "batch_id=1").rename(tmp_path / "unfinished")
+    assert {r.line for r in newest_rows(spark, path, "name", schema).collect()} == {"old"}
+    for _ in range(2):
+        write_batch(update, path, 1)
+        got = {r.name: r.line for r in newest_rows(spark, path, "name", schema).collect()}
+        assert len(got) == 41
+        assert got["k1"] == got["k39"] == got["k99"] == "new" and got["k2"] == "old"
+    assert untouched == {f: f.stat().st_mtime_ns for f in (tmp_path / "store" / "batch_id=0").iterdir()}
+
+
+def test_first_batch_replaces_an_earlier_run(spark, tmp_path):
+    from keyfold.plans.contacts import REPORT_STORE_SCHEMA, apply_contact_batch
+    from keyfold.operators import newest_rows
+
+    def captures(*rows):
+        return spark.createDataFrame(rows, "source string, row_id long, name string, value string")
+
+    store = str(tmp_path / "store")
+    apply_contact_batch(spark, store, captures(("email", 1, "Ada", "a"), ("email", 2, "Bo", "b")), 1, first=True)
+    apply_contact_batch(spark, store, captures(("phone", 1, "Ada", "5"), ("email", 1, "Ada", "a")), 2)
+    lines = newest_rows(spark, f"{store}/report", "name", REPORT_STORE_SCHEMA)
+    assert sorted(r.line for r in lines.collect()) == ["Ada; ['a']; ['5']", "Bo; ['b']; []"]
+    apply_contact_batch(spark, store, captures(("email", 3, "Cy", "c")), 1, first=True)
+    apply_contact_batch(spark, store, captures(("email", 3, "Cy", "c")).limit(0), 2)
+    lines = newest_rows(spark, f"{store}/report", "name", REPORT_STORE_SCHEMA)
+    assert [r.line for r in lines.collect()] == ["Cy; ['c']; []"]

@@ -12,7 +12,6 @@ from keyfold.session import (
     remove_scratch,
     scratch_dir,
     shared_dir,
-    write_text_file,
 )
 
 
@@ -32,15 +31,9 @@ def test_shared_dir_is_set(spark):
 def test_scratch_folders_are_unique_and_only_they_can_be_removed(spark, tmp_path):
     first, second = scratch_dir(spark, "x"), scratch_dir(spark, "x")
     assert first != second and "/_scratch/" in first
-    write_text_file(spark, f"{first}/marker", "1")
+    spark.range(1).write.parquet(f"{first}/marker")
     assert path_exists(spark, first)
     remove_scratch(spark, first)
     assert not path_exists(spark, first)
     with pytest.raises(ValueError):
         remove_scratch(spark, str(tmp_path))
-
-
-def test_report_buckets_grow_with_input(spark, sf_small):
-    from keyfold.plans.contacts import report_buckets
-
-    assert report_buckets(spark, sf_small) == 8
