@@ -7,9 +7,13 @@ signatures are alike, the closest rows share long ones, elsewhere short ones are
 
 Nearby rows are compared by the parity sketches of their sets: the bits in which two sketches
 differ are never more than the shingles in which the sets do, so no similar pair is lost there.
-What is left is confirmed on full shingle sets, in two rounds.  First each document is held
-against its closest neighbour, which joins most groups.  Then every row looks much further along
-each order, but only at documents that are still in another component.
+What is left is confirmed on full shingle sets.  First each document is held against its closest
+neighbour, which joins most groups.  Then every row looks much further along each order, but only
+at documents that are still in another component.
+
+A last round finds every link that the orders missed.  With all shingles in one common order,
+similar sets share one of their first few, so documents of different components that do are
+compared, however many there are.  The order puts frequent shingles last to keep such groups small.
 """
 
 from __future__ import annotations
@@ -30,6 +34,12 @@ TREES, DEPTH, LEAST_DEPTH = 12, 6, 2
 #: How many rows to look ahead in an order, in the first and in the second round.
 NEAR, FAR = 4, 96
 SKETCH_BITS = 512
+#: Documents in which frequent shingles are looked for, and how many of those are told apart.
+SAMPLE, FREQUENT = 4_000, 1 << 17
+#: Documents that share a shingle are compared in blocks of about so many.
+BLOCK = 1024
+#: Up to so many ids go to the texts; with more, the texts are dealt out by id.
+SENT_IDS = 500_000
 
 _FACTORS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 _CHUNK = 1 << 14
@@ -48,8 +58,40 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((cells & 1).astype(np.uint8))
 
 
-def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, same`` (equal for equal sets, null without words), signature and sketch."""
+def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a sample share, sorted, and in how many they are.
+
+    They only decide which shingles come last in the common order; any order finds all links.
+    """
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(found := list(shingle_sets(batch["text"], words))):
+                shingles, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"shingle": shingles.view(np.int64), "n": n})
+
+    one_in = max(1, docs.count() // SAMPLE)
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text")
+    counts = sample.mapInPandas(tally, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = counts.filter("n > 2").orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
+    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], rows["n"].to_numpy(np.int64)[order]
+
+
+def _leading(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The first shingles in the common order, one of which every ``percent`` % similar set shares."""
+    known, counts = frequent
+    wanted = len(shingles) - -(-len(shingles) * percent // 100) + 1
+    if len(known):
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        shingles = shingles[np.argsort(np.where(known[at] == shingles, counts[at], 0), kind="stable")]
+    return shingles[:wanted].view(np.int64)
+
+
+def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, n_shingles, same`` (equal for equal sets, null without words), signature, sketch and leading shingles."""
+    frequent = _frequent(docs, words)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -57,13 +99,14 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
             for shingles in shingle_sets(batch["text"], words):
                 if len(shingles):
                     sums = np.array([len(shingles), shingles.sum(), mixed(shingles + np.uint64(1)).sum()], np.uint64)
-                    rows.append((len(shingles), sums.tobytes(), _signature(shingles).tobytes(), _sketch(shingles).tobytes()))
+                    leading = _leading(shingles, frequent, percent)
+                    rows.append((len(shingles), sums.tobytes(), _signature(shingles).tobytes(), _sketch(shingles).tobytes(), leading))
                 else:
-                    rows.append((0, None, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "same", "signature", "sketch"])
+                    rows.append((0, None, None, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "same", "signature", "sketch", "leading"])
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), out], axis=1)
 
-    layout = "doc_id string, n_shingles long, same binary, signature binary, sketch binary"
+    layout = "doc_id string, n_shingles long, same binary, signature binary, sketch binary, leading array<long>"
     return docs.mapInPandas(measure, layout).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
@@ -138,6 +181,79 @@ def _candidates(classes: DataFrame, percent: int, apart: bool) -> DataFrame:
     return ordered.mapInPandas(_neighbours(percent, apart), "u long, v long, alike double").distinct()
 
 
+def _apart(percent: int) -> Callable:
+    """Find all pairs from different components that can be similar, in rows sorted by shingle and cell."""
+
+    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        key, low, high, block, ids, groups, sizes, place = (
+            rows[c].to_numpy() for c in ("key", "low", "high", "block", "id", "component", "n_shingles", "place")
+        )
+        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+        fresh = np.concatenate(([True], (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
+        rank = np.arange(len(rows)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
+        left = sizes - place  # shingles from this one on: no more are common if it is the first common one
+        found, later, step = [], np.flatnonzero(rank), 1
+        while len(later):
+            a, b = later, later - step
+            both = sizes[a] + sizes[b]
+            near = (groups[a] != groups[b]) & (np.minimum(left[a], left[b]) * (100 + percent) >= both * percent)
+            near &= (low[a] == high[a]) | (block[a] != block[b])
+            a, b, both = a[near], b[near], both[near]
+            unlike = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+            near = unlike * (100 + percent) <= both * (100 - percent)
+            found.append((ids[a[near]], ids[b[near]]))
+            step += 1
+            later = later[rank[later] >= step]
+        u, v = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (ids[:0], ids[:0])
+        return pd.DataFrame({"u": np.maximum(u, v), "v": np.minimum(u, v)}).drop_duplicates()
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = None
+        for batch in batches:
+            rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+            if not len(rows):
+                continue
+            last = (rows[["key", "low", "high"]] == rows[["key", "low", "high"]].iloc[-1]).all(axis=1)
+            waiting = rows[last]
+            if not last.all():
+                yield pairs(rows[~last])
+        if waiting is not None:
+            yield pairs(waiting)
+
+    return look
+
+
+def _missed(measured: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs from different components that share a leading shingle and can be similar.
+
+    Documents with a frequent shingle are dealt into blocks, and each pair of blocks is a cell of
+    its own, so no task gets all of them.
+    """
+    leading = stored(
+        measured.select(F.col("doc_id").alias("id"), "leading").join(classes.select("id", "component"), "id")
+    )
+    shared = (
+        leading.select("component", F.explode("leading").alias("key"))
+        .groupBy("key")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))
+        .filter("least < most")
+        .select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    )
+    rows = leading.select("id", F.posexplode("leading").alias("place", "key")).join(shared, "key")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    cells = (
+        rows.join(classes.select("id", "component", "n_shingles", "sketch"), "id")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .drop("blocks", "other")
+    )
+    cell = ["key", "low", "high"]
+    dealt = cells.repartition(2 * shuffle_partitions(classes.sparkSession), *cell).sortWithinPartitions(*cell)
+    return dealt.mapInPandas(_apart(percent), "u long, v long").distinct()
+
+
 def _shingle_table(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,7 +262,9 @@ def _shingle_table(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 sets = [s.view(np.int64) for s in shingle_sets(part["text"], words)]
                 yield pd.DataFrame({"id": part["id"].to_numpy(), "shingles": sets})
 
-    wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id")
+    wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
+        F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id"
+    )
     return wanted.mapInPandas(cut, "id long, shingles array<long>")
 
 
@@ -175,7 +293,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     python_ready(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    measured = stored(_signatures(docs.select(F.col("doc_id").cast("string"), "text"), words))
+    measured = stored(_signatures(docs.select(F.col("doc_id").cast("string"), "text"), words, percent))
     usable = measured.filter("same IS NOT NULL AND doc_id IS NOT NULL")
     classes = stored(
         usable.groupBy("same").agg(F.min(F.struct(F.col("doc_id").alias("id"), "n_shingles", "signature", "sketch")).alias("first")).select("same", "first.*")
@@ -189,7 +307,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     joined = classes.join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
     others = _candidates(joined, percent, apart=True).join(closest, ["u", "v"], "left_anti")
     tree_links = first.select(F.col("id").alias("u"), F.col("component").alias("v"))
-    linked = components(tree_links.unionByName(_confirmed(others, sets, percent)))
+    second = components(tree_links.unionByName(_confirmed(others, sets, percent)))
+
+    joined = classes.join(second, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    missed = stored(_missed(measured, joined, percent))
+    sets = stored(_shingle_table(docs, missed.select(F.explode(F.array("u", "v")).alias("id")).distinct(), words))
+    tree_links = second.select(F.col("id").alias("u"), F.col("component").alias("v"))
+    linked = components(tree_links.unionByName(_confirmed(missed, sets, percent)))
 
     groups = classes.join(linked, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     return measured.withColumn("same", F.when(F.col("doc_id").isNotNull(), F.col("same"))).join(groups, "same", "left").select(

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -60,6 +61,31 @@ def test_made_up_groups(spark):
         assert {tuple(r) for r in rows} == expected(texts, words, percent)
 
 
+def test_thousands_of_varied_copies(spark):
+    """Each copy lacks 4 of 200 words; only those that lack 3 of the same are 98 % similar."""
+    rng = random.Random(8)
+    lacking = {frozenset(rng.sample(range(200), 4)) for _ in range(3000)}
+    for some in rng.sample(sorted(map(sorted, lacking)), 60):
+        lacking.add(frozenset([*some[:3], rng.choice([w for w in range(200) if w not in some])]))
+    copies = sorted(map(sorted, lacking))
+    rng.shuffle(copies)
+    root = list(range(len(copies)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    first: dict[tuple, int] = {}
+    for i, some in enumerate(copies):
+        for three in itertools.combinations(some, 3):
+            x, y = find(i), find(first.setdefault(three, i))
+            root[max(x, y)] = min(x, y)
+    rows = [(i, " ".join(f"w{w}" for w in range(200) if w not in some), None, None) for i, some in enumerate(copies)]
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), 1, 98).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: find(i) for i in range(len(copies))}
+
+
 def test_empty_table_repeated_rows_and_null_ids(spark):
     rows = [(1, "a b c d", "", ""), (1, "a b c d", "", ""), (None, "a b c d", "", ""), (2**60 + 1, "a B c D", "", "")]
     docs = spark.createDataFrame(rows, SCHEMA)
