@@ -4,7 +4,9 @@ A passage is repeated when ``length`` bytes in a row also start earlier.  To fin
 parallel, every text is cut into overlapping stretches around anchors: short byte strings picked
 by their own content, so that equal passages have equal anchors.  Each window of ``length``
 bytes lies in exactly one stretch.  Equal stretches need no more than a comparison of hashes;
-different stretches around equal anchors are compared by a Burrows-Wheeler transform.
+different stretches around equal anchors are compared by a Burrows-Wheeler transform.  Where an
+anchor is so frequent that its stretches would not fit one transform, their windows are dealt out
+one by one and compared by hashes.
 
 On the transform, groups of rows with a common prefix are split breadth first: extending all
 groups backward by one character gives the rows whose common prefix is one byte longer.  Common
@@ -34,6 +36,7 @@ _LIMIT = 1 << 20
 _PLACE = np.uint64(_LIMIT - 1)
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _TRANSFORM_BYTES = 1 << 20
+LARGEST_BYTES = 2 << 20  # of different stretches around one anchor that are transformed together
 _tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
 
@@ -242,10 +245,33 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, repeats``: where repeated windows start, as ``start * 65536 + number of windows``."""
-    python_ready(docs.sparkSession)
-    texts = _keyed(docs)
+def _single_windows(length: int):
+    """Each window of the given stretches by itself, with two hashes of its bytes."""
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text, places in batch.itertuples(index=False, name=None):
+                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+                found = []
+                for at in places.tolist():
+                    start, count = at >> 16, at & 65535
+                    hashes = []
+                    for which in range(len(_BASES)):
+                        sums, inverse = _rolling(data[start : start + count + length - 1], which)
+                        hashes.append(mixed((sums[length:] - sums[:-length]) * inverse[:count]).view(np.int64))
+                    found.append((np.arange(start, start + count) << 16 | 1, *hashes))
+                at, first, second = (np.concatenate(c) for c in zip(*found, strict=True))
+                yield pd.DataFrame({"doc_id": doc_id, "at": at, "first": first, "second": second})
+
+    return look
+
+
+def marked_stretches(texts: DataFrame, length: int) -> DataFrame:
+    """``doc_id, repeats, open``: stretches that repeat an equal one, and those still to be compared.
+
+    ``open`` holds ``at, anchor, large``; ``large`` ones have too many others around their anchor
+    for one transform.
+    """
     long_enough = (F.col("doc_id") != NO_ID) & (F.octet_length("text") >= length)
     found = texts.filter(long_enough).mapInPandas(
         _anchored(length), "doc_id long, at long, anchor long, content long, settled boolean"
@@ -257,12 +283,21 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         found.withColumn("repeat", F.col("settled") | other)  # equal stretches repeat the first of them
         .withColumn("several", F.min("content").over(by_anchor) != F.max("content").over(by_anchor))
         .filter("repeat OR several")
+        .withColumn("bytes", F.when(~F.col("repeat"), F.col("at").bitwiseAND(65535) + length - 1))
+        .withColumn("large", F.sum("bytes").over(by_anchor) > LARGEST_BYTES)
     )
-    marks = marked.groupBy("doc_id").agg(
+    return marked.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("repeat"), F.col("at"))).alias("repeats"),
-        F.collect_list(F.when(~F.col("repeat"), F.struct("at", "anchor"))).alias("open"),
+        F.collect_list(F.when(~F.col("repeat"), F.struct("at", "anchor", "large"))).alias("open"),
     )
 
+
+def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``doc_id, repeats``: where repeated windows start, as ``start * 65536 + number of windows``."""
+    python_ready(docs.sparkSession)
+    texts = _keyed(docs)
+    marks = marked_stretches(texts, length)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -274,13 +309,23 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "at", "anchor", "data"])
 
     wanted = texts.join(marks, "doc_id").filter(F.size("open") > 0)
-    stretches = wanted.select("doc_id", "text", F.col("open.at").alias("at"), F.col("open.anchor").alias("anchor")).mapInPandas(
+    small, large = F.filter("open", lambda s: ~s["large"]), F.filter("open", lambda s: s["large"])
+    stretches = wanted.select("doc_id", "text", small["at"].alias("at"), small["anchor"].alias("anchor")).mapInPandas(
         cut, "doc_id long, at long, anchor long, data binary"
     )
+    windows = (
+        wanted.filter(F.size(large) > 0)
+        .select("doc_id", "text", large["at"].alias("at"))
+        .mapInPandas(_single_windows(length), "doc_id long, at long, first long, second long")
+    )
+    equal = Window.partitionBy("first", "second").orderBy("doc_id", "at")
+    origin = F.first(F.struct("doc_id", "at")).over(equal)
+    later = windows.withColumn("origin", origin).filter(F.struct("doc_id", "at") != F.col("origin")).select("doc_id", "at")
     partial = (
         stretches.repartition(2 * shuffle_partitions(docs.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
         .mapInPandas(_compared(length), "doc_id long, at long")
+        .unionByName(later)
         .groupBy("doc_id")
         .agg(F.collect_list("at").alias("partial"))
     )

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+from keyfold.llm import repeats
 from keyfold.llm.repeats import common_prefix_groups, repeat_report, without_repeats
 
 SCHEMA = "doc_id long, text string, anchor string, repeats string"
@@ -55,6 +56,28 @@ def test_made_up_texts(spark):
     assert without_repeats(docs).columns == docs.columns
 
 
+def test_frequent_phrase_between_other_words(spark, monkeypatch):
+    """No transform gets more than its share of a phrase's surroundings, and no repeat is lost."""
+    monkeypatch.setattr(repeats, "LARGEST_BYTES", 5000)
+    rng = random.Random(7)
+
+    def letters(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    phrase, around = letters(70), [letters(40) for _ in range(30)]
+    texts = {i: letters(90) + rng.choice(around) + phrase + rng.choice(around) + letters(90) for i in range(300)}
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in texts.items()], SCHEMA).repartition(5)
+    sizes: dict[int, int] = {}
+    large = 0
+    for row in repeats.marked_stretches(docs.select("doc_id", "text"), 100).collect():
+        for at, anchor, is_large in row.open:
+            large += is_large
+            if not is_large:
+                sizes[anchor] = sizes.get(anchor, 0) + (at & 65535) + 99
+    assert large and max(sizes.values(), default=0) <= 5000
+    assert {tuple(r) for r in repeat_report(docs).collect()} == expected(texts, 100)
+
+
 def test_long_texts_cross_segments(spark):
     rng = random.Random(6)
     text = "".join(rng.choice("abcdefgh") for _ in range(700_000))
