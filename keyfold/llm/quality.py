@@ -119,14 +119,14 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Score every document; learn from ``labels`` (``doc_id``, ``quality``) outside the held-out fifth.
 
-    Returns ``doc_id, held_out, score, predicted``, one row per input row.  Only the text enters
-    the score; null and empty texts are scored alike.  Null labels are ignored, and of several
+    Returns ``doc_id, held_out, score, predicted``, one row per input row, and the
+    columns of ``docs`` named in ``carry``.  Only the text enters the score; null and empty texts are scored alike.  Null labels are ignored, and of several
     labels for one document the lowest counts.
     """
-    measured = stored(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *text_statistics(F.col("text"))))
+    measured = stored(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *text_statistics(F.col("text")), *carry))
     known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     sample = stored(
         measured.filter("NOT held_out")
@@ -136,7 +136,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
         .limit(training_rows)
     )
     model = fit_rules(sample)
-    return measured.select("doc_id", "held_out", model.score().alias("score")).withColumn(
+    return measured.select("doc_id", "held_out", *carry, model.score().alias("score")).withColumn(
         "predicted", (F.col("score") >= KEEP_FROM).cast("int")
     )
 
