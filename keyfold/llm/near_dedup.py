@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.common import corpus_table, python_ready, shuffle_partitions, stored
@@ -33,7 +33,8 @@ from keyfold.llm.shingles import mixed, shingle_sets
 TREES, DEPTH, LEAST_DEPTH = 12, 6, 2
 #: How many rows to look ahead in an order, in the first and in the second round.
 NEAR, FAR = 4, 96
-SKETCH_BITS = 512
+#: A sketch has about as many bits as its set has shingles, within these bounds.
+SKETCH_BITS, MOST_BITS = 512, 8192
 #: Documents in which frequent shingles are looked for, and how many of those are told apart.
 SAMPLE, FREQUENT = 4_000, 1 << 17
 #: Documents that share a shingle are compared in blocks of about so many.
@@ -52,12 +53,30 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(">u4")
 
 
+def _bits(sizes: np.ndarray) -> np.ndarray:
+    """The bits of the sketches of sets of some sizes: the power of two up to the size."""
+    powers = np.left_shift(1, np.log2(np.maximum(sizes, 1)).astype(np.int64))
+    return np.clip(powers, SKETCH_BITS, MOST_BITS)
+
+
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``SKETCH_BITS`` cells, whether it holds an odd number of shingles."""
-    cells = np.bincount((mixed(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    """For each cell of a sketch, whether it holds an odd number of shingles."""
+    bits = int(_bits(np.array([len(shingles)]))[0])
+    cells = np.bincount((mixed(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((cells & 1).astype(np.uint8))
 
 
+def _folded(sketches: pd.Series, bits: int) -> np.ndarray:
+    """Sketches of any size as rows of ``bits`` bits: the cells that then fall together are added up."""
+    lengths = sketches.str.len().to_numpy(np.int64)
+    out = np.empty((len(sketches), bits // 64), np.uint64)
+    for length in np.unique(lengths):
+        rows = lengths == length
+        cells = np.frombuffer(b"".join(sketches[rows]), np.uint64).reshape(rows.sum(), -1, bits // 64)
+        out[rows] = np.bitwise_xor.reduce(cells, axis=1)
+    return out
+
+
 def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that several documents of a sample share, sorted, and in how many they are.
 
@@ -120,9 +139,10 @@ def _forest(signatures: DataFrame) -> DataFrame:
             values = np.frombuffer(b"".join(batch["signature"]), ">u4").reshape(len(batch), TREES, DEPTH)
             low = (values & 15).astype(np.uint8).reshape(len(batch), -1)
             traits = [row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]]
+            sketch = [row.tobytes() for row in _folded(batch["sketch"], SKETCH_BITS)]
             for tree in range(TREES):
                 prefix = [row.tobytes() for row in np.ascontiguousarray(values[:, tree])]
-                yield batch[["id", "component", "n_shingles", "sketch"]].assign(tree=tree, prefix=prefix, traits=traits)
+                yield batch[["id", "component", "n_shingles"]].assign(sketch=sketch, tree=tree, prefix=prefix, traits=traits)
 
     layout = "id long, component long, n_shingles long, sketch binary, tree int, prefix binary, traits binary"
     return signatures.mapInPandas(plant, layout)
@@ -182,13 +202,13 @@ def _candidates(classes: DataFrame, percent: int, apart: bool) -> DataFrame:
 
 
 def _apart(percent: int) -> Callable:
-    """Find all pairs from different components that can be similar, in rows sorted by shingle and cell."""
+    """Find all pairs from different components that can be similar, in rows sorted by bits, shingle and cell."""
 
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
         key, low, high, block, ids, groups, sizes, place = (
             rows[c].to_numpy() for c in ("key", "low", "high", "block", "id", "component", "n_shingles", "place")
         )
-        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+        sketch = _folded(rows["sketch"], int(rows["bits"].iloc[0]))
         fresh = np.concatenate(([True], (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
         rank = np.arange(len(rows)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
         left = sizes - place  # shingles from this one on: no more are common if it is the first common one
@@ -213,16 +233,24 @@ def _apart(percent: int) -> Callable:
             rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
             if not len(rows):
                 continue
-            last = (rows[["key", "low", "high"]] == rows[["key", "low", "high"]].iloc[-1]).all(axis=1)
+            last = (rows[["bits", "key", "low", "high"]] == rows[["bits", "key", "low", "high"]].iloc[-1]).all(axis=1)
             waiting = rows[last]
-            if not last.all():
-                yield pairs(rows[~last])
+            for _, alike in rows[~last].groupby("bits"):
+                yield pairs(alike)
         if waiting is not None:
             yield pairs(waiting)
 
     return look
 
 
+def _bits_of(size: Column) -> Column:
+    """As :func:`_bits`, for a column of sizes."""
+    bits, power = F.lit(SKETCH_BITS), 2 * SKETCH_BITS
+    while power <= MOST_BITS:
+        bits, power = F.when(size >= power, power).otherwise(bits), 2 * power
+    return bits.cast("long")
+
+
 def _missed(measured: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """All pairs from different components that share a leading shingle and can be similar.
 
@@ -230,26 +258,31 @@ def _missed(measured: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     its own, so no task gets all of them.
     """
     leading = stored(
-        measured.select(F.col("doc_id").alias("id"), "leading").join(classes.select("id", "component"), "id")
+        measured.select(F.col("doc_id").alias("id"), "n_shingles", "leading").join(classes.select("id", "component"), "id")
+    )
+    # Sets that can match have nearly one size: each goes with those of its own sketch size, and near
+    # the lower end of that also with those of the next smaller one.
+    least = F.ceil(F.col("n_shingles") * percent / 100)
+    sizes = F.array_distinct(F.array(_bits_of(F.col("n_shingles")), _bits_of(least)))
+    rows = leading.select("id", "component", F.explode(sizes).alias("bits"), "leading").select(
+        "id", "component", "bits", F.posexplode("leading").alias("place", "key")
     )
     shared = (
-        leading.select("component", F.explode("leading").alias("key"))
-        .groupBy("key")
+        rows.groupBy("bits", "key")
         .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))
         .filter("least < most")
-        .select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        .select("bits", "key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
-    rows = leading.select("id", F.posexplode("leading").alias("place", "key")).join(shared, "key")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     cells = (
-        rows.join(classes.select("id", "component", "n_shingles", "sketch"), "id")
-        .withColumn("block", block)
+        rows.join(shared, ["bits", "key"])
+        .join(classes.select("id", "n_shingles", "sketch"), "id")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
         .drop("blocks", "other")
     )
-    cell = ["key", "low", "high"]
+    cell = ["bits", "key", "low", "high"]
     dealt = cells.repartition(2 * shuffle_partitions(classes.sparkSession), *cell).sortWithinPartitions(*cell)
     return dealt.mapInPandas(_apart(percent), "u long, v long").distinct()
 
@@ -300,12 +333,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     alone = classes.withColumn("component", F.col("id"))
     near = stored(_candidates(alone, percent, apart=False))
-    sets = stored(_shingle_table(docs, near.select(F.explode(F.array("u", "v")).alias("id")).distinct(), words))
+    met = near.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    sets = stored(_shingle_table(docs, met, words))
     closest = near.filter("u <> v").groupBy("u").agg(F.max_by("v", F.struct("alike", -F.col("v"))).alias("v"))
     first = components(_confirmed(closest, sets, percent))
 
     joined = classes.join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    others = _candidates(joined, percent, apart=True).join(closest, ["u", "v"], "left_anti")
+    # Documents that met no similar one along the orders would not do so now either.
+    others = _candidates(joined.join(met, "id", "left_semi"), percent, apart=True).join(closest, ["u", "v"], "left_anti")
     tree_links = first.select(F.col("id").alias("u"), F.col("component").alias("v"))
     second = components(tree_links.unionByName(_confirmed(others, sets, percent)))
 

@@ -4,8 +4,11 @@ import itertools
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from keyfold.llm import near_dedup
 from keyfold.llm.components import components
 from keyfold.llm.near_dedup import near_duplicates
 
@@ -86,6 +89,33 @@ def test_thousands_of_varied_copies(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: find(i) for i in range(len(copies))}
 
 
+def test_long_unrelated_documents_are_told_apart_without_their_sets(spark, monkeypatch):
+    """Long documents that share a few phrases: no pair of them is left to confirm on full sets."""
+    rng = random.Random(4)
+    phrases = [" ".join(f"p{i}x{k}" for k in range(30)) for i in range(300)]
+    texts = []
+    for _ in range(300):
+        parts = [*(f"w{rng.randrange(10**6)}" for _ in range(2400)), *rng.sample(phrases, 20)]
+        rng.shuffle(parts)
+        texts.append(" ".join(parts))
+    texts.append(texts[0] + " and one more phrase at the end")
+    left = []
+    confirmed = near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: left.append(pairs.count()) or confirmed(pairs, *rest))
+    got = near_duplicates(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {**{i: i for i in range(300)}, 300: 0}
+    assert sum(left) <= 3
+
+
+def test_sketches_of_any_size_fold_to_the_same():
+    rng = np.random.default_rng(2)
+    small, large = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (600, 5000))
+    sketches = pd.Series([near_dedup._sketch(x).tobytes() for x in (small, large, np.union1d(small, large))])
+    assert sketches.str.len().tolist() == [64, 512, 512]
+    folded = near_dedup._folded(sketches, 512)
+    assert (folded[0] ^ folded[1] == folded[2]).all()
+
+
 def test_empty_table_repeated_rows_and_null_ids(spark):
     rows = [(1, "a b c d", "", ""), (1, "a b c d", "", ""), (None, "a b c d", "", ""), (2**60 + 1, "a B c D", "", "")]
     docs = spark.createDataFrame(rows, SCHEMA)
