@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from keyfold.session import ensure_library_on_executors, shared_dir
 from keyfold.sources.tables import table_path
 
+_REMOVES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table with the columns and types that its files declare."""
@@ -28,10 +30,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the checkpoint folder that all executors share, and read from there.
 
-    Later stages never compute it again, and a lost executor loses nothing of it.
+    Later stages never compute it again, and a lost executor loses nothing of it.  The shuffle files
+    that led to it are of no more use, so they are removed at once.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(_REMOVES_SHUFFLES, "false")
+    spark.conf.set(_REMOVES_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a query takes the setting that holds when it is made
+    finally:
+        spark.conf.set(_REMOVES_SHUFFLES, before)
 
 
 def python_ready(spark: SparkSession) -> None:
