@@ -63,6 +63,9 @@ class PieceCoder:
         first = vocabulary.first_piece
         self.ids = {piece: i for i, piece in enumerate(vocabulary.pieces) if i >= first}
         self.bytes = [bytes([i - vocabulary.first_byte]) if vocabulary.first_byte <= i < first else p.encode() for i, p in enumerate(vocabulary.pieces)]
+        self.joined = np.frombuffer(b"".join(self.bytes), np.uint8)
+        self.sizes = np.array([len(b) for b in self.bytes])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.searched = np.array([self.bytes[i] for i in self.ids.values()])
         self.searched_after = np.char.add(self.searched, b"\xff")
         self.searched_ids = np.array(list(self.ids.values()))
@@ -218,8 +221,23 @@ class PieceCoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; the white space put before every text is taken off again."""
-        text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(SPACE, " ")
-        return text.removeprefix(" ")
+        return self.decode_all([ids])[0]
+
+    def decode_all(self, texts: list[np.ndarray]) -> list[str]:
+        """The text of each array of ids."""
+        result = []
+        for at in range(0, len(texts), _TEXTS):
+            part = texts[at : at + _TEXTS]
+            ids = np.concatenate(part)
+            sizes = self.sizes[ids]
+            stops = np.cumsum(sizes)
+            # Where each byte of the texts stands among the joined bytes of all pieces.
+            places = np.repeat(self.starts[ids] - (stops - sizes), sizes) + np.arange(sizes.sum())
+            joined = self.joined[places].tobytes()
+            ends = np.concatenate(([0], stops))[np.cumsum([0, *map(len, part)])].tolist()
+            for start, end in zip(ends[:-1], ends[1:], strict=True):
+                result.append(joined[start:end].decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" "))
+        return result
 
 
 _coders: dict[str, PieceCoder] = {}
@@ -245,7 +263,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             texts, own = batch.fillna("").tolist(), coder(vocabulary)
             ids = own.encode(texts)
-            same = [own.decode(i) == text.replace(SPACE, " ") for i, text in zip(ids, texts, strict=True)]
+            same = [decoded == text.replace(SPACE, " ") for decoded, text in zip(own.decode_all(ids), texts, strict=True)]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": same})
 
     columns = [c for c in docs.columns if c not in ("ids", "round_trip")]
@@ -258,7 +276,7 @@ def decoder(vocabulary: Vocabulary) -> Callable:
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for ids in batches:
-            yield pd.Series([coder(vocabulary).decode(i) for i in ids], dtype=object)
+            yield pd.Series(coder(vocabulary).decode_all(ids.tolist()), dtype=object)
 
     return text
 
