@@ -24,6 +24,7 @@ from keyfold.operators.sinks import (
     read_stored,
     write_batch,
     write_lines,
+    write_snapshot,
     write_table,
 )
 from keyfold.operators.sketches import (
@@ -38,6 +39,6 @@ __all__ = [
     "multiset_diff", "cogroup", "cogroup_staged", "group_values", "Routed", "multi_output",
     "partition_manifest", "route", "route_strict", "distinct_by", "key_value", "map_rows",
     "deliver_lines", "read_stored", "newest_rows", "write_batch", "write_lines",
-    "write_table", "approx_distinct", "frequent_items", "frequent_keys", "large_keys", "cogroup_apply",
+    "write_snapshot", "write_table", "approx_distinct", "frequent_items", "frequent_keys", "large_keys", "cogroup_apply",
     "emit_udtf", "index_udf", "list_udf",
 ]

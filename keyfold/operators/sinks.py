@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.session import path_exists
+
 
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] | None = None
@@ -65,6 +67,8 @@ def write_batch(
     replaying a batch after a restart rewrites the same files instead of adding copies.  With
     ``first``, the table starts anew: all batches of an earlier run are replaced.
     """
+    if first and latest_snapshot(df.sparkSession, path) is not None:
+        _publish(df.sparkSession, path, None)  # snapshots of an earlier run no longer hold
     cols = list(partition_by or []) + [batch_col]
     out = df.withColumn(batch_col, F.lit(int(batch_id)))
     if fmt == "text":
@@ -78,18 +82,50 @@ def write_batch(
     )
 
 
-def newest_rows(spark: SparkSession, path: str, key: str, schema: str, batch_col: str = "batch_id") -> DataFrame:
+def newest_rows(
+    spark: SparkSession, path: str, key: str, schema: str, batch_col: str = "batch_id", as_of: int | None = None
+) -> DataFrame:
     """Each key's row from the last batch that wrote one, of a table kept by :func:`write_batch`.
 
     Batches only add their changed rows, in a folder each, so a stop while one is written
-    touches no earlier row, and repeating that batch completes it.
+    touches no earlier row, and repeating that batch completes it.  With ``as_of``, batches after
+    that one don't count.  Batches that a snapshot covers are read from there.
     """
     stored = read_stored(spark, path, f"{schema}, {batch_col} int")
+    if as_of is not None:
+        stored = stored.where(F.col(batch_col) <= as_of)
+    snapshot = latest_snapshot(spark, path)
+    if snapshot is not None and (as_of is None or snapshot <= as_of):
+        covered = read_stored(spark, f"{path}_snapshots/{snapshot}", f"{schema}, {batch_col} int")
+        stored = stored.where(F.col(batch_col) > snapshot).unionByName(covered)
     values = [c for c in stored.columns if c not in (key, batch_col)]
     newest = stored.groupBy(key).agg(F.max_by(F.struct(*values), batch_col).alias("_newest"))
     return newest.select(key, "_newest.*")
 
 
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The last batch that the published snapshot of a table covers; None without a snapshot."""
+    pointer = f"{path}_snapshot"
+    if not path_exists(spark, f"{pointer}/_SUCCESS"):
+        return None
+    return read_stored(spark, pointer, "batch_id int").first()["batch_id"]
+
+
+def _publish(spark: SparkSession, path: str, batch_id: int | None) -> None:
+    write_table(spark.range(1).select(F.lit(batch_id).cast("int").alias("batch_id")), f"{path}_snapshot")
+
+
+def write_snapshot(spark: SparkSession, path: str, key: str, schema: str, batch_id: int, batch_col: str = "batch_id") -> None:
+    """Merge all batches up to ``batch_id`` into one table, so that readers no longer have to.
+
+    The merged rows go to a folder of their own.  A pointer to it is written last, and the batches
+    stay as they are.  So a stop at any point leaves the table readable, with or without the snapshot.
+    """
+    merged = newest_rows(spark, path, key, schema, batch_col, as_of=batch_id)
+    write_table(merged.withColumn(batch_col, F.lit(int(batch_id))), f"{path}_snapshots/{batch_id}")
+    _publish(spark, path, batch_id)
+
+
 def deliver_lines(
     df: DataFrame, line_col: str, deliver: Callable[[int, Iterable[str]], None]
 ) -> None:

@@ -18,13 +18,13 @@ import unicodedata
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import format_fields, quoted_list
 from keyfold.operators.grouping import cogroup, cogroup_staged, large_keys
 from keyfold.operators.ranking import running_total
-from keyfold.operators.sinks import newest_rows, read_stored, write_batch, write_lines, write_table
+from keyfold.operators.sinks import newest_rows, read_stored, write_batch, write_lines, write_snapshot, write_table
 from keyfold.operators.sketches import approx_distinct, frequent_items
 from keyfold.operators.udfs import cogroup_apply
 from keyfold.session import (
@@ -461,27 +461,59 @@ INCREMENT_SPLIT = datetime.datetime(2026, 4, 1, tzinfo=datetime.timezone.utc)
 
 # Layouts of the stored report and of the stored captures of the incremental report.
 REPORT_STORE_SCHEMA = "name string, line string"
-CAPTURE_STORE_SCHEMA = "source string, row_id bigint, name string, value string, batch_id int"
+CAPTURE_STORE_SCHEMA = "source string, row_id bigint, name string, value string, bucket int, batch_id int"
 
+# A stored report keeps its captures in one bucket for each so many rows of its first batch.
+BUCKET_ROWS, MOST_BUCKETS = 2_000_000, 10_000
+# After so many batches the lines of all of them are merged into a snapshot.
+SNAPSHOT_EVERY = 16
 
-def apply_contact_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int, first: bool = False) -> None:
+
+def apply_contact_batch(
+    spark: SparkSession,
+    store: str,
+    batch: DataFrame,
+    batch_id: int,
+    first: bool = False,
+    bucket_rows: int = BUCKET_ROWS,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> None:
     """Merge one batch of captures into a stored contact report.
 
     ``batch`` has ``source, row_id, name, value``.  The store keeps the usable captures in
-    ``batch_captures/`` and the lines of the names that each batch changed in ``report/``, both
-    in one folder per batch.  Only those names are computed, from all their captures up to
-    this batch; nothing stored earlier is written again.  Copies under one capture id count
-    once, whichever batches they arrive in.  Repeating a batch leaves the store unchanged.
-    The ``first`` batch replaces the store.
+    ``batch_captures/``, in buckets by a hash of the name, and the lines of the names that each
+    batch changed in ``report/``; both have one folder per batch.  Only those names are computed,
+    from all their captures up to this batch, and only their buckets are read.  Nothing stored
+    earlier is written again, but every ``snapshot_every`` batches the newest lines are merged for
+    faster reading.  Copies under one capture id count once, whichever batches they arrive in.
+    Repeating a batch leaves the store unchanged.
+
+    The ``first`` batch replaces the store and settles the number of its buckets: one for each
+    ``bucket_rows`` of its rows.
     """
     captures_path = f"{store}/batch_captures"
-    write_batch(usable(batch).select("source", "row_id", "name", "value"), captures_path, batch_id, first=first)
+    fresh = usable(batch).select("source", "row_id", "name", "value")
+    if first:
+        buckets = min(MOST_BUCKETS, fresh.count() // bucket_rows + 1)
+        write_table(spark.range(1).select(F.lit(buckets).alias("buckets")), f"{store}/layout")
+    buckets = read_stored(spark, f"{store}/layout", "buckets int").first()["buckets"]
+    dealt = fresh.withColumn("bucket", F.pmod(F.xxhash64("name"), F.lit(buckets)).cast("int")).hint("rebalance", "bucket")
+    write_batch(dealt, captures_path, batch_id, partition_by=["bucket"], first=first)
     stored = read_stored(spark, captures_path, CAPTURE_STORE_SCHEMA)
     rows = stored.where(F.col("batch_id") <= batch_id)
     if not first:
-        rows = rows.join(stored.where(F.col("batch_id") == batch_id).select("name").distinct(), "name", "left_semi")
+        changed = stored.where(F.col("batch_id") == batch_id).select("bucket", "name").distinct()
+        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]  # at most MOST_BUCKETS
+        rows = rows.where(F.col("bucket").isin(touched)).join(changed, ["bucket", "name"], "left_semi")
     frames = {SIDE_COLUMNS[s]: rows.where(F.col("source") == s) for s in ("email", "phone")}
     write_batch(report_lines(frames, hot_names([rows])), f"{store}/report", batch_id, first=first)
+    if batch_id % snapshot_every == 0:
+        write_snapshot(spark, f"{store}/report", "name", REPORT_STORE_SCHEMA, batch_id)
+
+
+def stored_report(spark: SparkSession, store: str, as_of: int | None = None) -> DataFrame:
+    """``name, line`` of a report kept by :func:`apply_contact_batch`, now or as of an earlier batch."""
+    return newest_rows(spark, f"{store}/report", "name", REPORT_STORE_SCHEMA, as_of=as_of)
 
 
 def contact_report_incremental(
@@ -496,7 +528,39 @@ def contact_report_incremental(
     cut = F.lit(split_at)
     apply_contact_batch(spark, out, rows.where(F.col("captured_at") < cut), 1, first=True)
     apply_contact_batch(spark, out, rows.where(F.col("captured_at") >= cut), 2)
-    return newest_rows(spark, f"{out}/report", "name", REPORT_STORE_SCHEMA)
+    return stored_report(spark, out)
+
+
+def _month_number(at: str) -> Column:
+    """The UTC calendar month of a timestamp, counted from year 0, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def contact_report_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge captures month by month into a stored report, and list what each month newly added.
+
+    A value is new to a name in the month of its earliest capture under that name.  Returns one row
+    per name and month with new values: ``name, month, new_emails, new_phones``.  Batches are
+    numbered by month, so :func:`report_of_month` can read the report as of every month's end, and
+    merging a month again leaves one copy.
+    """
+    out = out_dir or job_output_dir(spark, "contact_report_monthly", data_dir)
+    rows = tagged_captures(spark, data_dir).withColumn("month", _month_number("captured_at"))
+    months = sorted(r["month"] for r in rows.select("month").distinct().collect())  # a few a year
+    for place, month in enumerate(months or [0]):
+        apply_contact_batch(spark, out, rows.where(F.col("month") == month), month, first=place == 0)
+    stored = read_stored(spark, f"{out}/batch_captures", CAPTURE_STORE_SCHEMA)
+    earliest = stored.groupBy("name", "source", "value").agg(F.min("batch_id").alias("n"))
+    first_day = F.make_date(F.floor(F.col("n") / 12).cast("int"), F.col("n") % 12 + 1, F.lit(1))
+    new = earliest.select("source", F.struct("name", first_day.alias("month")).alias("key"), "value")
+    sides = {f"new_{SIDE_COLUMNS[s]}": new.where(F.col("source") == s) for s in ("email", "phone")}
+    return cogroup(sides, hot_keys=large_keys(new, "key", "value")).select("key.*", *sides)
+
+
+def report_of_month(spark: SparkSession, store: str, month: datetime.date) -> DataFrame:
+    """The contact report as it stood at the end of a month, from :func:`contact_report_monthly`'s folder."""
+    return stored_report(spark, store, as_of=month.year * 12 + month.month - 1)
 
 
 # The jobs of this module, in the order they are documented.
@@ -504,6 +568,7 @@ JOBS = (
     contact_report,
     contact_report_three_way,
     contact_report_incremental,
+    contact_report_monthly,
     load_keyed_contacts,
     contact_quarantine,
     cogroup_contacts,

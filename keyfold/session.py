@@ -21,7 +21,7 @@ _SUBFOLDER = "keyfold"
 
 # Stored tables and streaming checkpoints live below a folder with this name.  Raise the number
 # when a stored layout changes, so that stores of the old layout are not read.
-OUTPUT_LAYOUT = "layout-2"
+OUTPUT_LAYOUT = "layout-3"
 
 
 def build_session(
