@@ -267,7 +267,7 @@ def _missed(measured: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     rows = leading.select("id", "component", F.explode(sizes).alias("bits"), "leading").select(
         "id", "component", "bits", F.posexplode("leading").alias("place", "key")
     )
-    shared = (
+    shared = stored(
         rows.groupBy("bits", "key")
         .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))
         .filter("least < most")
