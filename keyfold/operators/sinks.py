@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.session import path_exists
@@ -83,13 +83,20 @@ def write_batch(
 
 
 def newest_rows(
-    spark: SparkSession, path: str, key: str, schema: str, batch_col: str = "batch_id", as_of: int | None = None
+    spark: SparkSession,
+    path: str,
+    key: str,
+    schema: str,
+    batch_col: str = "batch_id",
+    as_of: int | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
     """Each key's row from the last batch that wrote one, of a table kept by :func:`write_batch`.
 
     Batches only add their changed rows, in a folder each, so a stop while one is written
     touches no earlier row, and repeating that batch completes it.  With ``as_of``, batches after
-    that one don't count.  Batches that a snapshot covers are read from there.
+    that one don't count.  Batches that a snapshot covers are read from there.  ``only`` is a
+    condition on the stored rows, which on partition columns spares reading the others.
     """
     stored = read_stored(spark, path, f"{schema}, {batch_col} int")
     if as_of is not None:
@@ -98,6 +105,8 @@ def newest_rows(
     if snapshot is not None and (as_of is None or snapshot <= as_of):
         covered = read_stored(spark, f"{path}_snapshots/{snapshot}", f"{schema}, {batch_col} int")
         stored = stored.where(F.col(batch_col) > snapshot).unionByName(covered)
+    if only is not None:
+        stored = stored.where(only)
     values = [c for c in stored.columns if c not in (key, batch_col)]
     newest = stored.groupBy(key).agg(F.max_by(F.struct(*values), batch_col).alias("_newest"))
     return newest.select(key, "_newest.*")
@@ -115,14 +124,22 @@ def _publish(spark: SparkSession, path: str, batch_id: int | None) -> None:
     write_table(spark.range(1).select(F.lit(batch_id).cast("int").alias("batch_id")), f"{path}_snapshot")
 
 
-def write_snapshot(spark: SparkSession, path: str, key: str, schema: str, batch_id: int, batch_col: str = "batch_id") -> None:
+def write_snapshot(
+    spark: SparkSession,
+    path: str,
+    key: str,
+    schema: str,
+    batch_id: int,
+    batch_col: str = "batch_id",
+    partition_by: Sequence[str] | None = None,
+) -> None:
     """Merge all batches up to ``batch_id`` into one table, so that readers no longer have to.
 
     The merged rows go to a folder of their own.  A pointer to it is written last, and the batches
     stay as they are.  So a stop at any point leaves the table readable, with or without the snapshot.
     """
     merged = newest_rows(spark, path, key, schema, batch_col, as_of=batch_id)
-    write_table(merged.withColumn(batch_col, F.lit(int(batch_id))), f"{path}_snapshots/{batch_id}")
+    write_table(merged.withColumn(batch_col, F.lit(int(batch_id))), f"{path}_snapshots/{batch_id}", partition_by)
     _publish(spark, path, batch_id)
 
 

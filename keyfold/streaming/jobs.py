@@ -17,14 +17,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyfold.functions.arrays import scale_evens as scale_evens_expr
 from keyfold.functions.parity import decile_index, parity_index
-from keyfold.functions.text import band_line, format_fields, quoted_list, value_text
+from keyfold.functions.text import band_line, value_text
 from keyfold.operators.combine import to_bigint_checked
 from keyfold.operators.routing import route
-from keyfold.operators.sinks import newest_rows, read_stored, write_batch, write_table
+from keyfold.operators.sinks import newest_rows, read_stored, write_batch, write_snapshot, write_table
 from keyfold.plans.contacts import (
     CONTACT_SOURCES,
     REPORT_STORE_SCHEMA,
     SIDE_COLUMNS,
+    SNAPSHOT_EVERY,
+    render_report,
 )
 from keyfold.session import job_output_dir, path_exists
 from keyfold.sources.tables import stream_table
@@ -75,6 +77,34 @@ def _contact_stream(spark, data_dir, source, mfpt):
     )
 
 
+# The captures of a name are kept in so many values of streaming state.
+SLICES = 16
+# Stored slices are kept in so many buckets by name, of which a batch reads those it touches.
+BUCKETS = 16
+
+
+def _store_slices(spark: SparkSession, out: str, batch: DataFrame, batch_id: int, sides: list[str]) -> None:
+    """Store the slices that a batch changed, then the lines of their names, merged from all slices."""
+    path = f"{out}/slices"
+    schema = ", ".join(
+        ["part struct<name: string, slice: int>", *(f"{c} array<struct<v: string, id: bigint>>" for c in sides), "bucket int"]
+    )
+    bucket = F.pmod(F.xxhash64("part.name"), F.lit(BUCKETS)).cast("int")
+    write_batch(batch.withColumn("bucket", bucket).hint("rebalance", "bucket"), path, batch_id, partition_by=["bucket"])
+    written = read_stored(spark, path, f"{schema}, batch_id int").where(F.col("batch_id") == batch_id)
+    changed = written.select("bucket", F.col("part.name").alias("name")).distinct()
+    touched = F.col("bucket").isin([r["bucket"] for r in changed.select("bucket").distinct().collect()])
+    slices = newest_rows(spark, path, "part", schema, as_of=batch_id, only=touched).withColumn("name", F.col("part.name"))
+    whole = slices.join(changed, ["bucket", "name"], "left_semi").groupBy("name").agg(
+        *[F.sort_array(F.flatten(F.collect_list(c))).alias(c) for c in sides]
+    )
+    lines = render_report(whole.select("name", *[F.transform(c, lambda x: x["v"]).alias(c) for c in sides]), sides)
+    write_batch(lines, f"{out}/report", batch_id)
+    if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+        write_snapshot(spark, path, "part", schema, batch_id, partition_by=["bucket"])
+        write_snapshot(spark, f"{out}/report", "name", REPORT_STORE_SCHEMA, batch_id)
+
+
 def _stream_report(
     spark: SparkSession,
     data_dir: str,
@@ -86,26 +116,23 @@ def _stream_report(
 ) -> DataFrame:
     """Run the report of ``sources`` as a stream into ``out`` and return the stored lines.
 
-    State per name is the set of its ``(value, capture id)`` pairs per source, so a
-    capture redelivered in a later batch is not counted twice.  Each batch adds the
-    lines of the names it changed to ``report/``, where the newest line of a name counts.
+    State is kept per name and slice of the capture ids: the set of ``(value, capture id)`` pairs
+    per source, so a capture redelivered in a later batch is not counted twice.  Each batch
+    stores the slices it changed in ``slices/``, so a new capture of a very frequent name changes one
+    value of state, not all its captures, and the lines of the names they belong to in ``report/``.
     """
     streams = [_contact_stream(spark, data_dir, s, max_files_per_trigger) for s in sources]
     rows = reduce(lambda a, b: a.unionByName(b), streams)
     rows = rows.where(F.col("name").isNotNull() & F.col("value").isNotNull())
     pair = F.struct(F.col("value").alias("v"), F.col("row_id").alias("id"))
     sides = [SIDE_COLUMNS[s] for s in sources]
-    state = rows.groupBy("name").agg(
+    part = F.struct("name", F.pmod(F.xxhash64("row_id"), F.lit(SLICES)).cast("int").alias("slice"))
+    state = rows.groupBy(part.alias("part")).agg(
         *[F.collect_set(F.when(F.col("source") == s, pair)).alias(SIDE_COLUMNS[s]) for s in sources]
     )
-    report_path = f"{out}/report"
-
-    def values(c: str):
-        return F.transform(F.sort_array(F.col(c)), lambda x: x["v"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        line = format_fields(F.col("name"), *[quoted_list(values(c)) for c in sides])
-        write_batch(batch.select("name", line.alias("line")), report_path, batch_id)
+        _store_slices(spark, out, batch, batch_id, sides)
 
     run(
         state.writeStream.outputMode("update").foreachBatch(store),
@@ -113,7 +140,7 @@ def _stream_report(
         trigger,
         until_idle,
     )
-    return newest_rows(spark, report_path, "name", REPORT_STORE_SCHEMA)
+    return newest_rows(spark, f"{out}/report", "name", REPORT_STORE_SCHEMA)
 
 
 def stream_contact_report(

@@ -93,3 +93,19 @@ def test_processing_time_trigger_until_idle(spark, sf_small, tmp_path, name):
     got = fn(spark, sf_small, out_dir=str(tmp_path / "s"), trigger={"processingTime": "1 second"})
     kwargs = {"out_dir": str(tmp_path / "b")} if "out_dir" in batch_job.__code__.co_varnames else {}
     assert rows_of(got) == rows_of(batch_job(spark, sf_small, **kwargs))
+
+
+def test_a_frequent_name_is_spread_over_slices_and_batches(spark, tmp_path, monkeypatch):
+    """A later capture of a frequent name changes one stored slice, and snapshots keep the report."""
+    monkeypatch.setattr(streaming, "SNAPSHOT_EVERY", 2)
+    data, out = str(tmp_path / "arriving"), str(tmp_path / "out")
+    emails = [(i, "Ada", f"e{i % 70:02}", None) for i in range(200)]
+    batches = [emails[:150], [*emails[150:], emails[0]], [(500, "Ada", "new", None)], [(501, "Bo", "b", None)]]
+    spark.createDataFrame([], SCHEMAS["contact_phones"]).write.parquet(table_path(data, "contact_phones"))
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMAS["contact_emails"]).coalesce(1).write.mode("append").parquet(table_path(data, "contact_emails"))
+        final = streaming.stream_contact_report(spark, data, out_dir=out)
+        assert rows_of(final) == rows_of(contacts.contact_report(spark, data, out_dir=str(tmp_path / "batch")))
+    stored = spark.read.parquet(f"{out}/slices")
+    changed = Counter(r.batch_id for r in stored.where("part.name = 'Ada'").collect())
+    assert max(changed.values()) == streaming.SLICES and changed[sorted(changed)[2]] == 1
