@@ -37,19 +37,54 @@ _HOT = "_hot"
 _VALUE_OVERHEAD = 24
 # A table of large keys is sent to every executor only up to this size.
 _BROADCAST_BYTES = 64 * 1024 * 1024
+# Counters of the first search for large keys.
+_BUCKETS = 4096
+
+
+def _bytes_by_bucket(sized: DataFrame, buckets: int) -> DataFrame:
+    """``bucket, bytes`` of rows with ``key, bytes``; equal keys share a bucket."""
+    bucket = F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket")
+    return sized.groupBy(bucket).agg(F.sum("bytes").alias("bytes"))
+
+
+def heavy_candidates(sized: DataFrame, share: int) -> DataFrame | None:
+    """The rows of ``sized`` (``key, bytes``) whose key may add up to more than ``share`` bytes.
+
+    Keys are hashed into buckets whose bytes are added up, so only counters are exchanged and no
+    key above ``share`` can be missed.  Where the input is so large that ordinary keys alone fill
+    the buckets, those above ``share`` are counted once more in as many buckets as the input's
+    size calls for: four for each ``share``.  None when no bucket is above ``share``.
+    """
+    above = F.when(F.col("bytes") > share, F.col("bucket"))
+    total, heavy = _bytes_by_bucket(sized, _BUCKETS).agg(F.sum("bytes"), F.collect_list(above)).first()
+    if not heavy:
+        return None
+    rows = sized
+    if len(heavy) < _BUCKETS // 4:
+        rows = sized.where(F.pmod(F.xxhash64("key"), F.lit(_BUCKETS)).isin(heavy))
+    buckets = 4 * (total // share + 1)
+    if buckets <= _BUCKETS:
+        return rows
+    # At most a quarter of the buckets can be above the share: 8 bytes for each share of the input.
+    finer = _bytes_by_bucket(rows, buckets).where(F.col("bytes") > share).select("bucket")
+    finer = F.broadcast(finer) if 2 * buckets <= _BROADCAST_BYTES // 8 else finer
+    return rows.join(finer, F.pmod(F.xxhash64("key"), F.lit(buckets)) == F.col("bucket"), "left_semi")
 
 
 def large_keys(df: DataFrame, key: str, value: str) -> DataFrame | None:
     """Keys whose rows are more than one task should hold: ``key, slices``; None without any.
 
-    One aggregation adds up the bytes of ``value`` per key.  A key above the session's
-    ``keyfold.task.bytes`` gets one slice for each such share, whatever part of all rows it
-    holds.  The result is stored in the shared folder.
+    A key above the session's ``keyfold.task.bytes`` gets one slice for each such share, whatever
+    part of all rows it holds.  Exact sizes are only taken for the keys that
+    :func:`heavy_candidates` leaves.  The result is stored in the shared folder.
     """
-    shared_dir(df.sparkSession)
     share = task_bytes(df.sparkSession)
     width = F.coalesce(F.octet_length(F.col(value).cast("string")), F.lit(0)) + _VALUE_OVERHEAD
-    sizes = df.groupBy(F.col(key).alias("key")).agg(F.sum(width).alias("bytes"))
+    candidates = heavy_candidates(df.select(F.col(key).alias("key"), width.cast("long").alias("bytes")), share)
+    if candidates is None:
+        return None
+    shared_dir(df.sparkSession)
+    sizes = candidates.groupBy("key").agg(F.sum("bytes").alias("bytes"))
     large = sizes.where(F.col("bytes") > share).select("key", F.ceil(F.col("bytes") / share).alias("slices")).checkpoint()
     width = F.coalesce(F.octet_length(F.col("key").cast("string")), F.lit(0)) + _VALUE_OVERHEAD
     size = large.agg(F.sum(width)).first()[0]
