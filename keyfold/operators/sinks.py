@@ -8,7 +8,8 @@ plan that produced it, which also cuts the lineage.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,23 +144,44 @@ def write_snapshot(
     _publish(spark, path, batch_id)
 
 
-def deliver_lines(
-    df: DataFrame, line_col: str, deliver: Callable[[int, Iterable[str]], None]
-) -> None:
-    """Hand every line to ``deliver(partition_id, lines)``, once per partition; no rows result.
+def deliver_lines(df: DataFrame, line_col: str, target) -> None:
+    """Hand every line to ``target``, a user-written destination with commit and abort; no rows result.
 
-    A task may run again after a failure, so ``deliver`` must be idempotent per partition
-    id (for example, replace the partition's file rather than append to it).
+    ``target.write(lines)`` gets the lines of one task as an iterator and returns what it staged.
+    Once all tasks are done, ``target.commit(staged)`` makes the results visible, given one entry
+    per task.  Only attempts that succeeded are among them, so a task that failed halfway and ran
+    again, on whatever rows, delivers every line once.  When the job fails, ``target.abort(staged)``
+    gets the entries there are.  Null lines are not delivered.
     """
-    from pyspark import TaskContext
+    from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
     from keyfold.session import ensure_library_on_executors
 
-    ensure_library_on_executors(df.sparkSession)
+    spark = df.sparkSession
+    ensure_library_on_executors(spark)
+
+    class Staged(WriterCommitMessage):
+        def __init__(self, entry):
+            self.entry = entry
+
+    class Writer(DataSourceArrowWriter):
+        def write(self, batches):
+            return Staged(target.write(line for batch in batches for line in batch.column(0).to_pylist()))
+
+        def commit(self, messages):
+            target.commit([m.entry for m in messages])
+
+        def abort(self, messages):
+            target.abort([m.entry for m in messages if m is not None])
+
+    class Lines(DataSource):
+        @classmethod
+        def name(cls):
+            return name
 
-    def run(rows):
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx is not None else 0
-        deliver(pid, (r[0] for r in rows))
+        def writer(self, schema, overwrite):
+            return Writer()
 
-    df.select(line_col).where(F.col(line_col).isNotNull()).foreachPartition(run)
+    name = f"keyfold_lines_{uuid.uuid4().hex}"
+    spark.dataSource.register(Lines)
+    df.select(line_col).where(F.col(line_col).isNotNull()).write.format(name).mode("append").save()

@@ -10,17 +10,19 @@ pandas conversion would turn a list with nulls into floats and round values beyo
 * :func:`index_udf`      a function from one row to an output index, for routing.
 * :func:`cogroup_apply`  a function over one key and all of its values from several inputs.
 * :func:`fold_global`    a binary merge folded over a column (in ``operators.combine``).
-* :func:`deliver_lines`  a side-effecting sink per partition (in ``operators.sinks``).
+* :func:`deliver_lines`  a destination with commit and abort (in ``operators.sinks``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def _ship() -> None:
@@ -40,31 +42,44 @@ def list_udf(fn: Callable, return_type: T.DataType | str = "array<bigint>") -> C
 
 
 def emit_udtf(
+    df: DataFrame,
+    value: str,
     fn: Callable[[object, Callable[[str, object], None]], None],
     value_type: str = "array<bigint>",
     tags: Sequence[str] = ("odd", "even"),
-):
-    """Wrap ``fn(value, emit)`` as a table function yielding ``(tag, members)`` rows.
+) -> DataFrame:
+    """Run ``fn(value, emit)`` on each row of ``df``; every emitted pair becomes an output row.
 
-    ``fn`` calls ``emit(tag, value)`` for any of ``tags``; every emitted pair becomes one
-    output row.  Apply it with ``df.lateralJoin(udtf(F.col(c).outer()))``.
+    ``fn`` calls ``emit(tag, members)`` for any of ``tags`` and sees exact Python values.  The
+    result has the other columns of ``df``, then ``tag`` and ``members``.  An Arrow table function
+    does the work: whole batches cross to Python and back, and the other columns stay in Arrow.
     """
     _ship()
     allowed = frozenset(tags)
+    kept = [f for f in df.schema.fields if f.name != value]
+    members = T.StructType.fromDDL(f"members {value_type}")
+    out_type = T.StructType([*kept, T.StructField("tag", T.StringType()), *members])
+    members_type = to_arrow_type(members[0].dataType)
 
-    class _Emit:
-        def eval(self, value):
-            out: list[tuple[str, object]] = []
+    class Emit:
+        def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+            source, tagged, emitted = [], [], []
 
             def emit(tag: str, v: object) -> None:
                 if tag not in allowed:
                     raise ValueError(f"unknown output {tag!r}; expected one of {sorted(allowed)}")
-                out.append((tag, v))
-
-            fn(value, emit)
-            yield from out
-
-    return F.udtf(_Emit, returnType=f"tag string, members {value_type}")
+                tagged.append(tag)
+                emitted.append(v)
+
+            for row, item in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+                fn(item, emit)
+                source += [row] * (len(tagged) - len(source))
+            others = [batch.column(i).take(pa.array(source, pa.int64())) for i in range(batch.num_columns - 1)]
+            columns = [*others, pa.array(tagged, pa.string()), pa.array(emitted, members_type)]
+            yield pa.Table.from_arrays(columns, names=out_type.names)
+
+    rows = df.select(*[f.name for f in kept], value)
+    return F.arrow_udtf(Emit, returnType=out_type)(rows.asTable())
 
 
 def index_udf(fn: Callable, vectorized: bool = False) -> Callable[..., Column]:

@@ -181,8 +181,7 @@ def split_odd_even_py(xs, emit) -> None:
 def udtf_split_odd_even(spark: SparkSession, data_dir: str, fn=split_odd_even_py) -> DataFrame:
     """``split_odd_even_tagged`` computed by a user function emitting to named outputs."""
     lists = number_lists(spark, data_dir).where(F.col("xs").isNotNull())
-    splitter = emit_udtf(fn)
-    return lists.lateralJoin(splitter(F.col("xs").outer())).select("list_id", "tag", "members")
+    return emit_udtf(lists.select("list_id", "xs"), "xs", fn)
 
 
 # The jobs of this module, in the order they are documented.

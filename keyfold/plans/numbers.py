@@ -7,7 +7,6 @@ like a null value, fits no output.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 
@@ -160,39 +159,60 @@ def udaf_bounded_sum(
 
 
 class FolderLineTarget:
-    """A line target that keeps one file per partition in a folder on any file system.
+    """A line target that keeps one text file per task in a folder on any file system.
 
-    Each partition's lines go to a hidden temporary file that is then moved over
-    ``part-<id>.txt``, so a retried task replaces its file instead of duplicating lines.
-    The folder may be a local path or a URI that ``pyarrow.fs`` understands.
+    Every attempt of a task writes a hidden file of its own.  The commit moves those of the
+    successful attempts over ``part-<number>.txt``; what an earlier delivery left in further
+    files is emptied, so the folder holds the lines of the last delivery alone.  The folder may
+    be a local path or a URI that ``pyarrow.fs`` understands.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
-    def __call__(self, partition_id: int, lines) -> None:
+    def _open(self):
         from pyarrow import fs as pafs
 
         uri = self.folder if "://" in self.folder else "file://" + self.folder.removeprefix("file:")
-        uri = re.sub("^s3[an]://", "s3://", uri)
-        filesystem, base = pafs.FileSystem.from_uri(uri)
+        return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+    def write(self, lines) -> str:
+        filesystem, base = self._open()
         filesystem.create_dir(base, recursive=True)
-        final = f"{base}/part-{partition_id:05d}.txt"
-        # A leading dot hides unfinished files from readers of the folder.
-        tmp = f"{base}/.part-{partition_id:05d}.{os.getpid()}.tmp"
-        with filesystem.open_output_stream(tmp) as out:
-            for line in lines:
-                out.write(line.encode("utf-8"))
-                out.write(b"\n")
-        filesystem.move(tmp, final)
+        staged = f"{base}/.staged-{uuid.uuid4().hex}"  # a leading dot hides it from readers of the folder
+        try:
+            with filesystem.open_output_stream(staged) as out:
+                for line in lines:
+                    out.write(line.encode("utf-8"))
+                    out.write(b"\n")
+        except BaseException:
+            filesystem.delete_file(staged)
+            raise
+        return staged
+
+    def commit(self, staged: list[str]) -> None:
+        from pyarrow import fs as pafs
+
+        filesystem, base = self._open()
+        for number, path in enumerate(staged):
+            filesystem.move(path, f"{base}/part-{number:05d}.txt")
+        for found in filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+            part = re.fullmatch(r"part-(\d+)\.txt", found.base_name)
+            if part and int(part[1]) >= len(staged):
+                filesystem.open_output_stream(found.path).close()
+
+    def abort(self, staged: list[str]) -> None:
+        filesystem, _ = self._open()
+        for path in staged:
+            filesystem.delete_file(path)
 
 
 def udf_line_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None, target=None) -> DataFrame:
     """Hand every odd value (negative odds included) as a text line to a user target.
 
-    The target runs once per partition and returns nothing, and neither does the job: its
-    result is an empty table with a ``line``.  The default target writes the lines into a new
-    ``delivered/run-<id>/`` folder per run.
+    The target stages the lines of each task and commits them all at the end (see
+    :func:`deliver_lines`).  The job returns an empty table with a ``line``.  The default target
+    writes the lines into a new ``delivered/run-<id>/`` folder per run.
     """
     out = out_dir or job_output_dir(spark, "udf_line_sink", data_dir)
     sink = target or FolderLineTarget(full_uri(spark, f"{out}/delivered/run-{uuid.uuid4().hex}"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyfold.functions import even_members, odd_members, scale_evens
@@ -34,7 +36,7 @@ def test_list_udf_is_exact_and_equals_builtin(spark):
 
 def test_emit_udtf_equals_tagged_split(spark):
     df = lists_df(spark).where(F.col("xs").isNotNull())
-    got = df.lateralJoin(emit_udtf(split_odd_even_py)(F.col("xs").outer())).select("id", "tag", "members")
+    got = emit_udtf(df, "xs", split_odd_even_py)
     native = df.select("id", F.inline(F.array(
         F.struct(F.lit("odd").alias("tag"), odd_members("xs").alias("members")),
         F.struct(F.lit("even").alias("tag"), even_members("xs").alias("members")),
@@ -44,6 +46,15 @@ def test_emit_udtf_equals_tagged_split(spark):
 
     assert rows(got) == rows(native)
     assert got.count() == 2 * df.count()
+    assert (4, "odd", (BIG_ODD,)) in rows(got)
+    plan = got._jdf.queryExecution().toString()
+    assert "ArrowEvalPythonUDTF" in plan and "BatchEvalPythonUDTF" not in plan
+
+
+def test_emitting_to_an_unknown_output_fails(spark):
+    wrong = emit_udtf(lists_df(spark), "xs", lambda xs, emit: emit("third", xs))
+    with pytest.raises(Exception, match="unknown output 'third'"):
+        wrong.collect()
 
 
 def test_index_udf_row_and_vectorized(spark):
@@ -77,3 +88,32 @@ def test_line_sink_delivers_each_line_once(spark, tmp_path):
     deliver_lines(df, "line", FolderLineTarget(folder))
     back = sorted(r.value for r in spark.read.text(folder).collect())
     assert back == sorted(str(i) for i in range(100))
+    # A later delivery from fewer tasks replaces all lines of the earlier one.
+    deliver_lines(df.where("line < '5'").coalesce(2), "line", FolderLineTarget(folder))
+    assert sorted(r.value for r in spark.read.text(folder).collect()) == sorted(str(i) for i in range(100) if str(i) < "5")
+
+
+def test_line_sink_after_a_failed_attempt(spark, tmp_path):
+    folder = str(tmp_path / "target")
+
+    class FailsMidway(FolderLineTarget):
+        """Stops after some lines, until a marker file says that it has done so once."""
+
+        def write(self, lines):
+            marker = f"{self.folder}.failed"
+
+            def stopping():
+                for n, line in enumerate(lines):
+                    if n == 5 and not os.path.exists(marker):
+                        open(marker, "w").close()
+                        raise OSError("stopped for the test")
+                    yield line
+
+            return FolderLineTarget.write(self, stopping())
+
+    df = source_rows(spark, [str(i) for i in range(100)], "line string").repartition(3)
+    with pytest.raises(Exception, match="stopped for the test"):
+        deliver_lines(df, "line", FailsMidway(folder))
+    assert spark.read.text(folder).count() == 0  # nothing shows before the commit
+    deliver_lines(df.repartition(5), "line", FailsMidway(folder))
+    assert sorted(r.value for r in spark.read.text(folder).collect()) == sorted(str(i) for i in range(100))
