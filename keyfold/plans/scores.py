@@ -124,11 +124,13 @@ def percentile_band_report(
         .when(~in_range, F.lit("out_of_range"))
         .alias("reason"),
     )
-    stored = write_table(staged, f"{out}/results", partition_by=["band"])
+    # Rebalancing by band splits large bands over several tasks and joins small ones, so the
+    # number of files follows the size of the bands instead of tasks times bands.
+    stored = write_table(staged.hint("rebalance", "band"), f"{out}/results", partition_by=["band"])
     routed = stored.where(F.col("band").isNotNull()).select(
         "score_id", "band", band_line(F.col("band"), F.col("percentile")).alias("line")
     )
-    write_lines(routed, "line", f"{out}/lines", partition_by=["band"])
+    write_lines(routed.hint("rebalance", "band"), "line", f"{out}/lines", partition_by=["band"])
     write_table(
         stored.where(F.col("band").isNull()).select(*RESULT_COLUMNS, "reason"),
         f"{out}/quarantine",

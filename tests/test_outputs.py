@@ -39,6 +39,26 @@ def test_band_report_writes_one_folder_per_band(spark, sf_small, out_dir):
     assert quarantined + routed.count() == distinct_ids
 
 
+def test_band_files_follow_the_data_volume(spark, sf_mid, out_dir):
+    def files(folder):
+        names = spark.read.text(f"{folder}/lines").select("band", F.input_file_name().alias("file")).distinct()
+        return {r.band: r["count"] for r in names.groupBy("band").count().collect()}
+
+    scores.percentile_band_report(spark, sf_mid, f"{out_dir}/whole")
+    assert set(files(f"{out_dir}/whole").values()) == {1}
+    # With less data a file, the same bands take several.
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = [spark.conf.get(c) for c in sizes]
+    for conf in sizes:
+        spark.conf.set(conf, "500b")
+    try:
+        scores.percentile_band_report(spark, sf_mid, f"{out_dir}/split")
+    finally:
+        for conf, value in zip(sizes, before, strict=True):
+            spark.conf.set(conf, value)
+    assert max(files(f"{out_dir}/split").values()) > 1
+
+
 def test_list_lines_round_trip(spark, sf_small, out_dir):
     stored = lists.scale_evens_report(spark, sf_small, out_dir)
     assert text_lines(spark, f"{out_dir}/lines") == Counter(r.line for r in stored.collect())
