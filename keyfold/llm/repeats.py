@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from keyfold.llm.common import corpus_table, python_ready, shuffle_partitions
+from keyfold.llm.common import by_text, corpus_table, numbered, python_ready, shuffle_partitions, text_numbers
 from keyfold.llm.shingles import mixed
 
 LENGTH = 100
@@ -354,8 +354,15 @@ def repeat_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     document with a smaller id, or earlier in the same one.  Returns ``doc_id, n_bytes,
     n_removed, n_spans, kept_sha256``, one row per input row.  A null text counts as empty.
     Rows without an id stay whole and match nothing; rows that repeat an id and its text count
-    as one document and are treated alike.
+    as one document and are treated alike.  Different texts under one id are documents of their
+    own, in the order of a hash of the text.
     """
+    numbers = text_numbers(docs)
+    if numbers is not None:
+        report = repeat_report(numbered(docs.select("doc_id", "text"), numbers), length)
+        ids = numbers.select(F.col("id").alias("own_id"), "number")
+        joined = report.join(ids, F.col("doc_id") == F.col("number"), "left")
+        return joined.select(*(F.col("own_id").alias(c) if c == "doc_id" else c for c in report.columns))
 
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -373,8 +380,14 @@ def repeat_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with repeated bytes removed from ``text``; a character cut in two goes as a whole."""
+    """``docs`` with repeated bytes removed from ``text``; a character cut in two goes as a whole.
 
+    Documents are told apart as in :func:`repeat_report`; null texts stay null.
+    """
+    return by_text(docs, lambda numbered_docs: _cleaned(numbered_docs, length))
+
+
+def _cleaned(docs: DataFrame, length: int) -> DataFrame:
     @F.pandas_udf("string")
     def clean(texts: pd.Series, repeats: pd.Series) -> pd.Series:
         return pd.Series(

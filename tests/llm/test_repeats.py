@@ -94,6 +94,21 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert repeat_report(docs.limit(0)).collect() == []
 
 
+def test_one_id_on_different_texts(spark):
+    """They count as documents of their own, and an earlier id still goes first."""
+    rng = random.Random(8)
+    first, second, own = ("".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (150, 160, 400))
+    rows = [(1, first), (2, own + first), (2, second), (2, second), (2, None), (3, second + "z"), (None, own)]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in rows], SCHEMA).repartition(3)
+    got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in repeat_report(docs).collect())
+    assert got == [(0, 400, 0), (1, 150, 0), (2, 0, 0), (2, 160, 0), (2, 160, 0), (2, 550, 150), (3, 161, 160)]
+    cleaned = without_repeats(docs)
+    assert cleaned.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in cleaned.collect()) == sorted(
+        [(0, own), (1, first), (2, ""), (2, own), (2, second), (2, second), (3, "z")]
+    )
+
+
 def test_corpus(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     texts = {r.doc_id: r.text for r in docs.collect()}
