@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding by suffix-array matching.
 
-No piece of the vocabulary goes on after white space has started anew, so texts fall into units
-(white space and the word after it) that are encoded on their own, each distinct one once.  All
-new units of a batch are joined and their suffixes sorted.  A binary search per piece then finds
+No piece of the vocabulary goes on after white space has started anew, nor from a letter to another
+character, so texts fall into units (white space and the word or the signs after it) that are encoded
+on their own, each distinct one once.  All new units of a batch are joined and their suffixes sorted.  A binary search per piece then finds
 the range of suffixes that start with it, that is, all its occurrences.  Sorted by position,
 these are the edges of a graph over the text, and one pass relaxes them.
 
@@ -15,9 +15,9 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,8 +29,12 @@ from keyfold.llm.repeats import suffix_order
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+LETTERS = "A-Za-z\u00c0-\u024f"
 _PORTION_BYTES = 1 << 18
-_CACHED_UNITS = 400_000
+_CACHED_BYTES = 48 << 20  # of the units' texts and ids
+_CACHED_PAIRS = 1 << 20
+_LONG_UNIT = 1 << 12
+_FEW_UNITS = 32
 _TEXTS = 500
 
 
@@ -68,15 +72,20 @@ class PieceCoder:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.searched = np.array([self.bytes[i] for i in self.ids.values()])
         self.searched_after = np.char.add(self.searched, b"\xff")
-        self.searched_ids = np.array(list(self.ids.values()))
-        self.lengths = np.array([len(self.bytes[i]) for i in self.ids.values()])
+        self.searched_ids = np.array(list(self.ids.values()), np.int32)
+        self.lengths = np.array([len(self.bytes[i]) for i in self.ids.values()], np.int32)
         newline = "" if any("\n" in piece for piece in self.ids) else "\n"
-        self.units = re.compile(rf"{SPACE}+[^{SPACE}{newline}]*|[^{SPACE}{newline}]+" + (r"|\n" if newline else "")).findall
+        mixed = re.compile(rf"[{LETTERS}][^{LETTERS}]|[^{LETTERS}{SPACE}][{LETTERS}]", re.DOTALL)
+        kinds = [rf"^{SPACE}{newline}"] if any(map(mixed.search, self.ids)) else [LETTERS, rf"^{LETTERS}{SPACE}{newline}"]
+        words = "|".join(f"{SPACE}*[{kind}]+" for kind in kinds)
+        self.units = re.compile(rf"{words}|{SPACE}+" + (r"|\n" if newline else "")).findall
+        self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.known: dict[str, bytes] = {}
-        self.apart: dict[int, dict[int, bool]] = defaultdict(dict)
+        self.known_bytes = 0
+        self.pairs = np.full(_CACHED_PAIRS, -1)
+        self.pairs_stay = np.zeros(_CACHED_PAIRS, bool)
         self.costs = {piece: -vocabulary.scores[i] for piece, i in self.ids.items()}
         self.histories: dict[int, tuple[list[float], list[str], list[str]] | None] = {}
-        self.packed = [i.to_bytes(4, "little") for i in range(len(vocabulary.pieces))]
 
     def history(self, piece: int) -> tuple[list[float], list[str], list[str]] | None:
         """How merging builds a piece up from its characters: best score first, leftmost among equals.
@@ -126,23 +135,54 @@ class PieceCoder:
             else:
                 j += 1
 
+    def all_stay(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """:meth:`stays` for many pairs; those judged lately are remembered, each in a place of its own."""
+        width = len(self.vocabulary.pieces) + 1
+        pairs = (before + 1) * width + pieces
+        places = pairs * 0x9E3779B1 % (1 << 32) * _CACHED_PAIRS >> 32
+        result = self.pairs_stay[places]
+        new = np.flatnonzero(self.pairs[places] != pairs)
+        if len(new):
+            judged, which = np.unique(pairs[new], return_inverse=True)
+            stay = np.array([self.stays(pair // width - 1, pair % width) for pair in judged.tolist()])
+            result[new] = stay[which]
+            free, first = np.unique(judged * 0x9E3779B1 % (1 << 32) * _CACHED_PAIRS >> 32, return_index=True)
+            self.pairs[free], self.pairs_stay[free] = judged[first], stay[first]
+        return result
+
+    def split(self, text: str) -> list[str]:
+        """The units of a text; long ones are cut between characters that no piece holds side by side."""
+        units = self.units(SPACE + text.replace(" ", SPACE)) if text else []
+        if len(text) < _LONG_UNIT or max(map(len, units)) < _LONG_UNIT:
+            return units
+        parts = []
+        for unit in units:
+            start = 0
+            if len(unit) >= _LONG_UNIT:
+                for i in range(1, len(unit)):
+                    if i - start >= _LONG_UNIT // 2 and unit[i - 1 : i + 1] not in self.neighbours:
+                        parts.append(unit[start:i])
+                        start = i
+            parts.append(unit[start:])
+        return parts
+
     def learn(self, units: list[str]) -> None:
         """Encode distinct units, in portions of joined text."""
         portion, size = [], 0
         for unit in units:
-            portion.append(unit.encode("utf-8", "surrogatepass"))
-            size += len(portion[-1]) + 1
+            portion.append(unit)
+            size += len(unit) + 1
             if size >= _PORTION_BYTES:
                 self._match(portion)
                 portion, size = [], 0
         if portion:
             self._match(portion)
 
-    def _edges(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _edges(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The edges of the joined texts, one for every occurrence of a piece.
 
-        Gives the end and the piece of each, sorted by position, longest first, and for every
-        position the number of its first edge.
+        Gives the start, the end and the piece of each, sorted by position, longest first, and for
+        every position the number of its first edge.
         """
         lengths = np.array([len(t) + 1 for t in texts])
         data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
@@ -154,7 +194,8 @@ class PieceCoder:
         high = np.searchsorted(prefixes, self.searched_after)
         counts = high - low
         places = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        start = order[places]
+        del prefixes
+        start = order[places].astype(np.int32)
         length, piece = np.repeat(self.lengths, counts), np.repeat(self.searched_ids, counts)
 
         # Characters outside the vocabulary are edges too, with the next free id.
@@ -162,60 +203,90 @@ class PieceCoder:
         unknown = (data & 0xC0) != 0x80
         unknown[np.cumsum(lengths) - 1] = False
         unknown[start[length == character[start]]] = False
-        first = np.flatnonzero(unknown)
-        start, length = np.concatenate((start, first)), np.concatenate((length, character[first]))
-        piece = np.concatenate((piece, np.full(len(first), len(self.vocabulary.pieces))))
-        by = np.argsort(start * width - length)
+        first = np.flatnonzero(unknown).astype(np.int32)
+        start, length = np.concatenate((start, first)), np.concatenate((length, character[first].astype(np.int32)))
+        piece = np.concatenate((piece, np.full(len(first), len(self.vocabulary.pieces), np.int32)))
+        by = np.argsort(start.astype(np.int64) * width - length)
         start = start[by]
-        return start + length[by], piece[by], np.searchsorted(start, np.arange(len(data) + 1))
+        firsts = np.concatenate(([0], np.cumsum(np.bincount(start, minlength=len(data)))))
+        return start, start + length[by], piece[by], firsts
 
-    def _match(self, texts: list[bytes]) -> None:
-        """Relax the edges of each text from its start on, longest first.
+    def _match(self, units: list[str]) -> None:
+        """Relax the edges of all units side by side, each from its start on, longest first.
 
-        Only one sequence of pieces leads to a position, so a position from which no edge goes
-        on is never tried again.
+        Only one sequence of pieces leads to a position.  A unit turns back from a position where no
+        edge goes on, and never tries it again.  The last few units, the longest, go on alone.
         """
-        free, apart, first_byte, packed = len(self.vocabulary.pieces), self.apart, self.vocabulary.first_byte, self.packed
-        ends, pieces, firsts = (x.tolist() for x in self._edges(texts))
-        offset = 0
-        for text in texts:
-            at, before, edge, path, dead = offset, -1, firsts[offset], [], set()
-            stop = offset + len(text)
-            while at < stop:
-                last, judged = firsts[at + 1], apart[before]
-                while edge < last:
-                    piece = pieces[edge]
-                    stays = judged.get(piece)
-                    if stays is None:
-                        stays = judged[piece] = self.stays(before, piece)
-                    if stays and ends[edge] not in dead:
-                        path.append(edge)
-                        at, before = ends[edge], piece
-                        edge = firsts[at]
-                        break
-                    edge += 1
-                else:
-                    dead.add(at)
-                    edge = path.pop() + 1
-                    at, before = (ends[path[-1]], pieces[path[-1]]) if path else (offset, -1)
-            ids, at = [], offset
-            for edge in path:
-                piece, end = pieces[edge], ends[edge]
-                ids += [packed[piece]] if piece != free else [packed[first_byte + b] for b in text[at - offset : end - offset]]
-                at = end
-            self.known[text.decode("utf-8", "surrogatepass")] = b"".join(ids)
-            offset = stop + 1
+        texts = [unit.encode("utf-8", "surrogatepass") for unit in units]
+        starts, ends, pieces, firsts = self._edges(texts)
+        sizes = np.array([len(text) for text in texts])
+        stops = np.cumsum(sizes + 1) - 1
+        offsets = stops - sizes
+        taken, dead = np.zeros(len(ends), bool), np.zeros(len(firsts), bool)
+        entry = np.full(len(firsts), -1)  # the edge that leads to a position
+        piece_before = np.full(len(firsts), -1)
+        unit, at, edge = np.arange(len(texts)), offsets.copy(), firsts[offsets]
+        while len(unit) > _FEW_UNITS:
+            spent = edge == firsts[at + 1]
+            goes = np.flatnonzero(~spent)
+            goes = goes[~dead[ends[edge[goes]]]]
+            goes = goes[self.all_stay(piece_before[at[goes]], pieces[edge[goes]])]
+            chosen, back = edge[goes], entry[at[spent]]
+            dead[at[spent]] = True
+            taken[chosen], taken[back] = True, False
+            edge = edge + 1
+            at[goes], at[spent] = ends[chosen], starts[back]
+            entry[at[goes]], piece_before[at[goes]] = chosen, pieces[chosen]
+            edge[goes], edge[spent] = firsts[at[goes]], back + 1
+            on = at < stops[unit]
+            unit, at, edge = unit[on], at[on], edge[on]
+        for i in unit.tolist():
+            low, high = firsts[offsets[i]], firsts[stops[i]]
+            taken[low:high] = False
+            taken[low + self._path(sizes[i], ends[low:high] - offsets[i], pieces[low:high], firsts[offsets[i] : stops[i] + 1] - low)] = True
+
+        path = np.flatnonzero(taken)
+        ids, starts = pieces[path], starts[path]
+        unknown = ids == len(self.vocabulary.pieces)
+        if unknown.any():  # these are written as their bytes
+            count = np.where(unknown, ends[path] - starts, 1)
+            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            ids, starts, unknown = (np.repeat(x, count) for x in (ids, starts, unknown))
+            data = np.frombuffer(b"\0".join(texts), np.uint8)
+            ids[unknown] = self.vocabulary.first_byte + data[(starts + within)[unknown]].astype(int)
+        packed = ids.astype("<i4").tobytes()
+        cuts = (4 * np.searchsorted(starts, np.append(offsets, stops[-1]))).tolist()
+        self.known.update((text, packed[a:b]) for text, a, b in zip(units, cuts, cuts[1:], strict=False))
+        self.known_bytes += len(packed) + int(sizes.sum()) + 250 * len(units)
+
+    def _path(self, stop: int, ends: np.ndarray, pieces: np.ndarray, firsts: np.ndarray) -> list[int]:
+        """The edges that lead through one unit, found as in :meth:`_match`."""
+        stays = lru_cache(_CACHED_PAIRS // 16)(self.stays)
+        ends, pieces, firsts = ends.tolist(), pieces.tolist(), firsts.tolist()
+        at, before, edge, path, dead = 0, -1, 0, [], set()
+        while at < stop:
+            last = firsts[at + 1]
+            while edge < last and (ends[edge] in dead or not stays(before, pieces[edge])):
+                edge += 1
+            if edge < last:
+                path.append(edge)
+                at, before = ends[edge], pieces[edge]
+                edge = firsts[at]
+            else:
+                dead.add(at)
+                edge = path.pop() + 1
+                at, before = (ends[path[-1]], pieces[path[-1]]) if path else (0, -1)
+        return path
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         result = []
         for at in range(0, len(texts), _TEXTS):
-            split = [self.units(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts[at : at + _TEXTS]]
-            if len(self.known) > _CACHED_UNITS:
+            split = [self.split(text) for text in texts[at : at + _TEXTS]]
+            if self.known_bytes > _CACHED_BYTES:
                 self.known.clear()
-            if sum(map(len, self.apart.values())) > 2 * _CACHED_UNITS:
-                self.apart.clear()
-            self.learn(list({unit for units in split for unit in units if unit not in self.known}))
+                self.known_bytes = 0
+            self.learn(list(set().union(*split).difference(self.known)))
             result += [np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<i4") for units in split]
         return result
 
@@ -260,11 +331,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.pandas_udf("ids array<int>, round_trip boolean")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = coder(vocabulary)
         for batch in batches:
-            texts, own = batch.fillna("").tolist(), coder(vocabulary)
-            ids = own.encode(texts)
-            same = [decoded == text.replace(SPACE, " ") for decoded, text in zip(own.decode_all(ids), texts, strict=True)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": same})
+            for at in range(0, len(batch), _TEXTS):  # results leave in small batches, for little memory
+                texts = batch[at : at + _TEXTS].fillna("").tolist()
+                ids = own.encode(texts)
+                same = [decoded == text.replace(SPACE, " ") for decoded, text in zip(own.decode_all(ids), texts, strict=True)]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": same})
 
     columns = [c for c in docs.columns if c not in ("ids", "round_trip")]
     return docs.select(*columns, encoded("text").alias("_encoded")).select(*columns, "_encoded.*")

@@ -37,6 +37,15 @@ def test_ids_equal_the_models(path, model):
         assert coder.decode(ids) == model.decode(model.encode(text)), text
 
 
+def test_long_texts_without_spaces(path, model):
+    rng = random.Random(4)
+    coder = PieceCoder(read_vocabulary(path))
+    texts = ["".join(rng.choices("abcdefgh0123456789+/é中", k=3_000_000)), "a" * 50_000, "Ab=" * 5_000, "é中" * 9_000]
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
+        assert ids.tolist() == model.encode(text)
+        assert coder.decode(ids) == text
+
+
 def test_documents(spark, sf_mid, path, model):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     texts = {r.doc_id: r.text for r in docs.collect()}
