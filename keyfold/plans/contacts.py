@@ -14,6 +14,7 @@ found first, by one aggregation of sizes, and aggregated in slices.
 from __future__ import annotations
 
 import datetime
+import string
 import unicodedata
 from functools import reduce
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.text import format_fields, quoted_list
 from keyfold.operators.grouping import cogroup, cogroup_staged, large_keys
+from keyfold.operators.linking import connected
 from keyfold.operators.ranking import running_total
 from keyfold.operators.sinks import newest_rows, read_stored, write_batch, write_lines, write_snapshot, write_table
 from keyfold.operators.sketches import approx_distinct, frequent_items
@@ -32,6 +34,7 @@ from keyfold.session import (
     job_output_dir,
     remove_scratch,
     scratch_dir,
+    shared_dir,
 )
 from keyfold.sources.tables import read_table
 
@@ -288,6 +291,40 @@ def address_book(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return write_table(people.select("folded_name", *columns), f"{out}/people")
 
 
+def contact_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People of the address book who share an e-mail, phone or chat handle, directly or through others.
+
+    Finds households, and people listed under several names.  E-mails and handles are equal
+    whatever the case of A-Z and the white space around them, phones if their digits are.  A blank
+    name is linked with nobody.  Returns ``folded_name``, its ``circle`` (the least name in it by
+    UTF-8 bytes) and the number of ``members``.
+    """
+    ensure_library_on_executors(spark)
+    shared_dir(spark)
+
+    @F.pandas_udf("string")
+    def fold(names: pd.Series) -> pd.Series:
+        return names.map(folded_name)
+
+    value = F.btrim("value", F.lit(_WHITE_SPACE))
+    plain = F.when(F.col("source") == "phone", F.regexp_replace(value, "[^0-9]", "")).otherwise(
+        F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    )
+    rows = usable(tagged_captures(spark, data_dir, tuple(CONTACT_SOURCES))).where(value != "")
+    spelled = rows.select("name", "source", plain.alias("contact")).distinct()
+    held = spelled.select(fold("name").alias("folded_name"), "source", "contact").distinct().checkpoint()
+    shared = held.where("folded_name <> '' AND contact <> ''")
+    # Linking all holders of a contact with the least of them is enough.
+    least = shared.groupBy("source", "contact").agg(F.min("folded_name").alias("v"))
+    links = shared.join(least, ["source", "contact"]).select(F.col("folded_name").alias("u"), "v")
+    people = held.select("folded_name").distinct()
+    placed = people.join(connected(links), F.col("folded_name") == F.col("id"), "left").select(
+        "folded_name", F.coalesce("component", "folded_name").alias("circle")
+    )
+    members = placed.groupBy("circle").agg(F.count(F.lit(1)).alias("members"))
+    return placed.join(members, "circle").select("folded_name", "circle", "members")
+
+
 def _cogroup_as_stored(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> DataFrame:
     frames = {SIDE_COLUMNS[s]: captures(spark, data_dir, s) for s in sources}
     hot = hot_names(list(frames.values()))
@@ -580,6 +617,7 @@ JOBS = (
     contact_name_variants,
     contact_report_slices,
     address_book,
+    contact_circles,
     contact_hot_keys,
     contact_key_overlap,
     approx_distinct_contact_names,

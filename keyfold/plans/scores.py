@@ -7,14 +7,14 @@ quarantined.  Rows repeated under one ``score_id`` are redeliveries and count on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.parity import band_predicate, decile_index
 from keyfold.functions.text import band_line
 from keyfold.operators.compare import multiset_diff
 from keyfold.operators.grouping import cogroup, large_keys
-from keyfold.operators.ranking import running_total
+from keyfold.operators.ranking import next_value, running_total
 from keyfold.operators.routing import Routed, partition_manifest, route
 from keyfold.operators.rows import distinct_by
 from keyfold.operators.sinks import write_lines, write_table
@@ -206,6 +206,24 @@ def student_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def band_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often students move from one percentile band to another with their next result.
+
+    Results that fit no band are skipped.  A student's results follow each other by
+    ``recorded_at``, then ``score_id``.  Returns a row for every pair of bands, with the share
+    of all moves out of ``from_band``.
+    """
+    columns = ["score_id", "student_id", "percentile", "recorded_at"]
+    results = results_where(spark, data_dir, routable(), columns).withColumn("from_band", decile_index("percentile"))
+    results = results.select("student_id", "recorded_at", "score_id", F.col("from_band").cast("int").alias("from_band"))
+    followed = next_value(results, ["recorded_at", "score_id"], "from_band", "to_band", within=["student_id"])
+    counts = followed.where("to_band IS NOT NULL").groupBy("from_band", "to_band").agg(F.count(F.lit(1)).alias("moves"))
+    pairs = spark.range(BANDS * BANDS).selectExpr(f"int(id div {BANDS}) AS from_band", f"int(id % {BANDS}) AS to_band")
+    moves = pairs.join(F.broadcast(counts), ["from_band", "to_band"], "left").na.fill(0, ["moves"])
+    leaving = F.sum("moves").over(Window.partitionBy("from_band"))
+    return moves.withColumn("share", F.when(leaving > 0, F.col("moves") / leaving))
+
+
 def reconcile_scores_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ``score_id``, the recorded and the expected percentiles, every row counted."""
     recorded = read_table(spark, data_dir, "student_scores").select("score_id", "percentile")
@@ -253,6 +271,7 @@ JOBS = (
     group_percentiles_by_student,
     band_report_per_student,
     student_standing,
+    band_moves,
     reconcile_scores_cogroup,
     udf_decile_partition,
 )

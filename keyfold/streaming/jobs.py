@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -289,6 +289,35 @@ def stream_global_sum(
     return read_stored(spark, total, "total bigint")
 
 
+def stream_daily_totals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    until_idle: bool = True,
+) -> DataFrame:
+    """The exact total of ``v`` for each UTC day, and the running total up to that day.
+
+    State is one total per day, without a watermark, so a row counts however late it arrives.
+    Every batch stores all days anew, which corrects the day of a late row and all later ones.
+    """
+    out = out_dir or job_output_dir(spark, "stream_daily_totals", data_dir)
+    rows = stream_table(spark, data_dir, "number_rows", max_files_per_trigger).where(F.col("v").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    totals = rows.groupBy(day.alias("day")).agg(F.sum(F.col("v").cast("decimal(38,0)")).alias("total"))
+    so_far = F.sum("total").over(Window.orderBy("day"))  # over one row a day
+    days, schema = f"{out}/days", "day date, total decimal(38,0), running_total decimal(38,0)"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch.withColumn("running_total", so_far), days)
+
+    run(totals.writeStream.outputMode("complete").foreachBatch(store), f"{out}/_checkpoint", trigger, until_idle)
+    if not path_exists(spark, days):
+        return spark.createDataFrame([], schema)
+    return read_stored(spark, days, schema)
+
+
 def stream_odd_rows(
     spark: SparkSession,
     data_dir: str,
@@ -350,6 +379,7 @@ JOBS = (
     stream_band_routing,
     stream_band_manifest,
     stream_global_sum,
+    stream_daily_totals,
     stream_odd_rows,
     stream_scale_evens,
 )

@@ -11,6 +11,7 @@ from collections import Counter
 
 import pytest
 
+from keyfold.operators.linking import connected
 from keyfold.plans import contacts, lists, numbers, scores
 from keyfold.sources.tables import SCHEMAS, table_path
 
@@ -158,6 +159,65 @@ def test_student_standing(spark, tmp_path):
     assert got == [(1, 10.0, 0, 0), (2, 50.0, 1, 2), (3, 50.0, 1, 2), (4, 90.0, 3, 7)]
 
 
+def test_band_moves(spark, tmp_path):
+    root = str(tmp_path / "moves")
+    path = table_path(root, "student_scores")
+    rows = [(4, 1, 55, 3), (1, 1, 42, 0), (2, 1, None, 1), (3, 1, 57, 2), (3, 1, 57, 2), (5, 2, -9, 0), (6, 2, 100, 1), (7, 2, 99, 1)]
+    spark.createDataFrame([(*r, T0 + dt.timedelta(days=d)) for *r, d in rows], SCHEMAS["student_scores"]).write.parquet(path)
+    moves = scores.band_moves(spark, root).collect()
+    assert len(moves) == 100 and {r.share for r in moves if r.from_band == 9} == {None}
+    assert {(r.from_band, r.to_band, r.moves, r.share) for r in moves if r.moves} == {(4, 5, 1, 1.0), (5, 5, 1, 1.0), (0, 9, 1, 1.0)}
+
+    # One student holds most results, so that they span many ranges of the sorted rows.
+    many = [(i, 7 if i % 9 else i, i * 37 % 100, T0 + dt.timedelta(minutes=i * 11 % 500)) for i in range(3000)]
+    spark.createDataFrame(many, SCHEMAS["student_scores"]).write.mode("overwrite").parquet(path)
+    bands = [p // 10 for _, student, p, _ in sorted(many, key=lambda r: (r[3], r[0])) if student == 7]
+    got = {(r.from_band, r.to_band): r.moves for r in scores.band_moves(spark, root).collect() if r.moves}
+    assert got == Counter(zip(bands, bands[1:], strict=False))
+
+
+def test_contact_circles(spark, tmp_path, sf_mid):
+    # Made-up contacts for the test.
+    root = str(tmp_path / "circles")
+    emails = [(1, "Dee", " D@X.test", T0), (2, "eli", "d@x.TEST\u2003", T0), (3, " ", "d@x.test", T0), (4, "Flo", " ", T0), (5, None, "d@x.test", T0)]
+    phones = [(1, "ANA", "+1 23", T0), (2, "bo", "(12)3", T0), (3, "gil", "-", T0), (4, "hal", "--", T0)]
+    handles = [(1, "Bo ", "@b", T0), (2, "cy", "@B", T0), (3, "cy", "123", T0)]
+    for name, rows in (("contact_emails", emails), ("contact_phones", phones), ("contact_handles", handles)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(root, name))
+    got = {r.folded_name: (r.circle, r.members) for r in contacts.contact_circles(spark, root).collect()}
+    assert got == {
+        "ana": ("ana", 3), "bo": ("ana", 3), "cy": ("ana", 3), "dee": ("dee", 2), "eli": ("dee", 2),
+        "": ("", 1), "gil": ("gil", 1), "hal": ("hal", 1),
+    }
+
+    people, first = {}, {}
+
+    def top(name):
+        while people[name] != name:
+            name = people[name]
+        return name
+
+    white = contacts._WHITE_SPACE
+    for r in contacts.tagged_captures(spark, sf_mid, ("email", "phone", "handle")).collect():
+        if r.name is None or not (r.value or "").strip(white):
+            continue
+        name, value = contacts.folded_name(r.name), r.value.strip(white)
+        people.setdefault(name, name)
+        value = "".join(c for c in value if c in "0123456789") if r.source == "phone" else "".join(c.lower() if c.isascii() else c for c in value)
+        if name and value:
+            low, high = sorted((top(name), top(first.setdefault((r.source, value), name))), key=str.encode)
+            people[high] = low
+    sizes = Counter(map(top, people))
+    got = {r.folded_name: (r.circle, r.members) for r in contacts.contact_circles(spark, sf_mid).collect()}
+    assert got == {name: (top(name), sizes[top(name)]) for name in people}
+
+
+def test_long_chains_of_links(spark):
+    chain = [(f"n{i:03}", f"n{i + 1:03}") for i in range(200) if i != 99]
+    got = {r.id: r.component for r in connected(spark.createDataFrame(chain, "u string, v string")).collect()}
+    assert got == {f"n{i:03}": "n000" if i < 100 else "n100" for i in range(201) if i not in (0, 100)}
+
+
 def test_replaced_and_drifted_tables(spark, tmp_path):
     from keyfold.session import job_output_dir
     from keyfold.sources.tables import read_table

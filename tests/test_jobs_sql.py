@@ -17,7 +17,7 @@ STATEMENTS = result_sql_all()
 
 def test_every_exact_job_has_a_statement():
     estimated = {"approx_distinct_contact_names", "approx_hot_names"}
-    case_folded = {"contact_name_variants", "address_book"}  # DuckDB has no full case folding
+    case_folded = {"contact_name_variants", "address_book", "contact_circles"}  # DuckDB has no full case folding
     assert set(job_names()) - set(STATEMENTS) == estimated | case_folded | {"udf_line_sink"}
     assert set(STATEMENTS) <= set(job_names())
 

@@ -18,6 +18,14 @@ from keyfold.plans import contacts, lists, numbers, scores
 from keyfold.sources.tables import SCHEMAS, table_path
 from keyfold.streaming import jobs as streaming
 
+
+
+def daily_totals(spark, data_dir, **_):
+    rows = spark.read.parquet(table_path(data_dir, "number_rows")).where("v IS NOT NULL")
+    days = rows.groupBy(F.to_date("created_at").alias("day")).agg(F.sum(F.col("v").cast("decimal(38,0)")).alias("total"))
+    return days.selectExpr("day", "total", "sum(total) OVER (ORDER BY day) AS running_total")
+
+
 CASES = {
     "stream_contact_report": (("contact_emails", "contact_phones"), contacts.contact_report),
     "stream_contact_report_three_way": (
@@ -26,6 +34,7 @@ CASES = {
     "stream_band_routing": (("student_scores",), scores.percentile_band_report),
     "stream_band_manifest": (("student_scores",), scores.band_manifest),
     "stream_global_sum": (("number_rows",), lambda s, d, **k: numbers.global_sum_report(s, d, **k).select("total")),
+    "stream_daily_totals": (("number_rows",), daily_totals),
     "stream_odd_rows": (("number_rows",), numbers.odd_rows_report),
     "stream_scale_evens": (("number_lists",), lists.scale_evens),
 }
