@@ -9,7 +9,7 @@ Nearby rows are compared by the parity sketches of their sets: the bits in which
 differ are never more than the shingles in which the sets do, so no similar pair is lost there.
 What is left is confirmed on full shingle sets.  First each document is held against its closest
 neighbour, which joins most groups.  Then every row looks much further along each order, but only
-at documents that are still in another component.
+at documents that are still in another component, and is held against the most alike of them.
 
 A last round finds every link that the orders missed.  With all shingles in one common order,
 similar sets share one of their first few, so documents of different components that do are
@@ -151,7 +151,8 @@ def _forest(signatures: DataFrame) -> DataFrame:
 def _neighbours(percent: int, apart: bool) -> Callable:
     """Find pairs of nearby rows in the sorted orders that can be ``percent`` % similar.
 
-    With ``apart``, all pairs from different components; else only the pairs of closest rows, and
+    With ``apart``, a pair of each row with the most alike one from another component, so there are
+    never more pairs than rows, however large a group is; else only the pairs of closest rows, and
     for documents with any such neighbour a pair with themselves.
     """
     share = percent / 100
@@ -172,6 +173,7 @@ def _neighbours(percent: int, apart: bool) -> Callable:
             sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
             sizes = rows["n_shingles"].to_numpy()
             met = np.zeros(len(rows), bool)
+            best, partner = np.zeros(len(rows)), np.full(len(rows), -1)
             for step in range(1, min(FAR + 1, len(rows))):
                 start = max(step, known)
                 near = region[start:] == region[start - step : len(rows) - step]
@@ -184,12 +186,21 @@ def _neighbours(percent: int, apart: bool) -> Callable:
                 equal = ((differ & 15) == 0).sum(axis=1) + ((differ >> 4) == 0).sum(axis=1)
                 alike = equal / (TREES * DEPTH)
                 later, alike = later[alike >= least], alike[alike >= least]
-                if apart or step <= NEAR:
+                if apart:
+                    for row, other in ((later, later - step), (later - step, later)):
+                        closer = alike > best[row]
+                        best[row[closer]], partner[row[closer]] = alike[closer], other[closer]
+                elif step <= NEAR:
                     a, b = ids[later], ids[later - step]
                     yield pd.DataFrame({"u": np.maximum(a, b), "v": np.minimum(a, b), "alike": alike})
                 else:
                     met[later] = met[later - step] = True
-            yield pd.DataFrame({"u": ids[met], "v": ids[met], "alike": 1.0})
+            if apart:
+                found = partner >= 0
+                a, b = ids[found], ids[partner[found]]
+                yield pd.DataFrame({"u": np.maximum(a, b), "v": np.minimum(a, b), "alike": best[found]}).drop_duplicates()
+            else:
+                yield pd.DataFrame({"u": ids[met], "v": ids[met], "alike": 1.0})
 
     return look
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from keyfold.llm import near_dedup
-from keyfold.llm.components import components
+from keyfold.llm.components import components, contracted
 from keyfold.llm.near_dedup import near_duplicates
 
 SCHEMA = "doc_id long, text string, same string, signature string"
@@ -107,6 +107,17 @@ def test_long_unrelated_documents_are_told_apart_without_their_sets(spark, monke
     assert sum(left) <= 3
 
 
+def test_a_large_group_of_near_copies_gives_few_candidates():
+    """Rows that are all alike, each still a component of its own: one candidate a row, not all pairs."""
+    n = 2000
+    rows = pd.DataFrame({"id": np.arange(n), "component": np.arange(n), "n_shingles": 100, "tree": 0})
+    rows = rows.assign(sketch=bytes(64), prefix=bytes(4 * near_dedup.DEPTH), traits=bytes(near_dedup.TREES * near_dedup.DEPTH // 2))
+    pairs = pd.concat(near_dedup._neighbours(80, apart=True)(iter([rows[:1200], rows[1200:]])))
+    assert len(pairs) <= n + near_dedup.FAR
+    ids, least = contracted(pairs["u"].to_numpy(), pairs["v"].to_numpy())
+    assert len(ids) == n - 1 and not least.any()
+
+
 def test_sketches_of_any_size_fold_to_the_same():
     rng = np.random.default_rng(2)
     small, large = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (600, 5000))
