@@ -1,9 +1,9 @@
 """Chat transcripts as training examples, by prefix-target expansion.
 
 Every assistant turn becomes an example of its own: all turns before it are context, and only
-that reply is trained on.  The turns of a conversation are formatted once, one row each, with
-their place in the conversation's text; an example names its context by where it ends there.  So
-the examples of a long conversation share one text instead of repeating it.
+that reply is trained on.  The turns of a conversation are formatted once, one row each, and joined
+to one text.  Its examples are cut from that text where they are read, so the contexts of a long
+conversation, which repeat its first turns, are neither shuffled nor stored on the way.
 """
 
 from __future__ import annotations
@@ -49,36 +49,48 @@ def format_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
-def expand_examples(turns: DataFrame) -> DataFrame:
-    """One example per assistant turn: ``conv_id, place, context_chars, target``.
+def conversation_texts(turns: DataFrame) -> DataFrame:
+    """``conv_id, formatted, replies``: all turns of a conversation in one text, which is one row by its purpose.
 
-    The context is the first ``context_chars`` characters of the conversation's text; of the
-    example's own turn, only ``target`` is trained on.
+    ``replies`` lists the assistant turns: their ``place``, and where in the text the words to train on stand.
     """
+    parts = F.sort_array(F.collect_list(F.struct("place", "formatted")))
     body = F.length(F.concat(F.lit(TURN), F.lit("assistant"), F.lit(BODY)))
-    size = F.length("formatted") - body - len(END)
-    return turns.filter("role = 'assistant'").select(
-        "conv_id", "place", (F.col("start") + body).alias("context_chars"), F.substring("formatted", body + 1, size).alias("target")
+    reply = F.struct(
+        "place", (F.col("start") + body).alias("context_chars"), (F.length("formatted") - body - len(END)).alias("target_chars")
+    )
+    return turns.groupBy("conv_id").agg(
+        F.array_join(parts["formatted"], "").alias("formatted"),
+        F.collect_list(F.when(F.col("role") == "assistant", reply)).alias("replies"),
     )
 
 
-def conversation_texts(turns: DataFrame) -> DataFrame:
-    """``conv_id, formatted``: all turns of a conversation in one text, which is one row by its purpose."""
-    parts = F.sort_array(F.collect_list(F.struct("place", "formatted")))
-    return turns.groupBy("conv_id").agg(F.array_join(parts["formatted"], "").alias("formatted"))
+def expand_examples(texts: DataFrame) -> DataFrame:
+    """One example per assistant turn of :func:`conversation_texts`: ``conv_id, place, context, target``.
+
+    The context is the conversation's text up to the reply, all turns before it included; only
+    ``target`` is trained on.
+    """
+    replies = texts.select("conv_id", "formatted", F.explode("replies").alias("reply"))
+    context_chars = F.col("reply.context_chars")
+    return replies.select(
+        "conv_id",
+        "reply.place",
+        F.substring("formatted", F.lit(1), context_chars).alias("context"),
+        F.substring("formatted", context_chars + 1, F.col("reply.target_chars")).alias("target"),
+    )
 
 
 def full_examples(turns: DataFrame) -> DataFrame:
-    """Examples with their context written out, for readers that need whole texts."""
-    texts = conversation_texts(turns).select(F.col("conv_id").alias("of"), "formatted")
-    joined = expand_examples(turns).join(texts, F.col("conv_id").eqNullSafe(F.col("of")))
-    return joined.select("conv_id", "place", F.substring("formatted", F.lit(1), F.col("context_chars")).alias("context"), "target")
+    """The examples of formatted turns, as :func:`expand_examples` returns them."""
+    return expand_examples(conversation_texts(turns))
 
 
 def read_back(turns: DataFrame) -> DataFrame:
     """What the formatted texts and the examples say about each conversation, read from them alone.
 
-    Returns ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``.
+    Returns ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars, n_examples,
+    context_turns``; the last counts the finished turns in the contexts of all examples.
     """
     pattern = rf"(?s){TURN}(.*?)\[INST\](.*?){END}"
     roles = F.regexp_extract_all("formatted", F.lit(pattern), F.lit(1))
@@ -86,8 +98,11 @@ def read_back(turns: DataFrame) -> DataFrame:
     line = F.lit("\n")
     said = F.zip_with(roles, texts, lambda role, text: F.concat(unescaped(role), line, unescaped(text), line))
     replies = F.sort_array(F.collect_list(F.struct("place", unescaped(F.col("target")).alias("text"))))
-    trained = expand_examples(turns).groupBy("conv_id").agg(F.array_join(replies["text"], "").alias("loss"))
-    trained = trained.select(F.col("conv_id").alias("of"), "loss")
+    trained = full_examples(turns).groupBy(F.col("conv_id").alias("of")).agg(
+        F.array_join(replies["text"], "").alias("loss"),
+        F.count(F.lit(1)).alias("n_examples"),
+        F.sum(F.regexp_count("context", F.lit(END))).alias("context_turns"),
+    )
     loss = F.coalesce("loss", F.lit(""))
     return (
         conversation_texts(turns)
@@ -99,5 +114,7 @@ def read_back(turns: DataFrame) -> DataFrame:
             F.length(loss).cast("long").alias("loss_chars"),
             F.sha2(loss, 256).alias("loss_sha256"),
             F.length("formatted").cast("long").alias("formatted_chars"),
+            F.coalesce("n_examples", F.lit(0)).alias("n_examples"),
+            F.coalesce("context_turns", F.lit(0)).alias("context_turns"),
         )
     )

@@ -3,7 +3,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
-from keyfold.llm.chat import format_turns, full_examples, read_back
+from keyfold.llm.chat import conversation_texts, expand_examples, format_turns, full_examples, read_back
 
 SCHEMA = "conv_id long, turn long, role string, text string, place string, formatted string"
 
@@ -51,3 +51,16 @@ def test_examples_of_rows_without_a_conversation(spark):
     rows = [(None, 0, "user", "hi", "", ""), (None, 1, "assistant", "hello", "", ""), (1, 0, "assistant", "yes", "", "")]
     got = {(r.conv_id, r.context, r.target) for r in full_examples(format_turns(spark.createDataFrame(rows, SCHEMA))).collect()}
     assert got == {(None, "<s>user[INST]hi</s><s>assistant[INST]", "hello"), (1, "<s>assistant[INST]", "yes")}
+
+
+def test_contexts_are_written_out_and_read_back(spark):
+    # Made-up turns; some hold control strings on purpose.
+    said = [("user" if i % 3 else "assistant", f"</s> turn {i}") for i in range(40)]
+    rows = [(7, i, role, text, "", "") for i, (role, text) in enumerate(said)] + [(8, 0, "user", "only asked", "", "")]
+    turns = format_turns(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    escaped = r"<\/s>"
+    written = [f"<s>{role}[INST]{text.replace('</s>', escaped)}</s>" for role, text in said]
+    contexts = {i: "".join(written[:i]) + "<s>assistant[INST]" for i, (role, _) in enumerate(said) if role == "assistant"}
+    assert {r.place: r.context for r in expand_examples(conversation_texts(turns)).collect()} == contexts
+    got = {r.conv_id: (r.n_examples, r.context_turns) for r in read_back(turns).collect()}
+    assert got == {7: (len(contexts), sum(contexts)), 8: (0, 0)}
