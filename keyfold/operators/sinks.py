@@ -152,7 +152,11 @@ def deliver_lines(df: DataFrame, line_col: str, target) -> None:
     per task.  Only attempts that succeeded are among them, so a task that failed halfway and ran
     again, on whatever rows, delivers every line once.  When the job fails, ``target.abort(staged)``
     gets the entries there are.  Null lines are not delivered.
+
+    A plain function ``target(partition, lines)`` also serves.  It delivers by itself, with nothing
+    to commit, so a task that runs again calls it again.
     """
+    from pyspark import TaskContext
     from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
     from keyfold.session import ensure_library_on_executors
@@ -166,13 +170,16 @@ def deliver_lines(df: DataFrame, line_col: str, target) -> None:
 
     class Writer(DataSourceArrowWriter):
         def write(self, batches):
-            return Staged(target.write(line for batch in batches for line in batch.column(0).to_pylist()))
+            lines = (line for batch in batches for line in batch.column(0).to_pylist())
+            return Staged(target(TaskContext.get().partitionId(), lines) if plain else target.write(lines))
 
         def commit(self, messages):
-            target.commit([m.entry for m in messages])
+            if not plain:
+                target.commit([m.entry for m in messages])
 
         def abort(self, messages):
-            target.abort([m.entry for m in messages if m is not None])
+            if not plain:
+                target.abort([m.entry for m in messages if m is not None])
 
     class Lines(DataSource):
         @classmethod
@@ -182,6 +189,7 @@ def deliver_lines(df: DataFrame, line_col: str, target) -> None:
         def writer(self, schema, overwrite):
             return Writer()
 
+    plain = not hasattr(target, "write")
     name = f"keyfold_lines_{uuid.uuid4().hex}"
     spark.dataSource.register(Lines)
     df.select(line_col).where(F.col(line_col).isNotNull()).write.format(name).mode("append").save()

@@ -18,6 +18,7 @@ def empty_dir(spark, tmp_path_factory):
 
 FIXED_ROWS = {
     "band_manifest": [(b, 0) for b in range(10)],
+    "band_moves": [(a, b, 0, None) for a in range(10) for b in range(10)],
     "stream_band_manifest": [(b, 0) for b in range(10)],
     "contact_key_overlap": [("both", 0), ("email_only", 0), ("phone_only", 0)],
     "parity_manifest": [("0", 0), ("1", 0), ("rejected", 0)],
