op5_vector_search: compare blocks as matrices and sort only the best

Symptom: Finding the nearest vectors (op5_vector_search) took far more CPU than its products need, nearly all of it in the Python tasks that search one block.
Evidence: 978 of 1252 task seconds a GB were Python. A profile of one block showed that all pairs the bounds left open, about two million, were gathered one by one and then sorted in full.
Fix: Each level of bounds and the exact product are one matrix product over the rows that are still open, and only pairs that reach a query's tenth place are sorted. One scan counts rows and queries, not two.
Effect: at 0.6 GB of input CPU 232 -> 156 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 8291 -> 1239 s, shuffle 5.54 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.77 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 0.6 GB of input CPU 194 -> 174 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -3,8 +3,8 @@
 A vector is summed up by the mean and deviation of each of its segments.  For two vectors these
 bound how large the inner product can be (the smallest distance, for vectors of given length):
 segment by segment, the product of means plus that of deviations.  Bounds are taken from few long
-segments to many short ones, each only for pairs that the one before left open, and the exact
-product only for what survives.
+segments to many short ones, and rows that no query can have among its best are left out of the next
+bound and of the exact product.  Only pairs that all bounds leave open count.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from keyfold.llm.common import corpus_table, python_ready
 SCALE, EVERY, BEST = 1024, 100, 10
 LEVELS = (1, 4, 16)
 BLOCK_ROWS, BLOCK_QUERIES = 4096, 512
-_PAIRS = 1 << 16
 
 
 def whole_numbers(vector: Column) -> Column:
@@ -41,13 +40,16 @@ def _matrix(vectors: list[np.ndarray], width: int) -> np.ndarray:
 
 def _summary(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations, scaled so that the product of two summaries bounds the inner product."""
-    parts = vectors.reshape(len(vectors), segments, -1).astype(np.float64)
+    parts = vectors.reshape(len(vectors), segments, vectors.shape[1] // segments).astype(np.float64)
     return np.concatenate([parts.mean(axis=2), parts.std(axis=2)], axis=1) * parts.shape[2] ** 0.5
 
 
-def _products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    parts = [np.einsum("nd,nd->n", a[i[k : k + _PAIRS]], b[j[k : k + _PAIRS]]) for k in range(0, len(i), _PAIRS)]
-    return np.concatenate(parts) if parts else np.zeros(0, a.dtype)
+def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The exact inner products of whole numbers: as floats while those hold every sum exactly."""
+    a, b = queries.astype(np.float64), rows.astype(np.float64)
+    if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2**53:
+        return (a @ b.T).astype(np.int64)
+    return queries @ rows.T
 
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, best: int) -> pd.DataFrame:
@@ -56,18 +58,24 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
     queries, rows = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (queries, rows))
     bounds = _summary(queries, LEVELS[0]) @ _summary(rows, LEVELS[0]).T
     first = np.argsort(-bounds, axis=1)[:, : best + 1]
-    i, j = np.repeat(np.arange(len(queries)), first.shape[1]), first.ravel()
-    known = np.where(query_ids[i] == ids[j], np.iinfo(np.int64).min, _products(queries, rows, i, j))
+    known = np.einsum("qd,qnd->qn", queries, rows[first])
+    known[query_ids[:, None] == ids[first]] = np.iinfo(np.int64).min
     # The least product that can still be among the best: every query has as many already.
-    least = np.sort(known.reshape(first.shape), axis=1)[:, -best] if first.shape[1] >= best else np.full(len(queries), -np.inf)
+    least = np.sort(known, axis=1)[:, -best, None] if first.shape[1] >= best else np.full((len(queries), 1), -np.inf)
     slack = 1e-9 * np.abs(bounds).max(initial=0) + 1
-    i, j = np.nonzero(bounds + slack >= least[:, None])
+    open_ = (bounds + slack >= least) & (query_ids[:, None] != ids)
     for segments in LEVELS[1:]:
-        open_ = _products(_summary(queries, segments), _summary(rows, segments), i, j) + slack >= least[i]
-        i, j = i[open_], j[open_]
-    other = query_ids[i] != ids[j]
-    i, j = i[other], j[other]
-    score = _products(queries, rows, i, j)
+        left = open_.any(axis=0)  # rows that no query can have among its best are done with
+        rows, ids, open_ = rows[left], ids[left], open_[:, left]
+        open_ &= _summary(queries, segments) @ _summary(rows, segments).T + slack >= least
+    left = open_.any(axis=0)
+    rows, ids, open_ = rows[left], ids[left], open_[:, left]
+    scores = _products(queries, rows)
+    if len(ids) > best:  # only what reaches a query's last place is sorted
+        last = np.partition(np.where(open_, scores, np.iinfo(np.int64).min), -best, axis=1)[:, -best, None]
+        open_ &= scores >= last
+    i, j = np.nonzero(open_)
+    score = scores[i, j]
     order = np.lexsort((ids[j], -score, i))
     i, j, score = i[order], j[order], score[order]
     rank = np.arange(len(i)) - np.searchsorted(i, i)
@@ -88,7 +96,7 @@ def nearest_vectors(vectors: DataFrame, best: int = BEST, every: int = EVERY) ->
         "vec_id IS NOT NULL AND vector IS NOT NULL"
     )
     queries = usable.filter(F.col("vec_id") % every == 0)
-    n_rows, n_queries = usable.count(), queries.count()
+    n_rows, n_queries = usable.agg(F.count(F.lit(1)), F.count_if(F.col("vec_id") % every == 0)).first()
     row_blocks, query_blocks = -(-n_rows // BLOCK_ROWS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
 
     def blocks(rows: DataFrame, count: int, name: str) -> DataFrame:

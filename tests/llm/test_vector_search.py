@@ -49,6 +49,28 @@ def test_blocks_find_the_best():
         assert list(zip(-mine["score"], mine["vec_id"])) == wanted
 
 
+def test_only_the_best_pairs_are_sorted(monkeypatch):
+    """Bounds rule out little between random vectors: their products are compared, not sorted."""
+    rng = np.random.default_rng(4)
+    rows, sizes, lexsort = rng.integers(-90, 90, size=(900, 64)), [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or lexsort(keys))
+    assert len(best_in_block(rows[:40], np.arange(40), rows, np.arange(900), 10)) == 400
+    assert sum(sizes) <= 440
+
+
+def test_large_products_are_exact_and_a_row_never_meets_itself():
+    rows = np.full((30, 3), 2**30)
+    rows[:, 0] += np.arange(30)  # products differ by 2**30 in 2**61, repeated rows not at all
+    rows[20:, 0] = 2**30
+    ids = np.arange(30)
+    got = best_in_block(rows[:2], ids[:2], rows, ids, 25)
+    for q in range(2):
+        wanted = sorted((-sum(int(x) * int(y) for x, y in zip(rows[q], rows[j])), j) for j in range(30) if j != q)[:25]
+        mine = got[got["query_id"] == q]
+        assert list(zip(-mine["score"], mine["vec_id"])) == wanted
+    assert not len(best_in_block(rows[:1], ids[:1], rows[:1], ids[:1], 10))
+
+
 def test_corpus(spark, sf_small):
     frame = spark.read.parquet(f"{sf_small}/embeddings.parquet")
     assert sorted(map(tuple, nearest_vectors(frame).collect())) == sorted(expected([(r.vec_id, r.embedding) for r in frame.collect()]))
