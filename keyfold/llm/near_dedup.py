@@ -13,7 +13,7 @@ at documents that are still in another component, and is held against the most a
 
 A last round finds every link that the orders missed.  With all shingles in one common order,
 similar sets share one of their first few, so documents of different components that do are
-compared, however many there are.  The order puts frequent shingles last to keep such groups small.
+compared, however many there are.  Shingles that no document of matching size shares go first.  The order puts frequent shingles last to keep such groups small.
 """
 
 from __future__ import annotations
@@ -262,6 +262,30 @@ def _bits_of(size: Column) -> Column:
     return bits.cast("long")
 
 
+def _with_company(percent: int) -> Callable:
+    """Keep the rows next to one with their key and a size that can match, in rows sorted by key, bits and size.
+
+    Whoever has a similar set in its group has it next to it or has others of matching size in between.
+    The first and the last row of a task stay, as their neighbours may be in another one.
+    """
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tail, met = None, True
+        for batch in batches:
+            rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
+            if not len(rows):
+                continue
+            bits, key, sizes = (rows[c].to_numpy() for c in ("bits", "key", "n_shingles"))
+            near = (bits[1:] == bits[:-1]) & (key[1:] == key[:-1]) & (sizes[1:] * percent <= sizes[:-1] * 100)
+            keep = np.append(met, near) | np.append(near, False)
+            tail, met = rows.tail(1), keep[-1]
+            yield rows[:-1][keep[:-1]]
+        if tail is not None:
+            yield tail
+
+    return look
+
+
 def _missed(measured: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """All pairs from different components that share a leading shingle and can be similar.
 
@@ -275,9 +299,13 @@ def _missed(measured: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     # the lower end of that also with those of the next smaller one.
     least = F.ceil(F.col("n_shingles") * percent / 100)
     sizes = F.array_distinct(F.array(_bits_of(F.col("n_shingles")), _bits_of(least)))
-    rows = leading.select("id", "component", F.explode(sizes).alias("bits"), "leading").select(
-        "id", "component", "bits", F.posexplode("leading").alias("place", "key")
+    exploded = leading.select("id", "component", "n_shingles", F.explode(sizes).alias("bits"), "leading").select(
+        "id", "component", "n_shingles", "bits", F.posexplode("leading").alias("place", "key")
     )
+    # Most shingles are in one document only: those rows go before anything is grouped or joined.
+    order = ["key", "bits", "n_shingles", "id"]
+    ordered = exploded.repartitionByRange(2 * shuffle_partitions(classes.sparkSession), *order).sortWithinPartitions(*order)
+    rows = stored(ordered.mapInPandas(_with_company(percent), exploded.schema).drop("n_shingles"))
     shared = stored(
         rows.groupBy("bits", "key")
         .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))

@@ -118,6 +118,39 @@ def test_a_large_group_of_near_copies_gives_few_candidates():
     assert len(ids) == n - 1 and not least.any()
 
 
+@pytest.mark.parametrize("cuts", [[], [1], [500], [3, 3, 4, 700, 999]])
+def test_rows_without_a_partner_of_matching_size_go(cuts):
+    rng = np.random.default_rng(6)
+    rows = pd.DataFrame({"key": rng.integers(-200, 200, 1000), "bits": rng.choice([512, 1024], 1000), "n_shingles": rng.integers(1, 60, 1000)})
+    rows = rows.sort_values(["key", "bits", "n_shingles"], ignore_index=True).assign(id=np.arange(1000))
+    wanted = {0, 999}
+    for _, group in rows.groupby(["key", "bits"]):
+        for (a, x), (b, y) in itertools.combinations(zip(group["id"], group["n_shingles"]), 2):
+            if 100 * min(x, y) >= 80 * max(x, y):
+                wanted |= {a, b}
+    batches = [rows[a:b] for a, b in itertools.pairwise([0, *cuts, 1000])]
+    got = pd.concat(near_dedup._with_company(80)(iter(batches)))
+    assert got["id"].tolist() == sorted(wanted) and len(wanted) < 900
+    assert list(near_dedup._with_company(80)(iter([]))) == []
+
+
+def test_shingles_of_one_document_are_not_grouped(spark, monkeypatch):
+    """Of unrelated documents, only the ends of each task are left to group by shingle."""
+    kept, stored = [], near_dedup.stored
+
+    def counted(df):
+        out = stored(df)
+        if "place" in df.columns:
+            kept.append((out.count(), out.rdd.getNumPartitions()))
+        return out
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    texts = [" ".join(f"w{i}x{k}" for k in range(200)) for i in range(60)] + [None, ""]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)
+    assert all(r.kept for r in near_duplicates(docs, 3, 85).collect())
+    assert len(kept) == 1 and kept[0][0] <= 2 * kept[0][1]
+
+
 def test_sketches_of_any_size_fold_to_the_same():
     rng = np.random.default_rng(2)
     small, large = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (600, 5000))
